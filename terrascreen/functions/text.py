@@ -7,6 +7,7 @@ code generation and run on the executors.
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A plain decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent. Spark's own cast also accepts forms such
@@ -111,6 +112,6 @@ def python_float_text(col: Column | str) -> Column:
     return _float_repr(_c(col).cast("double"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _float_repr(values: pd.Series) -> pd.Series:
     return pd.Series([None if pd.isna(v) else repr(float(v)) for v in values], dtype=object)
