@@ -32,6 +32,8 @@ from terrascreen.session import ensure_checkpoint_dir
 
 # Pad added to projected boxes so that rounding never drops a candidate.
 BOX_PAD_M = 1.0
+# Smallest grid cell used when the search radius is tiny.
+MIN_CELL_M = 1000.0
 
 
 def polygon_edges(df: DataFrame, key: str, geom_col: str, srid: int = 26917) -> DataFrame:
@@ -143,7 +145,8 @@ def nearest_within(
     the same metric CRS. Output: ``lkey, rkey, distance_m``.
     """
     r = float(max_distance)
-    size = float(cell_size or max(r, 1.0))
+    # Cells much smaller than an edge would copy every edge into many cells.
+    size = float(cell_size or max(r, MIN_CELL_M))
     ec = _edge_cells(edges.select(lkey, "ax", "ay", "bx", "by"), size)
     seg_cells = _segment_cells(segs.select(rkey, "ax", "ay", "bx", "by"), size, r).select(
         "cx", "cy", rkey, F.lit(None).cast("int").alias("part_no"), F.lit(None).cast("long").alias("ray_key"),

@@ -214,7 +214,7 @@ def parcel_line_crossings(spark: SparkSession, base_dir: str) -> DataFrame:
     boxes = polygon_boxes(layer, "parcel_key", "geom")
     segs = line_segments(lns, "line_key", "geom")
     # Every crossing line is at the minimum distance 0, so the nearest rows hold them all.
-    near = nearest_within(edges, boxes, segs, 1.0).where(F.col("distance_m") == 0)
+    near = nearest_within(edges, boxes, segs, 1e-6).where(F.col("distance_m") == 0)
     out = near.join(layer.select("parcel_key", "county_id"), "parcel_key").join(
         lns.select("line_key", "voltage_of_closest_line"), "line_key"
     )
