@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrascreen.functions.text import MILES_PER_METRE, normalize_owner
+from terrascreen.functions.text import MILES_PER_METRE, coerce_numeric, normalize_owner
 from terrascreen.operators.proximity import (
     line_segments, nearest_join, nearest_within, polygon_boxes, polygon_edges,
 )
@@ -29,18 +29,52 @@ def _search_radius(miles: float) -> float:
     return miles / MILES_PER_METRE * (1.0 + 1e-9) + 1e-3
 
 
-def transmission_proximity_frames(parcels: DataFrame, lines: DataFrame, miles: float = 1.0, srid: int = 26917) -> DataFrame:
+def clean_line_voltage(lines: DataFrame) -> DataFrame:
+    """Lines narrowed to key, numeric voltage and geometry text.
+
+    The voltage text is trimmed and read only when it is a plain decimal
+    number (sign, digits, fraction, exponent); anything else, ``NaN`` and
+    ``138kV`` included, is null and flagged, while a sentinel such as
+    ``-999999`` passes through as a number.
+    """
+    volts = coerce_numeric("voltage")
+    return lines.select(
+        "line_key",
+        volts.alias("voltage_of_closest_line"),
+        (F.col("voltage").isNotNull() & volts.isNull()).alias("voltage_parse_failed"),
+        "geom_wkt",
+    )
+
+
+def line_voltage_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every transmission line with its voltage as a number and a parse-failure flag."""
+    return clean_line_voltage(read_table(spark, base_dir, "tx_lines"))
+
+
+def prepared_lines(lines: DataFrame, srid: int = 26917) -> tuple[DataFrame, DataFrame]:
+    """The usable line layer and its projected segments, ready for the grid join."""
+    lns = line_layer(lines)
+    return lns, line_segments(lns, "line_key", "geom", srid)
+
+
+def transmission_proximity_frames(
+    parcels: DataFrame,
+    lines: DataFrame | None,
+    miles: float = 1.0,
+    srid: int = 26917,
+    prepared: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
     """Parcels within ``miles`` of a line, one row per parcel and nearest line.
 
-    Inputs are the raw parcel and line tables. Output columns are
-    :data:`PROXIMITY_COLUMNS`; the result is empty and typed when nothing is
-    near.
+    Inputs are the raw parcel and line tables; ``prepared`` may carry the
+    output of :func:`prepared_lines` instead of ``lines`` when the same lines
+    screen many parcel loads. Output columns are :data:`PROXIMITY_COLUMNS`;
+    the result is empty and typed when nothing is near.
     """
     layer = parcel_layer(parcels).where(F.col("geom").isNotNull())
-    lns = line_layer(lines)
+    lns, segs = prepared if prepared is not None else prepared_lines(lines, srid)
     edges = polygon_edges(layer, "parcel_key", "geom", srid)
     boxes = polygon_boxes(layer, "parcel_key", "geom", srid)
-    segs = line_segments(lns, "line_key", "geom", srid)
     near = nearest_within(edges, boxes, segs, _search_radius(miles))
     near = near.withColumn("distance_to_transmission_line_miles", F.col("distance_m") * F.lit(MILES_PER_METRE)).where(
         F.col("distance_to_transmission_line_miles") <= F.lit(float(miles))
