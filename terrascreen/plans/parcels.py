@@ -347,3 +347,45 @@ def parcel_county_export(spark: SparkSession, base_dir: str) -> DataFrame:
     spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
     write_by_county(_parcels(spark, base_dir), path)
     return county_folder_report(spark, path)
+
+
+# ---- assemblages -------------------------------------------------------------------
+
+# Parcels of one owner this close (metres, projected) count as adjoining.
+ADJOINING_GAP_M = 0.5
+
+
+def parcel_assemblages(spark: SparkSession, current: DataFrame, gap: float = ADJOINING_GAP_M, srid: int = 26917) -> DataFrame:
+    """Adjoining parcels of the same county and owner grouped into assemblages.
+
+    ``current`` is the current parcel table (one row per parcel). Parcels with
+    a usable geometry and a non-blank owner take part; the owner is compared
+    trimmed, with inner white space collapsed and upper-cased. Links are
+    pairs within ``gap`` metres (touching, overlapping or one inside the
+    other); an assemblage is a connected set of links of any length, named by
+    its smallest ``parcel_key``. Output: ``parcel_key, assemblage_id,
+    members, total_acres``, one row per taking part parcel.
+    """
+    from terrascreen.operators.adjacency import near_pairs
+    from terrascreen.operators.graph import connected_components
+    from terrascreen.operators.proximity import polygon_edges
+
+    tune_for_geometry(spark)
+    layer = parcel_layer(current).withColumn("owner_norm", normalize_owner("owner")).where(
+        F.col("geom").isNotNull() & F.col("owner_norm").isNotNull())
+    layer = layer.withColumn("grp", F.concat_ws("\u0001", "county_id", "owner_norm"))
+    edges = polygon_edges(layer.select("parcel_key", "grp", "geom"), "parcel_key", "geom", srid)
+    pairs = near_pairs(edges.join(layer.select("parcel_key", "grp"), "parcel_key"), "grp", "parcel_key", gap)
+    links = pairs.join(layer.select(F.col("parcel_key").alias("a"), "county_id"), "a").select(
+        F.col("county_id").alias("g"), F.col("a").alias("u"), F.col("b").alias("v"))
+    labels = connected_components(spark, links).select(F.col("node").alias("parcel_key"), F.col("label"))
+    members = layer.select("parcel_key", "calc_acreage").join(labels, "parcel_key", "left").withColumn(
+        "assemblage_id", F.coalesce("label", "parcel_key"))
+    sizes = members.groupBy("assemblage_id").agg(
+        F.count("*").alias("members"), F.sum("calc_acreage").alias("total_acres"))
+    return members.join(sizes, "assemblage_id").select("parcel_key", "assemblage_id", "members", "total_acres")
+
+
+def adjacent_parcel_assemblage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Assemblages of adjoining same-owner parcels over the current parcel table."""
+    return parcel_assemblages(spark, parcel_upsert(spark, base_dir))

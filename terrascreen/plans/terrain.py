@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from terrascreen.functions.projection import utm_to_lonlat, with_utm
 from terrascreen.functions.wkt import bounds
@@ -358,3 +359,95 @@ def parcel_slope_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.avg(F.col("slope").cast("double")).alias("mean_slope"),
         F.max(F.col("slope").cast("double")).alias("max_slope"),
     )
+
+
+# ---- coverage ----------------------------------------------------------------------
+
+@F.pandas_udf(T.DoubleType())
+def _union_area_in_box(x0, x1, y0, y1, rects):
+    """Area of the union of ``rects`` (lists of x0, x1, y0, y1 structs) inside each box."""
+    import numpy as np
+    import pandas as pd
+
+    out = []
+    for bx0, bx1, by0, by1, rs in zip(x0, x1, y0, y1, rects):
+        if rs is None or len(rs) == 0:
+            out.append(0.0)
+            continue
+        r = np.array([[min(max(q["x0"], bx0), bx1), min(max(q["x1"], bx0), bx1),
+                       min(max(q["y0"], by0), by1), min(max(q["y1"], by0), by1)] for q in rs])
+        xs, ys = np.unique(r[:, 0:2]), np.unique(r[:, 2:4])
+        mx, my = (xs[:-1] + xs[1:]) / 2.0, (ys[:-1] + ys[1:]) / 2.0
+        # Elementary boxes between consecutive rectangle edges are covered whole or not at all.
+        cover_x = (r[:, 0][:, None] <= mx[None, :]) & (mx[None, :] <= r[:, 1][:, None])
+        cover_y = (r[:, 2][:, None] <= my[None, :]) & (my[None, :] <= r[:, 3][:, None])
+        covered = (cover_x[:, :, None] & cover_y[:, None, :]).any(axis=0)
+        out.append(float((np.diff(xs)[:, None] * np.diff(ys)[None, :] * covered).sum()))
+    return pd.Series(out, dtype="float64")
+
+
+def coverage_of_extents(extents: DataFrame, cells: DataFrame, meta: DataFrame) -> DataFrame:
+    """Share of each extent box covered by stored, non-nodata elevation cells.
+
+    Every covered cell is clipped to the box. Where rasters overlap, a point
+    belongs to the covering raster with the smallest id: each cell gives up
+    the part already covered by cells of smaller-id rasters. Rasters share a
+    cell size but not a grid, so such a part is found by an index equi-join
+    to at most four cells per smaller raster and measured as a union of
+    rectangles inside the cell; cells no other raster touches skip that step.
+    Output: ``county_id, extent_area, covered_area, coverage``.
+    """
+    windows = clip_windows(extents, "county_id", meta)
+    got = cells_in_windows(placed_cells(cells, meta), windows, "county_id").join(
+        meta.select("raster_id", "nodata", "origin_x", "origin_y", "step_x", "step_y"), "raster_id").join(
+        extents.select("county_id", "min_x", "max_x", "min_y", "max_y"), "county_id")
+    got = got.where(F.col("elevation").cast("double") != F.col("nodata"))
+    ax = F.col("origin_x") + F.col("col_idx") * F.col("step_x")
+    bx = F.col("origin_x") + (F.col("col_idx") + 1) * F.col("step_x")
+    ay = F.col("origin_y") + F.col("row_idx") * F.col("step_y")
+    by = F.col("origin_y") + (F.col("row_idx") + 1) * F.col("step_y")
+    boxed = got.select(
+        "county_id", "raster_id", "row_idx", "col_idx",
+        F.greatest(F.least(ax, bx), F.col("min_x")).alias("x0"), F.least(F.greatest(ax, bx), F.col("max_x")).alias("x1"),
+        F.greatest(F.least(ay, by), F.col("min_y")).alias("y0"), F.least(F.greatest(ay, by), F.col("max_y")).alias("y1"),
+    ).where((F.col("x1") >= F.col("x0")) & (F.col("y1") >= F.col("y0")))
+    boxed = boxed.withColumn("area", (F.col("x1") - F.col("x0")) * (F.col("y1") - F.col("y0")))
+
+    # Smaller-id rasters of the same county, with their grids.
+    ranked = windows.select("county_id", "raster_id").distinct().join(
+        meta.select("raster_id", "origin_x", "origin_y", "step_x", "step_y"), "raster_id")
+    lower = ranked.select("county_id", F.col("raster_id").alias("q"), F.col("origin_x").alias("qox"),
+                          F.col("origin_y").alias("qoy"), F.col("step_x").alias("qsx"), F.col("step_y").alias("qsy"))
+    pairs = ranked.select("county_id", "raster_id").join(lower, "county_id").where(F.col("q") < F.col("raster_id"))
+
+    def idx(lo, hi, origin, step):
+        a = F.floor((lo - origin) / step).cast("int")
+        b = F.floor((hi - origin) / step).cast("int")
+        return F.sequence(F.least(a, b), F.greatest(a, b))
+
+    probe = boxed.join(pairs, ["county_id", "raster_id"]).select(
+        "county_id", "raster_id", "row_idx", "col_idx", "x0", "x1", "y0", "y1", "q",
+        F.explode(idx(F.col("x0"), F.col("x1"), F.col("qox"), F.col("qsx"))).alias("qc"),
+        idx(F.col("y0"), F.col("y1"), F.col("qoy"), F.col("qsy")).alias("_qr"),
+    ).withColumn("qr", F.explode("_qr")).drop("_qr")
+    other = boxed.select("county_id", F.col("raster_id").alias("q"), F.col("row_idx").alias("qr"),
+                         F.col("col_idx").alias("qc"), F.struct(F.col("x0"), F.col("x1"), F.col("y0"), F.col("y1")).alias("rect"))
+    hits = probe.join(other, ["county_id", "q", "qr", "qc"]).groupBy(
+        "county_id", "raster_id", "row_idx", "col_idx", "x0", "x1", "y0", "y1").agg(F.collect_list("rect").alias("rects"))
+    taken = hits.select("county_id", "raster_id", "row_idx", "col_idx",
+                        _union_area_in_box("x0", "x1", "y0", "y1", "rects").alias("taken"))
+    owned = boxed.join(taken, ["county_id", "raster_id", "row_idx", "col_idx"], "left").select(
+        "county_id", (F.col("area") - F.coalesce(F.col("taken"), F.lit(0.0))).alias("owned"))
+    covered = owned.groupBy("county_id").agg(F.sum("owned").alias("covered_area"))
+    ext_area = (F.col("max_x") - F.col("min_x")) * (F.col("max_y") - F.col("min_y"))
+    out = extents.select("county_id", ext_area.alias("extent_area")).join(covered, "county_id", "left").withColumn(
+        "covered_area", F.coalesce(F.col("covered_area"), F.lit(0.0)))
+    return out.select("county_id", "extent_area", "covered_area",
+                      F.when(F.col("extent_area") > 0, F.col("covered_area") / F.col("extent_area"))
+                      .otherwise(F.lit(0.0)).alias("coverage"))
+
+
+def dem_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per county, how much of its parcel extent stored elevation cells cover."""
+    tune_for_geometry(spark)
+    return coverage_of_extents(_extents(spark, base_dir), _cells(spark, base_dir), _meta(spark, base_dir))
