@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 
 from pyspark.sql import SparkSession
 
+_SHIPPED: set[str] = set()
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the checkpoint folder, taking it from ``spark.checkpoint.dir``.
@@ -68,3 +72,21 @@ def tune_for_geometry(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return spark
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers, once per application.
+
+    Jobs use Arrow UDFs and ``mapInPandas`` functions defined here, which the
+    workers import by module name. The package folder is zipped on the driver
+    and added with ``addPyFile``, so Spark hands it to every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    out = tempfile.mkdtemp(prefix="terrascreen-pkg-")
+    archive = shutil.make_archive(os.path.join(out, "terrascreen"), "zip", os.path.dirname(pkg), os.path.basename(pkg))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

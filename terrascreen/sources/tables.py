@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from terrascreen.session import ship_package
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<base_dir>/<name>.parquet``.
@@ -13,6 +15,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     with one row group) is spread round-robin over the cores, because the
     geometry jobs spend far more time per row than the read does.
     """
+    ship_package(spark)
     df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
