@@ -451,3 +451,28 @@ def dem_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per county, how much of its parcel extent stored elevation cells cover."""
     tune_for_geometry(spark)
     return coverage_of_extents(_extents(spark, base_dir), _cells(spark, base_dir), _meta(spark, base_dir))
+
+
+# ---- files -------------------------------------------------------------------------
+
+def export_slope_geotiffs(spark: SparkSession, cells: DataFrame, meta: DataFrame, path: str) -> DataFrame:
+    """Slope of every raster as a float32 GeoTIFF on the input grid, one file per raster.
+
+    The files are written once, now; the returned manifest (``raster_id,
+    path, width, height, cells, bytes``) is read back from where it was
+    stored, so later actions do not write again.
+    """
+    from terrascreen.sources.geotiff import write_rasters
+
+    slope = slope_of(sobel_of(mask_nodata(placed_cells(cells, meta), meta), meta))
+    out_meta = meta.withColumn("nodata", F.lit(None).cast("double"))
+    manifest_path = f"{path.rstrip('/')}/_manifest"
+    write_rasters(slope, out_meta, path, value_col="slope", dtype="float32").write.mode("overwrite").parquet(manifest_path)
+    return spark.read.parquet(manifest_path)
+
+
+def slope_geotiff_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the slope of every elevation raster as GeoTIFF files and list them."""
+    from terrascreen.plans.crm import scratch_path
+
+    return export_slope_geotiffs(spark, _cells(spark, base_dir), _meta(spark, base_dir), scratch_path(spark, "slope_geotiff"))
