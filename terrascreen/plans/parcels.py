@@ -389,3 +389,33 @@ def parcel_assemblages(spark: SparkSession, current: DataFrame, gap: float = ADJ
 def adjacent_parcel_assemblage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Assemblages of adjoining same-owner parcels over the current parcel table."""
     return parcel_assemblages(spark, parcel_upsert(spark, base_dir))
+
+
+# ---- GeoPackage export -------------------------------------------------------------
+
+EXPORT_ATTRIBUTES = ["parcel_key", "parcel_id", "county_id", "county_name", "state_abbr", "owner", "calc_acreage"]
+
+
+def export_county_geopackages(spark: SparkSession, parcels: DataFrame, path: str) -> DataFrame:
+    """Each county's parcel layer as its own GeoPackage (EPSG:4326), files named as the search job names them.
+
+    Writes once, now, and returns the stored manifest: ``export_path, part,
+    path, features, bytes``. Parcels whose geometry does not parse are kept
+    with an empty geometry, as the layer holds every record.
+    """
+    from terrascreen.sources.geopackage import write_geopackages
+
+    tune_for_geometry(spark)
+    layer = parcel_layer(parcels).withColumn(
+        "export_path", county_export_path(F.col("county_name"), F.col("state_abbr")))
+    manifest = write_geopackages(layer.select("export_path", "geom", *EXPORT_ATTRIBUTES), path, "export_path",
+                                 attributes=EXPORT_ATTRIBUTES)
+    manifest.write.mode("overwrite").parquet(f"{path.rstrip('/')}/_manifest")
+    return spark.read.parquet(f"{path.rstrip('/')}/_manifest")
+
+
+def geopackage_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export every county's parcels as GeoPackages and list the files written."""
+    from terrascreen.plans.crm import scratch_path
+
+    return export_county_geopackages(spark, _parcels(spark, base_dir), scratch_path(spark, "geopackage_export"))
