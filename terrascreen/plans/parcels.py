@@ -419,3 +419,14 @@ def geopackage_export(spark: SparkSession, base_dir: str) -> DataFrame:
     from terrascreen.plans.crm import scratch_path
 
     return export_county_geopackages(spark, _parcels(spark, base_dir), scratch_path(spark, "geopackage_export"))
+
+
+# Reference SQL (DuckDB) for the current parcel table, over the parcels table.
+PARCEL_UPSERT_SQL = """
+SELECT county_id, parcel_id, parcel_key, county_name, state_abbr, owner,
+       CASE WHEN isnan(calc_acreage) THEN NULL ELSE calc_acreage END AS calc_acreage,
+       geom_as_wkt, source_file, loaded_at,
+       count(*) OVER (PARTITION BY county_id, parcel_id) AS versions
+FROM parcels
+QUALIFY row_number() OVER (PARTITION BY county_id, parcel_id ORDER BY loaded_at DESC, parcel_key DESC) = 1
+"""

@@ -253,3 +253,16 @@ def parcel_line_crossings(spark: SparkSession, base_dir: str) -> DataFrame:
         lns.select("line_key", "voltage_of_closest_line"), "line_key"
     )
     return out.select("parcel_key", "line_key", "county_id", "voltage_of_closest_line")
+
+
+# Reference SQL (DuckDB) for the line voltage cleaning, over the tx_lines table.
+LINE_VOLTAGE_CLEAN_SQL = r"""
+SELECT line_key,
+       CASE WHEN regexp_full_match(trim(voltage), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+            THEN CAST(trim(voltage) AS DOUBLE) END AS voltage_of_closest_line,
+       voltage IS NOT NULL
+         AND NOT coalesce(regexp_full_match(trim(voltage), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'), false)
+         AS voltage_parse_failed,
+       geom_wkt
+FROM tx_lines
+"""
