@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrascreen.functions.text import MILES_PER_METRE, coerce_numeric, normalize_owner
+from terrascreen.functions.text import MILES_PER_METRE, coerce_numeric, nan_to_null, normalize_owner
 from terrascreen.operators.proximity import (
     line_segments, nearest_join, nearest_within, polygon_boxes, polygon_edges,
 )
 from terrascreen.plans.layers import line_layer, parcel_layer
-from terrascreen.session import tune_for_geometry
+from terrascreen.session import ensure_checkpoint_dir, tune_for_geometry
 from terrascreen.sources.tables import read_table
 
 PROXIMITY_COLUMNS = [
@@ -52,9 +52,32 @@ def line_voltage_clean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def prepared_lines(lines: DataFrame, srid: int = 26917) -> tuple[DataFrame, DataFrame]:
-    """The usable line layer and its projected segments, ready for the grid join."""
-    lns = line_layer(lines)
-    return lns, line_segments(lns, "line_key", "geom", srid)
+    """The usable line layer and its projected segments, ready for the grid join.
+
+    Both are checkpointed: the segments feed several branches of the join,
+    and without a cut each branch would parse and project the lines again.
+    """
+    ensure_checkpoint_dir(lines.sparkSession)
+    lns = line_layer(lines).checkpoint()
+    return lns, line_segments(lns, "line_key", "geom", srid).checkpoint()
+
+
+def parsed_parcels(parcels: DataFrame, srid: int = 26917) -> tuple[DataFrame, DataFrame]:
+    """Projected edges and boxes of every parcel with a usable geometry.
+
+    The WKT is parsed once; the parsed keys and geometry are checkpointed to
+    the session's checkpoint folder before the edges and boxes branch off,
+    so the text is not parsed again per branch and a lost executor costs a
+    re-read, not a re-parse of the whole table.
+    """
+    ensure_checkpoint_dir(parcels.sparkSession)
+    geo = parcel_layer(parcels).where(F.col("geom").isNotNull()).select("parcel_key", "geom").checkpoint()
+    return polygon_edges(geo, "parcel_key", "geom", srid), polygon_boxes(geo, "parcel_key", "geom", srid)
+
+
+def _parcel_attributes(parcels: DataFrame) -> DataFrame:
+    return parcels.select(*[nan_to_null(c).alias(c) if c == "calc_acreage" else F.col(c)
+                            for c in PROXIMITY_COLUMNS if c in parcels.columns])
 
 
 def transmission_proximity_frames(
@@ -71,15 +94,13 @@ def transmission_proximity_frames(
     screen many parcel loads. Output columns are :data:`PROXIMITY_COLUMNS`;
     the result is empty and typed when nothing is near.
     """
-    layer = parcel_layer(parcels).where(F.col("geom").isNotNull())
     lns, segs = prepared if prepared is not None else prepared_lines(lines, srid)
-    edges = polygon_edges(layer, "parcel_key", "geom", srid)
-    boxes = polygon_boxes(layer, "parcel_key", "geom", srid)
+    edges, boxes = parsed_parcels(parcels, srid)
     near = nearest_within(edges, boxes, segs, _search_radius(miles))
     near = near.withColumn("distance_to_transmission_line_miles", F.col("distance_m") * F.lit(MILES_PER_METRE)).where(
         F.col("distance_to_transmission_line_miles") <= F.lit(float(miles))
     )
-    out = near.join(layer.drop("geom", "geom_error"), "parcel_key").join(
+    out = near.join(_parcel_attributes(parcels), "parcel_key").join(
         lns.select("line_key", "voltage_of_closest_line"), "line_key"
     )
     return out.select(*PROXIMITY_COLUMNS)
@@ -98,15 +119,13 @@ def nearest_line_all_frames(spark: SparkSession, parcels: DataFrame, lines: Data
     with null line, distance and voltage.
     """
     tune_for_geometry(spark)
-    layer = parcel_layer(parcels)
-    good = layer.where(F.col("geom").isNotNull())
-    lns = line_layer(lines)
-    edges = polygon_edges(good, "parcel_key", "geom", srid)
-    boxes = polygon_boxes(good, "parcel_key", "geom", srid)
-    segs = line_segments(lns, "line_key", "geom", srid)
+    lns, segs = prepared_lines(lines, srid)
+    edges, boxes = parsed_parcels(parcels, srid)
+    # Every round of the growing search reads these, so they are stored once.
+    edges, boxes = edges.checkpoint(), boxes.checkpoint()
     near = nearest_join(spark, edges, boxes, segs)
     near = near.join(lns.select("line_key", "voltage_of_closest_line"), "line_key")
-    out = layer.select("parcel_key", "county_id", "calc_acreage").join(near, "parcel_key", "left")
+    out = _parcel_attributes(parcels).select("parcel_key", "county_id", "calc_acreage").join(near, "parcel_key", "left")
     return out.select("parcel_key", "line_key", "distance_m", "voltage_of_closest_line", "county_id", "calc_acreage")
 
 
