@@ -261,14 +261,11 @@ def parcel_line_crossings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every (parcel, line) pair at distance exactly 0: the line touches, crosses or lies inside."""
     tune_for_geometry(spark)
     parcels = read_table(spark, base_dir, "parcels")
-    layer = parcel_layer(parcels).where(F.col("geom").isNotNull())
-    lns = line_layer(read_table(spark, base_dir, "tx_lines"))
-    edges = polygon_edges(layer, "parcel_key", "geom")
-    boxes = polygon_boxes(layer, "parcel_key", "geom")
-    segs = line_segments(lns, "line_key", "geom")
+    lns, segs = prepared_lines(read_table(spark, base_dir, "tx_lines"))
+    edges, boxes = parsed_parcels(parcels)
     # Every crossing line is at the minimum distance 0, so the nearest rows hold them all.
     near = nearest_within(edges, boxes, segs, 1e-6).where(F.col("distance_m") == 0)
-    out = near.join(layer.select("parcel_key", "county_id"), "parcel_key").join(
+    out = near.join(parcels.select("parcel_key", "county_id"), "parcel_key").join(
         lns.select("line_key", "voltage_of_closest_line"), "line_key"
     )
     return out.select("parcel_key", "line_key", "county_id", "voltage_of_closest_line")
@@ -285,3 +282,38 @@ SELECT line_key,
        geom_wkt
 FROM tx_lines
 """
+
+
+# ---- Shapefile export --------------------------------------------------------------
+
+SHAPEFILE_ATTRIBUTES = ["parcel_key", "parcel_id", "county_id", "county_name", "state_abbr", "owner", "calc_acreage",
+                        "line_key", "voltage_of_closest_line", "distance_to_transmission_line_miles"]
+
+
+def export_near_line_shapefiles(spark: SparkSession, near: DataFrame, path: str, srid: int = 26917) -> DataFrame:
+    """The near-line rows as one Shapefile per county, geometry in the projected CRS, with a ``.prj``.
+
+    Field names longer than ten characters are shortened; the manifest
+    (stored and read back, so the files are written once) lists the names.
+    """
+    from terrascreen.functions.projection import reproject_layer
+    from terrascreen.functions.text import county_export_path
+    from terrascreen.functions.wkt import with_geometry
+    from terrascreen.sources.shapefile import write_shapefiles
+
+    layer = with_geometry(near, "geom_as_wkt", 4326, "polygon").withColumns({
+        "geom": reproject_layer(F.col("geom"), srid),
+        "export_path": F.regexp_replace(county_export_path(F.col("county_name"), F.col("state_abbr")),
+                                        r"\.gpkg$", "_1m.shp"),
+    })
+    manifest = write_shapefiles(layer.select("export_path", "geom", *SHAPEFILE_ATTRIBUTES), path, "export_path",
+                                srid=srid, attributes=SHAPEFILE_ATTRIBUTES)
+    manifest.write.mode("overwrite").parquet(f"{path.rstrip('/')}/_manifest")
+    return spark.read.parquet(f"{path.rstrip('/')}/_manifest")
+
+
+def shapefile_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export the parcels within a mile of a line as per-county Shapefiles and list the files."""
+    from terrascreen.plans.crm import scratch_path
+
+    return export_near_line_shapefiles(spark, transmission_proximity(spark, base_dir), scratch_path(spark, "shapefile_export"))

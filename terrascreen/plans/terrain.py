@@ -21,7 +21,7 @@ from terrascreen.operators.raster import (
 )
 from terrascreen.plans.layers import parcel_layer
 from terrascreen.plans.parcels import county_extents_frame
-from terrascreen.session import tune_for_geometry
+from terrascreen.session import ensure_checkpoint_dir, tune_for_geometry
 from terrascreen.sources.tables import read_table
 
 # Coarse degree grid used to pair boxes (extents, parcels) with rasters.
@@ -328,7 +328,10 @@ def parcel_slope_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per parcel, the slope cells whose centres lie strictly inside it (holes excluded)."""
     tune_for_geometry(spark)
     meta = _meta(spark, base_dir)
-    layer = parcel_layer(read_table(spark, base_dir, "parcels")).where(F.col("geom").isNotNull())
+    ensure_checkpoint_dir(spark)
+    # Parsed once and stored, since the boxes and the edges both read it.
+    layer = parcel_layer(read_table(spark, base_dir, "parcels")).where(F.col("geom").isNotNull()).select(
+        "parcel_key", "geom").checkpoint()
     b = bounds(F.col("geom"))
     boxes = layer.select("parcel_key", b["min_x"].alias("min_x"), b["min_y"].alias("min_y"),
                          b["max_x"].alias("max_x"), b["max_y"].alias("max_y"))
