@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrascreen.operators.graph import connected_components
+from terrascreen.session import ensure_checkpoint_dir
 
 META_COLUMNS = ["raster_id", "width", "height", "srid", "nodata", "origin_x", "origin_y", "step_x", "step_y"]
 
@@ -83,25 +84,76 @@ def slope_magnitude(gradients: DataFrame) -> DataFrame:
     return gradients.select("raster_id", "row_idx", "col_idx", s.alias("slope"))
 
 
-def label_regions(spark: SparkSession, slope: DataFrame, meta: DataFrame) -> DataFrame:
+# Side of the square tiles regions are first labelled in, in cells.
+REGION_TILE = 256
+
+
+def _label_tiles(pdf):
+    """Within one tile, label 4-connected cells of equal slope with their smallest node id.
+
+    Labels spread to equal neighbours, vectorized over the whole tile, until
+    nothing changes; a tile holds at most ``REGION_TILE`` squared cells.
+    """
+    import numpy as np
+    import pandas as pd
+
+    r = pdf["row_idx"].to_numpy() - int(pdf["row_idx"].min())
+    c = pdf["col_idx"].to_numpy() - int(pdf["col_idx"].min())
+    h, w = int(r.max()) + 1, int(c.max()) + 1
+    big = np.iinfo(np.int64).max
+    val = np.full((h, w), np.nan)
+    lab = np.full((h, w), big, dtype=np.int64)
+    val[r, c] = pdf["slope"].to_numpy(dtype=np.float64)
+    lab[r, c] = pdf["node"].to_numpy(dtype=np.int64)
+    same_right = val[:, :-1] == val[:, 1:]
+    same_down = val[:-1, :] == val[1:, :]
+    while True:
+        new = lab.copy()
+        np.minimum(new[:, :-1], np.where(same_right, lab[:, 1:], big), out=new[:, :-1])
+        np.minimum(new[:, 1:], np.where(same_right, lab[:, :-1], big), out=new[:, 1:])
+        np.minimum(new[:-1, :], np.where(same_down, lab[1:, :], big), out=new[:-1, :])
+        np.minimum(new[1:, :], np.where(same_down, lab[:-1, :], big), out=new[1:, :])
+        if np.array_equal(new, lab):
+            break
+        lab = new
+    out = pdf[["raster_id", "row_idx", "col_idx", "slope", "node"]].copy()
+    out["tile_label"] = lab[r, c]
+    return out
+
+
+def label_regions(spark: SparkSession, slope: DataFrame, meta: DataFrame, tile: int = REGION_TILE) -> DataFrame:
     """4-connected regions of exactly equal slope; ``region_id`` = smallest row*width+col.
 
+    Cells are labelled inside square tiles first (bounded groups, one Arrow
+    call each). Only tile labels that meet across a tile seam with an equal
+    neighbour form the graph that connected components merges, so the
+    iterative rounds work on seam labels instead of every cell.
+
     Output: ``raster_id, row_idx, col_idx, region_id, slope`` for non-null cells.
     """
+    t = int(tile)
     m = meta.select("raster_id", "width")
-    s = slope.where(F.col("slope").isNotNull()).join(m, "raster_id").withColumn(
-        "node", F.col("row_idx").cast("long") * F.col("width") + F.col("col_idx"))
-    right = s.select("raster_id", F.col("row_idx").alias("r2"), (F.col("col_idx") - 1).alias("c2"),
-                     F.col("slope").alias("s2"), F.col("node").alias("v"))
-    down = s.select("raster_id", (F.col("row_idx") - 1).alias("r2"), F.col("col_idx").alias("c2"),
-                    F.col("slope").alias("s2"), F.col("node").alias("v"))
-    base = s.select("raster_id", F.col("row_idx").alias("r2"), F.col("col_idx").alias("c2"),
-                    F.col("slope").alias("s2"), F.col("node").alias("u"))
-    links = base.join(right, ["raster_id", "r2", "c2", "s2"]).unionByName(
-        base.join(down, ["raster_id", "r2", "c2", "s2"])).select(F.col("raster_id").alias("g"), "u", "v")
+    ensure_checkpoint_dir(spark)
+    s = slope.where(F.col("slope").isNotNull()).join(m, "raster_id").select(
+        "raster_id", "row_idx", "col_idx", F.col("slope").cast("float").alias("slope"),
+        (F.col("row_idx").cast("long") * F.col("width") + F.col("col_idx")).alias("node"),
+        F.floor(F.col("row_idx") / t).alias("tr"), F.floor(F.col("col_idx") / t).alias("tc"))
+    # Stored once: the seams and the final labelling both read the tile labels.
+    tiles = s.groupBy("raster_id", "tr", "tc").applyInPandas(
+        _label_tiles, "raster_id string, row_idx int, col_idx int, slope float, node long, tile_label long").checkpoint()
+    edge = tiles.where((F.col("col_idx") % t == t - 1) | (F.col("row_idx") % t == t - 1) | (F.col("col_idx") % t == 0)
+                       | (F.col("row_idx") % t == 0))
+    here = edge.select("raster_id", "row_idx", "col_idx", "slope", F.col("tile_label").alias("u"))
+    right = edge.where(F.col("col_idx") % t == 0).select(
+        "raster_id", "row_idx", (F.col("col_idx") - 1).alias("col_idx"), "slope", F.col("tile_label").alias("v"))
+    down = edge.where(F.col("row_idx") % t == 0).select(
+        "raster_id", (F.col("row_idx") - 1).alias("row_idx"), "col_idx", "slope", F.col("tile_label").alias("v"))
+    keys = ["raster_id", "row_idx", "col_idx", "slope"]
+    links = here.join(right, keys).unionByName(here.join(down, keys)).select(F.col("raster_id").alias("g"), "u", "v")
     labels = connected_components(spark, links)
-    out = s.join(labels.select(F.col("g").alias("raster_id"), "node", "label"), ["raster_id", "node"], "left")
-    return out.select("raster_id", "row_idx", "col_idx", F.coalesce("label", "node").alias("region_id"), "slope")
+    out = tiles.join(labels.select(F.col("g").alias("raster_id"), F.col("node").alias("tile_label"), "label"),
+                     ["raster_id", "tile_label"], "left")
+    return out.select("raster_id", "row_idx", "col_idx", F.coalesce("label", "tile_label").alias("region_id"), "slope")
 
 
 def region_polygons(regions: DataFrame, meta: DataFrame) -> DataFrame:

@@ -137,7 +137,8 @@ def slope_regions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def slope_polygons(spark: SparkSession, base_dir: str) -> DataFrame:
     """One polygon per slope region with its value, cell count, area, holes and bounds."""
-    return region_polygons(slope_regions(spark, base_dir), _meta(spark, base_dir))
+    ensure_checkpoint_dir(spark)
+    return region_polygons(slope_regions(spark, base_dir).checkpoint(), _meta(spark, base_dir))
 
 
 def dem_resample(spark: SparkSession, base_dir: str, factor: int = 2) -> DataFrame:
@@ -239,8 +240,9 @@ def clip_rasters(cells: DataFrame, meta: DataFrame, windows: DataFrame, key: str
 
 def _polygons_with_source(spark, cells, meta) -> DataFrame:
     slope = slope_of(sobel_of(cells, meta))
-    polys = region_polygons(label_regions(spark, slope, meta), meta)
-    return polys
+    # Stored once: the polygon figures read the labelled cells three times.
+    regions = label_regions(spark, slope, meta).checkpoint()
+    return region_polygons(regions, meta)
 
 
 def terrain_slope(spark: SparkSession, base_dir: str) -> DataFrame:
