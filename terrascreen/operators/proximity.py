@@ -194,7 +194,7 @@ def nearest_join(
     lkey: str = "parcel_key",
     rkey: str = "line_key",
     start_radius: float = 1609.35,
-    growth: float = 4.0,
+    growth: float = 2.0,
 ) -> DataFrame:
     """Nearest line at any range for every polygon that has edges; ties kept.
 
