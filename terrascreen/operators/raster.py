@@ -216,7 +216,9 @@ def region_boundary_edges(regions: DataFrame, meta: DataFrame) -> DataFrame:
         F.struct((r + 1).alias("r0"), c.alias("c0"), r.alias("r1"), c.alias("c1")),
     )
     e = cells.select("raster_id", "region_id", F.explode(sides).alias("s")).select("raster_id", "region_id", "s.*")
-    key = F.struct(F.least(F.struct("r0", "c0"), F.struct("r1", "c1")), F.greatest(F.struct("r0", "c0"), F.struct("r1", "c1")))
+    a = F.struct(F.col("r0").alias("r"), F.col("c0").alias("c"))
+    b = F.struct(F.col("r1").alias("r"), F.col("c1").alias("c"))
+    key = F.struct(F.least(a, b).alias("lo"), F.greatest(a, b).alias("hi"))
     counted = e.withColumn("k", key).groupBy("raster_id", "region_id", "k").agg(
         F.count("*").alias("n"), F.first(F.struct("r0", "c0", "r1", "c1")).alias("s"))
     outer = counted.where(F.col("n") == 1).select("raster_id", "region_id", "s.*")
@@ -255,3 +257,96 @@ def resampled_meta(meta: DataFrame, factor: int) -> DataFrame:
         "raster_id", F.ceil(F.col("width") / f).cast("int").alias("width"),
         F.ceil(F.col("height") / f).cast("int").alias("height"), "srid", "nodata", "origin_x", "origin_y",
         (F.col("step_x") * f).alias("step_x"), (F.col("step_y") * f).alias("step_y"))
+
+
+REGION_RINGS_SCHEMA = "raster_id string, region_id long, parts_json string"
+
+
+def _trace_rings(pdf):
+    """Chain each region's directed outline edges into closed rings, then group shell and holes.
+
+    At a corner where the region touches itself, the turn rule takes the
+    leftmost outgoing edge, so rings split there instead of crossing. Runs of
+    collinear unit edges become one segment. Rings are classified by signed
+    area: those turning like the largest ring are shells, the rest holes of
+    the shell that holds their first vertex.
+    """
+    import json
+
+    import pandas as pd
+
+    def turn(d_in, d_out):
+        # Cross product sign of two direction vectors: > 0 is a left turn.
+        return d_in[0] * d_out[1] - d_in[1] * d_out[0]
+
+    out = []
+    for (rid, reg), grp in pdf.groupby(["raster_id", "region_id"], sort=False):
+        outgoing = {}
+        for x0, y0, x1, y1 in grp[["x0", "y0", "x1", "y1"]].itertuples(index=False):
+            outgoing.setdefault((x0, y0), []).append((x1, y1))
+        rings = []
+        while outgoing:
+            start = next(iter(outgoing))
+            ring, here, prev_dir = [start], start, None
+            while True:
+                nexts = outgoing[here]
+                if len(nexts) == 1 or prev_dir is None:
+                    nxt = nexts[0]
+                else:
+                    nxt = max(nexts, key=lambda p: turn(prev_dir, (p[0] - here[0], p[1] - here[1])))
+                nexts.remove(nxt)
+                if not nexts:
+                    del outgoing[here]
+                prev_dir = (nxt[0] - here[0], nxt[1] - here[1])
+                here = nxt
+                ring.append(here)
+                # Every corner has as many edges in as out, so the walk returns to its start.
+                if here == start:
+                    break
+            # Drop vertices in the middle of straight runs.
+            pts = [ring[0]]
+            for i in range(1, len(ring) - 1):
+                a, b, c = pts[-1], ring[i], ring[i + 1]
+                if (b[0] - a[0]) * (c[1] - b[1]) - (b[1] - a[1]) * (c[0] - b[0]) != 0:
+                    pts.append(b)
+            pts.append(ring[-1])
+            rings.append(pts)
+        areas = [sum(r[i][0] * r[i + 1][1] - r[i + 1][0] * r[i][1] for i in range(len(r) - 1)) / 2.0 for r in rings]
+        big = max(range(len(rings)), key=lambda i: abs(areas[i]))
+        sign = 1 if areas[big] > 0 else -1
+        shells = [i for i in range(len(rings)) if areas[i] * sign > 0]
+        holes = [i for i in range(len(rings)) if areas[i] * sign <= 0]
+
+        def inside(pt, ring):
+            x, y, hit = pt[0], pt[1], False
+            for i in range(len(ring) - 1):
+                (ax, ay), (bx, by) = ring[i], ring[i + 1]
+                if (ay > y) != (by > y) and x < ax + (y - ay) * (bx - ax) / (by - ay):
+                    hit = not hit
+            return hit
+
+        parts = {i: [rings[i]] for i in shells}
+        for h in holes:
+            # A hole's vertices lie on its shell's cells; test a point just inside the hole ring instead.
+            (ax, ay), (bx, by) = rings[h][0], rings[h][1]
+            probe = ((ax + bx) / 2 + (by - ay) * 1e-6, (ay + by) / 2 - (bx - ax) * 1e-6)
+            owner = next((s for s in shells if inside(probe, rings[s])), shells[0])
+            parts[owner].append(rings[h])
+        body = [[[{"x": x, "y": y} for x, y in r] for r in parts[s]] for s in shells]
+        out.append((rid, int(reg), json.dumps(body)))
+    return pd.DataFrame(out, columns=["raster_id", "region_id", "parts_json"])
+
+
+def region_rings(regions: DataFrame, meta: DataFrame, buckets: int = 64) -> DataFrame:
+    """Outline rings of every region: ``raster_id, region_id, geom`` (a polygon struct in map units).
+
+    Regions are spread over ``buckets`` groups per raster by a hash of their
+    id, so one Python call traces many small regions and no group holds a
+    whole large raster's outlines.
+    """
+    from terrascreen.functions.wkt import PARTS
+
+    edges = region_boundary_edges(regions, meta).withColumn(
+        "_b", F.pmod(F.xxhash64("region_id"), F.lit(buckets)))
+    traced = edges.groupBy("raster_id", "_b").applyInPandas(_trace_rings, REGION_RINGS_SCHEMA)
+    return traced.select("raster_id", "region_id", F.struct(F.from_json("parts_json", PARTS).alias("parts")).alias("geom"))

@@ -313,7 +313,11 @@ def export_near_line_shapefiles(spark: SparkSession, near: DataFrame, path: str,
 
 
 def shapefile_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Export the parcels within a mile of a line as per-county Shapefiles and list the files."""
+    """Export near-line parcels per county and slope polygons per raster as Shapefiles; list the files."""
     from terrascreen.plans.crm import scratch_path
+    from terrascreen.plans.terrain import export_slope_shapefiles
 
-    return export_near_line_shapefiles(spark, transmission_proximity(spark, base_dir), scratch_path(spark, "shapefile_export"))
+    path = scratch_path(spark, "shapefile_export")
+    near = export_near_line_shapefiles(spark, transmission_proximity(spark, base_dir), path)
+    slope = export_slope_shapefiles(spark, read_table(spark, base_dir, "dem_cells"), read_table(spark, base_dir, "dem_meta"), path)
+    return near.unionByName(slope)

@@ -481,3 +481,28 @@ def slope_geotiff_export(spark: SparkSession, base_dir: str) -> DataFrame:
     from terrascreen.plans.crm import scratch_path
 
     return export_slope_geotiffs(spark, _cells(spark, base_dir), _meta(spark, base_dir), scratch_path(spark, "slope_geotiff"))
+
+
+def export_slope_shapefiles(spark: SparkSession, cells: DataFrame, meta: DataFrame, path: str) -> DataFrame:
+    """Slope polygons of every raster as one Shapefile per raster, in the raster's CRS, with a ``.prj``.
+
+    Fields: ``raster_id``, ``region_id`` and ``slope_value`` (stored as
+    ``slope_valu``, the ten-character limit). Returns the stored manifest.
+    """
+    from terrascreen.operators.raster import region_rings
+    from terrascreen.sources.shapefile import write_shapefiles
+
+    ensure_checkpoint_dir(spark)
+    slope = slope_of(sobel_of(mask_nodata(placed_cells(cells, meta), meta), meta))
+    regions = label_regions(spark, slope, meta).checkpoint()
+    rings = region_rings(regions, meta).join(
+        regions.groupBy("raster_id", "region_id").agg(F.first("slope").cast("double").alias("slope_value")),
+        ["raster_id", "region_id"])
+    srids = [r[0] for r in meta.select("srid").distinct().collect()]
+    if len(srids) > 1:
+        raise ValueError(f"rasters in several CRSs ({srids}); export them separately")
+    layer = rings.withColumn("export_path", F.concat(F.lit("slope/"), F.col("raster_id"), F.lit("_slope.shp")))
+    manifest = write_shapefiles(layer, path, "export_path", srid=int(srids[0]) if srids else 4326,
+                                attributes=["raster_id", "region_id", "slope_value"])
+    manifest.write.mode("overwrite").parquet(f"{path.rstrip('/')}/_slope_manifest")
+    return spark.read.parquet(f"{path.rstrip('/')}/_slope_manifest")

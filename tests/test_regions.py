@@ -43,3 +43,36 @@ def test_tiles_match_flood_fill(spark, tile):
     got = {(r.row_idx, r.col_idx): r.region_id for r in label_regions(spark, slope, meta, tile=tile).collect()}
     want = _flood(vals)
     assert got == {(r, c): int(want[r, c]) for r in range(h) for c in range(w) if not np.isnan(vals[r, c])}
+
+
+def test_region_rings_area_and_holes(spark):
+    from pyspark.sql import functions as F
+
+    from terrascreen.functions.wkt import bounds
+    from terrascreen.operators.geometry import polygon_area
+    from terrascreen.operators.raster import region_polygons, region_rings
+
+    # A ring of 9s around a 1, a diagonal pair of 5s touching at a corner, and a 5 touching the pair.
+    vals = np.array([
+        [9, 9, 9, 0, 5],
+        [9, 1, 9, 5, 0],
+        [9, 9, 9, 0, 0],
+        [0, 0, 0, 0, 0],
+    ], dtype=np.float64)
+    h, w = vals.shape
+    rows = [("r1", r, c, float(vals[r, c])) for r in range(h) for c in range(w)]
+    slope = spark.createDataFrame(rows, "raster_id string, row_idx int, col_idx int, slope double").selectExpr(
+        "raster_id", "row_idx", "col_idx", "cast(slope as float) as slope")
+    meta = spark.createDataFrame([("r1", w, h, 10.0, 20.0, 0.5, -0.5)],
+                                 "raster_id string, width int, height int, origin_x double, origin_y double, step_x double, step_y double")
+    regions = label_regions(spark, slope, meta, tile=2)
+    figs = {r.region_id: r for r in region_polygons(regions, meta).collect()}
+    rings = region_rings(regions, meta).withColumn("area", polygon_area(F.col("geom.parts"))).withColumn(
+        "n_rings", F.aggregate(F.col("geom.parts"), F.lit(0), lambda acc, p: acc + F.size(p))).withColumn(
+        "b", bounds(F.col("geom"))).collect()
+    assert len(rings) == len(figs)
+    for r in rings:
+        f = figs[r.region_id]
+        assert abs(abs(r.area) - f.area) < 1e-9
+        assert r.n_rings - len(r.geom.parts) == f.n_holes
+        assert (r.b.min_x, r.b.min_y, r.b.max_x, r.b.max_y) == (f.min_x, f.min_y, f.max_x, f.max_y)
