@@ -425,7 +425,7 @@ def geopackage_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return export_county_geopackages(spark, _parcels(spark, base_dir), scratch_path(spark, "geopackage_export"))
 
 
-# Reference SQL (DuckDB) for the current parcel table, over the parcels table.
+# DuckDB SQL stating the expected current parcel table, over the parcels table.
 PARCEL_UPSERT_SQL = """
 SELECT county_id, parcel_id, parcel_key, county_name, state_abbr, owner,
        CASE WHEN isnan(calc_acreage) THEN NULL ELSE calc_acreage END AS calc_acreage,

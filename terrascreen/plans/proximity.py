@@ -152,7 +152,7 @@ def line_catchment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def county_proximity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per county of the reference list: near parcels, their acres, closest miles, high-voltage parcels."""
+    """Per county of the county list: near parcels, their acres, closest miles, high-voltage parcels."""
     prox = transmission_proximity(spark, base_dir)
     per_parcel = prox.groupBy("county_id", "parcel_key").agg(
         F.first("calc_acreage").alias("acres"),
@@ -271,7 +271,7 @@ def parcel_line_crossings(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("parcel_key", "line_key", "county_id", "voltage_of_closest_line")
 
 
-# Reference SQL (DuckDB) for the line voltage cleaning, over the tx_lines table.
+# DuckDB SQL stating the expected line voltage cleaning, over the tx_lines table.
 LINE_VOLTAGE_CLEAN_SQL = r"""
 SELECT line_key,
        CASE WHEN regexp_full_match(trim(voltage), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')

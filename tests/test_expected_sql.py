@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL, run by DuckDB over the same Parquet tables."""
+"""Jobs compared with SQL that states their expected result, run by DuckDB over the same Parquet tables."""
 
 import datetime as dt
 import math
