@@ -328,3 +328,16 @@ def results_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     path = scratch_path(spark, "results_csv")
     write_results_csv(rows, path)
     return read_results_csv(spark, path)
+
+
+# DuckDB SQL stating the expected county code normalization, over the crm_import_rows table.
+COUNTY_ID_NORMALIZE_SQL = """
+WITH d AS (SELECT row_key, county_id, regexp_replace(coalesce(county_id, ''), '[^0-9]', '', 'g') AS digits
+           FROM crm_import_rows)
+SELECT row_key, county_id,
+       CASE WHEN digits = '' THEN '00000' ELSE lpad(digits, CAST(greatest(length(digits), 5) AS INTEGER), '0') END AS county_id_norm,
+       county_id IS NULL
+         OR county_id <> CASE WHEN digits = '' THEN '00000' ELSE lpad(digits, CAST(greatest(length(digits), 5) AS INTEGER), '0') END
+         AS changed
+FROM d
+"""

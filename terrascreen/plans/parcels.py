@@ -434,3 +434,11 @@ SELECT county_id, parcel_id, parcel_key, county_name, state_abbr, owner,
 FROM parcels
 QUALIFY row_number() OVER (PARTITION BY county_id, parcel_id ORDER BY loaded_at DESC, parcel_key DESC) = 1
 """
+
+
+# DuckDB SQL stating the expected rows of the minimum acreage filter at its default bound of 20 acres.
+PARCELS_MIN_ACREAGE_SQL = """
+SELECT parcel_key, county_id, calc_acreage
+FROM parcels
+WHERE calc_acreage >= 20 AND NOT isnan(calc_acreage)
+"""

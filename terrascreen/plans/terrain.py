@@ -506,3 +506,11 @@ def export_slope_shapefiles(spark: SparkSession, cells: DataFrame, meta: DataFra
                                 attributes=["raster_id", "region_id", "slope_value"])
     manifest.write.mode("overwrite").parquet(f"{path.rstrip('/')}/_slope_manifest")
     return spark.read.parquet(f"{path.rstrip('/')}/_slope_manifest")
+
+
+# DuckDB SQL stating the expected nodata mask, over the dem_cells and dem_meta tables.
+DEM_NODATA_MASK_SQL = """
+SELECT c.raster_id, c.row_idx, c.col_idx,
+       CASE WHEN CAST(c.elevation AS DOUBLE) = m.nodata THEN NULL ELSE CAST(c.elevation AS DOUBLE) END AS value
+FROM dem_cells c JOIN dem_meta m ON c.raster_id = m.raster_id
+"""

@@ -51,3 +51,18 @@ def test_voltage_text_cases(spark):
            for r in proximity.clean_line_voltage(lines).collect()}
     assert got == {1: (138.0, False), 2: (None, True), 3: (None, True), 4: (-999999.0, False),
                    5: (None, True), 6: (None, False), 7: (1000.0, False), 8: (0.5, False)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql,tables", [
+    ("parcels_min_acreage", "PARCELS_MIN_ACREAGE_SQL", ["parcels"]),
+    ("county_id_normalize", "COUNTY_ID_NORMALIZE_SQL", ["crm_import_rows"]),
+    ("dem_nodata_mask", "DEM_NODATA_MASK_SQL", ["dem_cells", "dem_meta"]),
+])
+def test_simple_jobs(spark, data_dir, folder, job, sql, tables):
+    from terrascreen.plans import crm, terrain
+
+    module = {"parcels_min_acreage": parcels, "county_id_normalize": crm, "dem_nodata_mask": terrain}[job]
+    base = os.path.join(data_dir, folder)
+    got = [tuple(r) for r in getattr(module, job)(spark, base).collect()]
+    assert _norm(got) == _norm(_duck(base, getattr(module, sql), tables))
