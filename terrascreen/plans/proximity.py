@@ -321,3 +321,35 @@ def shapefile_export(spark: SparkSession, base_dir: str) -> DataFrame:
     near = export_near_line_shapefiles(spark, transmission_proximity(spark, base_dir), path)
     slope = export_slope_shapefiles(spark, read_table(spark, base_dir, "dem_cells"), read_table(spark, base_dir, "dem_meta"), path)
     return near.unionByName(slope)
+
+
+def screen_and_export(spark: SparkSession, base_dir: str, out_dir: str, miles: float = 1.0, srid: int = 26917) -> DataFrame:
+    """The whole screening run: near-line parcels written as a projected GeoPackage layer per county and as CSV.
+
+    The layer goes to ``<out_dir>/layers`` (one file per county, in the UTM
+    CRS, file names as the search job uses with a ``_1m`` suffix); the same
+    rows without geometry go to ``<out_dir>/csv`` with a header, identifiers
+    as text. The rows are stored once under ``<out_dir>/rows`` and read back,
+    so the screening is computed once; with nothing near, the result is empty
+    and typed and no layer file is written.
+    """
+    from terrascreen.functions.projection import reproject_layer
+    from terrascreen.functions.text import county_export_path
+    from terrascreen.functions.wkt import with_geometry
+    from terrascreen.plans.crm import write_results_csv
+    from terrascreen.sources.geopackage import write_geopackages
+
+    out = out_dir.rstrip("/")
+    near = transmission_proximity_frames(read_table(spark, base_dir, "parcels"), read_table(spark, base_dir, "tx_lines"),
+                                         miles, srid)
+    near.write.mode("overwrite").parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    layer = with_geometry(rows, "geom_as_wkt", 4326, "polygon").withColumns({
+        "geom": reproject_layer(F.col("geom"), srid),
+        "export_path": F.regexp_replace(county_export_path(F.col("county_name"), F.col("state_abbr")), r"\.gpkg$", "_1m.gpkg"),
+    })
+    attrs = [c for c in PROXIMITY_COLUMNS if c != "geom_as_wkt"]
+    write_geopackages(layer.select("export_path", "geom", *attrs), f"{out}/layers", "export_path", srid=srid,
+                      layer="near_lines", attributes=attrs).write.mode("overwrite").parquet(f"{out}/layers/_manifest")
+    write_results_csv(rows, f"{out}/csv")
+    return rows

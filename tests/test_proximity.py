@@ -218,3 +218,23 @@ def test_nearest_line_all_every_parcel(spark, sf001):
             assert r.distance_m == pytest.approx(brute[r.parcel_key].min(), abs=1e-4)
         else:
             assert r.line_key is None
+
+
+def test_screen_and_export_writes_layer_and_csv(spark, sf001):
+    import glob
+    import tempfile
+
+    from terrascreen.plans.crm import read_results_csv
+    from terrascreen.plans.proximity import screen_and_export, transmission_proximity
+    from terrascreen.sources.geopackage import read_geopackages
+
+    out = tempfile.mkdtemp(prefix="terrascreen-screen-")
+    rows = screen_and_export(spark, sf001, out)
+    want = transmission_proximity(spark, sf001)
+    assert rows.count() == want.count()
+    assert glob.glob(f"{out}/layers/**/*_1m.gpkg", recursive=True)
+    feats = read_geopackages(spark, f"{out}/layers")
+    assert feats.count() == want.count() and {r.srid for r in feats.select("srid").distinct().collect()} == {26917}
+    csv = read_results_csv(spark, f"{out}/csv")
+    assert csv.count() == want.count() and "geom_as_wkt" in csv.columns
+    assert csv.where("county_id like '0%'").count() == want.where("county_id like '0%'").count()
