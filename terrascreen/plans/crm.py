@@ -341,3 +341,25 @@ SELECT row_key, county_id,
          AS changed
 FROM d
 """
+
+
+# DuckDB SQL stating the expected response classification, over the crm_responses table.
+DELIVERY_CLASSIFICATION_SQL = """
+WITH r AS (
+  SELECT response_id, row_key, http_status, body,
+         coalesce(json_valid(body), false) AS parses,
+         CASE WHEN coalesce(json_valid(body), false) THEN json_extract(body, '$.data.create_item') END AS item
+  FROM crm_responses)
+SELECT response_id, row_key,
+       coalesce(http_status = 200 AND parses AND json_type(item) = 'OBJECT' AND len(json_keys(item)) > 0, false)
+         AS success,
+       CASE WHEN coalesce(http_status = 200 AND parses AND json_type(item) = 'OBJECT' AND len(json_keys(item)) > 0, false)
+            THEN json_extract_string(item, '$.id') END AS item_id,
+       CASE WHEN coalesce(http_status = 200 AND parses AND json_type(item) = 'OBJECT' AND len(json_keys(item)) > 0, false)
+            THEN NULL
+            WHEN http_status IS NULL THEN 'no_response'
+            WHEN http_status <> 200 THEN 'http_' || CAST(http_status AS VARCHAR)
+            WHEN NOT parses THEN 'bad_json'
+            ELSE 'no_item' END AS reason
+FROM r
+"""

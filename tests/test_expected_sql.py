@@ -58,11 +58,13 @@ def test_voltage_text_cases(spark):
     ("parcels_min_acreage", "PARCELS_MIN_ACREAGE_SQL", ["parcels"]),
     ("county_id_normalize", "COUNTY_ID_NORMALIZE_SQL", ["crm_import_rows"]),
     ("dem_nodata_mask", "DEM_NODATA_MASK_SQL", ["dem_cells", "dem_meta"]),
+    ("delivery_classification", "DELIVERY_CLASSIFICATION_SQL", ["crm_responses"]),
 ])
 def test_simple_jobs(spark, data_dir, folder, job, sql, tables):
     from terrascreen.plans import crm, terrain
 
-    module = {"parcels_min_acreage": parcels, "county_id_normalize": crm, "dem_nodata_mask": terrain}[job]
+    module = {"parcels_min_acreage": parcels, "county_id_normalize": crm, "dem_nodata_mask": terrain,
+              "delivery_classification": crm}[job]
     base = os.path.join(data_dir, folder)
     got = [tuple(r) for r in getattr(module, job)(spark, base).collect()]
     assert _norm(got) == _norm(_duck(base, getattr(module, sql), tables))
