@@ -75,15 +75,17 @@ def tune_for_geometry(spark: SparkSession) -> SparkSession:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the session's Python workers, once per application.
+    """Make this package importable in a local session's Python workers, once per application.
 
     Jobs use Arrow UDFs and ``mapInPandas`` functions defined here, which the
-    workers import by module name. The package folder is zipped on the driver
-    and added with ``addPyFile``, so Spark hands it to every executor.
+    workers import by module name. In local mode the package folder is zipped
+    on this machine and added with ``addPyFile``. A cluster deployment ships
+    the package itself (``--py-files`` or an installed wheel), so nothing is
+    done there.
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
     out = tempfile.mkdtemp(prefix="terrascreen-pkg-")
