@@ -28,7 +28,7 @@ from terrascreen.functions.planar import ray_crosses, segment_distance
 from terrascreen.functions.projection import central_meridian, utm_zone_of, with_utm
 from terrascreen.functions.wkt import bounds
 from terrascreen.operators.geometry import explode_edges, project_edges
-from terrascreen.session import ensure_checkpoint_dir
+from terrascreen.session import ensure_checkpoint_dir, stored
 
 # Pad added to projected boxes so that rounding never drops a candidate.
 BOX_PAD_M = 1.0
@@ -225,11 +225,11 @@ def nearest_join(
         use_r = max(radius, span + 1.0) if last else radius
         r_edges = edges.join(remaining, lkey, "left_semi")
         r_boxes = boxes.join(remaining, lkey, "left_semi")
-        found = nearest_within(r_edges, r_boxes, segs, use_r, lkey, rkey).checkpoint()
+        found = stored(nearest_within(r_edges, r_boxes, segs, use_r, lkey, rkey), "nearest-round")
         results.append(found)
         if last:
             break
-        remaining = remaining.join(found.select(lkey).distinct(), lkey, "left_anti").checkpoint()
+        remaining = stored(remaining.join(found.select(lkey).distinct(), lkey, "left_anti"), "nearest-remaining")
         if remaining.isEmpty():
             break
         radius *= growth

@@ -22,13 +22,15 @@ def parcel_layer(parcels: DataFrame) -> DataFrame:
     return with_geometry(parcels.withColumn("calc_acreage", nan_to_null("calc_acreage")), "geom_as_wkt", 4326, "polygon")
 
 
-def line_layer(lines: DataFrame) -> DataFrame:
+def line_layer(lines: DataFrame, keep_unusable: bool = False) -> DataFrame:
     """Lines in EPSG:4326 with a numeric ``voltage_of_closest_line``.
 
     Lines whose ``srid`` is not 4326 (missing included) and lines whose text
-    is not a LINESTRING or MULTILINESTRING are left out.
+    is not a LINESTRING or MULTILINESTRING are left out; with
+    ``keep_unusable`` the latter stay, with a null ``geom``, for a caller that
+    filters after storing the parsed layer.
     """
     kept = lines.where(F.col("srid") == 4326).select(
         "line_key", coerce_numeric("voltage").alias("voltage_of_closest_line"), "geom_wkt")
-    return with_geometry(kept, "geom_wkt", 4326, "line").where(F.col("geom").isNotNull()).select(
-        "line_key", "voltage_of_closest_line", "geom")
+    parsed = with_geometry(kept, "geom_wkt", 4326, "line").select("line_key", "voltage_of_closest_line", "geom")
+    return parsed if keep_unusable else parsed.where(F.col("geom").isNotNull())

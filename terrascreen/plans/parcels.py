@@ -16,7 +16,7 @@ from terrascreen.functions.text import (
 from terrascreen.functions.wkt import bounds, flat_vertices
 from terrascreen.operators.geometry import polygon_area, projected_parts
 from terrascreen.plans.layers import parcel_layer
-from terrascreen.session import ensure_checkpoint_dir, tune_for_geometry
+from terrascreen.session import ensure_checkpoint_dir, stored, tune_for_geometry
 from terrascreen.sources.tables import read_table
 
 SQ_METRES_PER_ACRE = 4046.8564224
@@ -377,7 +377,7 @@ def parcel_assemblages(spark: SparkSession, current: DataFrame, gap: float = ADJ
         "parcel_key", "county_id", "grp", "calc_acreage", "geom")
     # Parsed once and stored: the edges, the links and the members all read it.
     ensure_checkpoint_dir(spark)
-    layer = layer.checkpoint()
+    layer = stored(layer, "assemblage-parcels")
     edges = polygon_edges(layer.select("parcel_key", "grp", "geom"), "parcel_key", "geom", srid)
     pairs = near_pairs(edges.join(layer.select("parcel_key", "grp"), "parcel_key"), "grp", "parcel_key", gap)
     links = pairs.join(layer.select(F.col("parcel_key").alias("a"), "county_id"), "a").select(

@@ -15,7 +15,7 @@ from terrascreen.operators.proximity import (
     line_segments, nearest_join, nearest_within, polygon_boxes, polygon_edges,
 )
 from terrascreen.plans.layers import line_layer, parcel_layer
-from terrascreen.session import ensure_checkpoint_dir, tune_for_geometry
+from terrascreen.session import ensure_checkpoint_dir, stored, tune_for_geometry
 from terrascreen.sources.tables import read_table
 
 PROXIMITY_COLUMNS = [
@@ -58,8 +58,8 @@ def prepared_lines(lines: DataFrame, srid: int = 26917) -> tuple[DataFrame, Data
     and without a cut each branch would parse and project the lines again.
     """
     ensure_checkpoint_dir(lines.sparkSession)
-    lns = line_layer(lines).checkpoint()
-    return lns, line_segments(lns, "line_key", "geom", srid).checkpoint()
+    lns = stored(line_layer(lines, keep_unusable=True), "lines").where(F.col("geom").isNotNull())
+    return lns, stored(line_segments(lns, "line_key", "geom", srid), "line-segments")
 
 
 def parsed_parcels(parcels: DataFrame, srid: int = 26917) -> tuple[DataFrame, DataFrame]:
@@ -71,7 +71,9 @@ def parsed_parcels(parcels: DataFrame, srid: int = 26917) -> tuple[DataFrame, Da
     re-read, not a re-parse of the whole table.
     """
     ensure_checkpoint_dir(parcels.sparkSession)
-    geo = parcel_layer(parcels).where(F.col("geom").isNotNull()).select("parcel_key", "geom").checkpoint()
+    # The null filter goes after the stored copy: below it, Catalyst would push the filter, and with it the
+    # parse, under the table's round-robin spread into the single read task of a one-file table.
+    geo = stored(parcel_layer(parcels).select("parcel_key", "geom"), "parcel-geometry").where(F.col("geom").isNotNull())
     return polygon_edges(geo, "parcel_key", "geom", srid), polygon_boxes(geo, "parcel_key", "geom", srid)
 
 
@@ -122,7 +124,7 @@ def nearest_line_all_frames(spark: SparkSession, parcels: DataFrame, lines: Data
     lns, segs = prepared_lines(lines, srid)
     edges, boxes = parsed_parcels(parcels, srid)
     # Every round of the growing search reads these, so they are stored once.
-    edges, boxes = edges.checkpoint(), boxes.checkpoint()
+    edges, boxes = stored(edges, "parcel-edges"), stored(boxes, "parcel-boxes")
     near = nearest_join(spark, edges, boxes, segs)
     near = near.join(lns.select("line_key", "voltage_of_closest_line"), "line_key")
     out = _parcel_attributes(parcels).select("parcel_key", "county_id", "calc_acreage").join(near, "parcel_key", "left")

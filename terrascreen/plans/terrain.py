@@ -21,7 +21,7 @@ from terrascreen.operators.raster import (
 )
 from terrascreen.plans.layers import parcel_layer
 from terrascreen.plans.parcels import county_extents_frame
-from terrascreen.session import ensure_checkpoint_dir, tune_for_geometry
+from terrascreen.session import ensure_checkpoint_dir, stored, tune_for_geometry
 from terrascreen.sources.tables import read_table
 
 # Coarse degree grid used to pair boxes (extents, parcels) with rasters.
@@ -138,7 +138,7 @@ def slope_regions(spark: SparkSession, base_dir: str) -> DataFrame:
 def slope_polygons(spark: SparkSession, base_dir: str) -> DataFrame:
     """One polygon per slope region with its value, cell count, area, holes and bounds."""
     ensure_checkpoint_dir(spark)
-    return region_polygons(slope_regions(spark, base_dir).checkpoint(), _meta(spark, base_dir))
+    return region_polygons(stored(slope_regions(spark, base_dir), "slope-regions"), _meta(spark, base_dir))
 
 
 def dem_resample(spark: SparkSession, base_dir: str, factor: int = 2) -> DataFrame:
@@ -241,7 +241,7 @@ def clip_rasters(cells: DataFrame, meta: DataFrame, windows: DataFrame, key: str
 def _polygons_with_source(spark, cells, meta) -> DataFrame:
     slope = slope_of(sobel_of(cells, meta))
     # Stored once: the polygon figures read the labelled cells three times.
-    regions = label_regions(spark, slope, meta).checkpoint()
+    regions = stored(label_regions(spark, slope, meta), "slope-regions")
     return region_polygons(regions, meta)
 
 
@@ -332,8 +332,8 @@ def parcel_slope_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     meta = _meta(spark, base_dir)
     ensure_checkpoint_dir(spark)
     # Parsed once and stored, since the boxes and the edges both read it.
-    layer = parcel_layer(read_table(spark, base_dir, "parcels")).where(F.col("geom").isNotNull()).select(
-        "parcel_key", "geom").checkpoint()
+    layer = stored(parcel_layer(read_table(spark, base_dir, "parcels")).select("parcel_key", "geom"),
+                   "parcel-geometry").where(F.col("geom").isNotNull())
     b = bounds(F.col("geom"))
     boxes = layer.select("parcel_key", b["min_x"].alias("min_x"), b["min_y"].alias("min_y"),
                          b["max_x"].alias("max_x"), b["max_y"].alias("max_y"))
@@ -494,7 +494,7 @@ def export_slope_shapefiles(spark: SparkSession, cells: DataFrame, meta: DataFra
 
     ensure_checkpoint_dir(spark)
     slope = slope_of(sobel_of(mask_nodata(placed_cells(cells, meta), meta), meta))
-    regions = label_regions(spark, slope, meta).checkpoint()
+    regions = stored(label_regions(spark, slope, meta), "slope-regions")
     rings = region_rings(regions, meta).join(
         regions.groupBy("raster_id", "region_id").agg(F.first("slope").cast("double").alias("slope_value")),
         ["raster_id", "region_id"])

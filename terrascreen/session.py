@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[str] = set()
 
@@ -92,3 +93,18 @@ def ship_package(spark: SparkSession) -> None:
     archive = shutil.make_archive(os.path.join(out, "terrascreen"), "zip", os.path.dirname(pkg), os.path.basename(pkg))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but the rows are computed
+    once (an RDD checkpoint computes them for its count and again for its
+    write) and nested geometry is stored column by column, so later readers
+    also get column pruning. The folder is the shared one named by
+    ``spark.checkpoint.dir``, so a lost executor costs a re-read.
+    """
+    base = ensure_checkpoint_dir(df.sparkSession).rstrip("/")
+    path = f"{base}/tables/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
