@@ -104,7 +104,13 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     also get column pruning. The folder is the shared one named by
     ``spark.checkpoint.dir``, so a lost executor costs a re-read.
     """
-    base = ensure_checkpoint_dir(df.sparkSession).rstrip("/")
+    spark = df.sparkSession
+    base = ensure_checkpoint_dir(spark).rstrip("/")
     path = f"{base}/tables/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    out = spark.read.parquet(path)
+    # A small table reads back as one split; spread it so the next stage keeps every core busy.
+    cores = spark.sparkContext.defaultParallelism
+    if out.rdd.getNumPartitions() < cores:
+        out = out.repartition(cores)
+    return out
