@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -235,6 +236,15 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
         scored, f"doc_id {kind}, score double")
 
 
+def clean_documents(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score under ``threshold``, with all their columns, in one pass without a join."""
+    def kept(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            yield part.filter(pa.array(model.scores(part.column("text").to_pylist()) < threshold))
+
+    return docs.mapInArrow(kept, docs.schema)
+
+
 def held_out(doc_id: Column) -> Column:
     """The quarter of documents whose labels are never learnt from."""
     return F.crc32(doc_id.cast("string")) % 4 == 2
