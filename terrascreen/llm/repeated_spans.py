@@ -1,7 +1,7 @@
 """Long byte strings that repeat anywhere in a corpus, removed from all places but the first.
 
 Every stretch of ``length`` bytes is assigned to the smallest hash among its
-16-byte strings, its anchor. Equal stretches have equal anchors, so neighbours
+40-byte strings, its anchor. Equal stretches have equal anchors, so neighbours
 with one anchor travel together and only stretches whose anchor occurs twice
 travel at all. What shares an anchor is indexed in bounded blocks by a
 Burrows-Wheeler transform. Breadth-first backward extension of its intervals
@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from terrascreen.llm.tables import stored, table
 from terrascreen.llm.words import blocks, mix
 
-GRAM = 16
+#: Long enough that common phrases alone don't make an anchor repeat; a multiple of 8.
+GRAM = 40
 #: An anchor with more different stretches than this has them compared one string at a time instead.
 MOST = 5000
 #: Stretches are indexed together up to about so many bytes.
@@ -43,7 +44,10 @@ def anchors(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
     if n <= 0:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     eight = np.ndarray((len(raw) - 7,), "<u8", np.ascontiguousarray(raw), strides=(1,))
-    hashes = mix(eight[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ mix(eight[8:]))
+    hashes = np.zeros(len(raw) - GRAM + 1, np.uint64)
+    for at in range(0, GRAM, 8):
+        hashes = (hashes ^ (hashes >> np.uint64(29)) ^ eight[at : at + len(hashes)]) * np.uint64(0x9E3779B97F4A7C15)
+    hashes = mix(hashes)
     # The place in the low bits makes the first of equal hashes the smallest.
     low = (hashes & ~np.uint64(_SLICE * 2 - 1)) | np.arange(len(hashes), dtype=np.uint64)
     width, done = length - GRAM + 1, 1
@@ -207,7 +211,7 @@ def without_repeats(docs: DataFrame, length: int = 100, most: int = MOST, id_col
     UTF-8 text and are judged on the input. Returns one row per document: ``doc_id, n_bytes, n_removed, n_spans`` (removed
     runs), ``kept_sha256``, and ``kept``, the bytes that stay, which is null where nothing is removed. A null text is
     empty. Ids must be unique: rows that repeat an id are each returned with what was found in any of them. Other columns
-    are ignored. ``length`` is at least 32.
+    are ignored. ``length`` is over 40.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     runs = texts.mapInPandas(_anchor_rows(length), "anchor long, doc_id long, begin long, count int")

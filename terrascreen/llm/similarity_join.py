@@ -80,8 +80,9 @@ def _shared(sets: list[np.ndarray]) -> np.ndarray:
     column = (np.cumsum(often) - 1)[column[often[column]]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    out, width = np.zeros((m, m), np.float32), max(1, (1 << 24) // m)
-    for at in range(0, int(often.sum()), width):
+    out, columns = np.zeros((m, m), np.float32), int(often.sum())
+    width = max(1, min(columns, (1 << 22) // m))
+    for at in range(0, columns, width):
         a, b = np.searchsorted(column, (at, at + width))
         held = np.zeros((m, width), np.float32)
         held[row[a:b], column[a:b] - at] = 1
@@ -89,28 +90,31 @@ def _shared(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _linked(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """The links within one group: for each linked document how many count here, and one document of its cluster."""
-    sets, ids = group["shingles"].tolist(), group["doc_id"].to_numpy()
-    m, block = len(ids), group["block"].to_numpy()
+def _linked(ids: np.ndarray, sets: list[np.ndarray], leaves: list[np.ndarray], block: np.ndarray, here: int, threshold: float):
+    """The links within one group: the linked documents, one document of each one's cluster, and how many links count here."""
     n = np.array([len(s) for s in sets], np.float32)
-    shared = _shared(sets)
-    near = shared * (1 + threshold) >= threshold * (n[:, None] + n[None, :]) - 1e-3
+    if len(sets) == 2:
+        shared = np.intersect1d(*sets, assume_unique=True).size
+        if shared * (1 + threshold) < threshold * (n[0] + n[1]) - 1e-3:
+            return None
+        first = min(set(leaves[0].tolist()).intersection(leaves[1].tolist()))
+        return ids, ids[[0, 0]], np.full(2, int(first == here))
+    near = _shared(sets) * (1 + threshold) >= threshold * (n[:, None] + n[None, :]) - 1e-3
     np.fill_diagonal(near, False)
     if block.min() != block.max():  # two blocks of a larger group: each block's own pairs are compared elsewhere
         near &= block[:, None] != block[None, :]
     a, b = np.nonzero(near)
     if not len(a):
-        return pd.DataFrame({"doc_id": ids[:0], "other": ids[:0], "links": np.zeros(0, np.int64)})
+        return None
     # A pair may meet in several groups; it counts in the first that both documents are in.
-    width = max(len(x) for x in group["leaves"])
-    leaves = np.stack([np.pad(np.sort(x), (0, width - len(x)), mode="edge") for x in group["leaves"]])
-    here, counted = group["leaf"].iloc[0], np.zeros(m, np.int64)
+    width = max(map(len, leaves))
+    wide = np.stack([np.pad(x, (0, width - len(x)), mode="edge") for x in leaves])
+    counted = np.zeros(len(ids), np.int64)
     for at in range(0, len(a), 1 << 17):
-        x, y = leaves[a[at : at + (1 << 17)]], leaves[b[at : at + (1 << 17)]]
+        x, y = wide[a[at : at + (1 << 17)]], wide[b[at : at + (1 << 17)]]
         common = np.where((x[:, :, None] == y[:, None, :]).any(2), x, np.iinfo(np.int64).max).min(1)
-        counted += np.bincount(a[at : at + (1 << 17)][common == here], minlength=m)
-    label = np.arange(m)
+        counted += np.bincount(a[at : at + (1 << 17)][common == here], minlength=len(ids))
+    label = np.arange(len(ids))
     while True:  # spread the smallest position over each cluster
         low = label.copy()
         np.minimum.at(low, a, label[b])
@@ -119,25 +123,31 @@ def _linked(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
             break
         label = low
     some = near.any(1)
-    return pd.DataFrame({"doc_id": ids[some], "other": ids[label[some]], "links": counted[some]})
+    return ids[some], ids[label[some]], counted[some]
 
 
 def _compare(threshold: float):
     """Walk over rows sorted by group and compare each group's documents once it is complete."""
 
+    def links(rows: pd.DataFrame, bounds: list[int]) -> pd.DataFrame:
+        ids, leaf, block = (rows[c].to_numpy() for c in ("doc_id", "leaf", "block"))
+        sets, leaves = rows["shingles"].tolist(), rows["leaves"].tolist()
+        found = [_linked(ids[a:b], sets[a:b], leaves[a:b], block[a:b], leaf[a], threshold)
+                 for a, b in zip(bounds[:-1], bounds[1:], strict=True) if b - a > 1]
+        columns = zip(*(f for f in found if f is not None), strict=True)
+        return pd.DataFrame(dict(zip(("doc_id", "other", "links"), map(np.concatenate, columns), strict=False)), columns=["doc_id", "other", "links"])
+
     def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
         for part in parts:
             if rest is not None:
                 part = pd.concat([rest, part], ignore_index=True)
-            ends = np.flatnonzero((part[["leaf", "left", "right"]].to_numpy()[1:] != part[["leaf", "left", "right"]].to_numpy()[:-1]).any(1)) + 1
-            bounds = [0, *ends]
-            found = [_linked(part.iloc[a:b], threshold) for a, b in zip(bounds[:-1], bounds[1:], strict=True) if b - a > 1]
-            if found:
-                yield pd.concat(found, ignore_index=True)
+            keys = part[["leaf", "left", "right"]].to_numpy()
+            bounds = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1).tolist()]
+            yield links(part, bounds)
             rest = part.iloc[bounds[-1]:]
-        if rest is not None and len(rest) > 1:
-            yield _linked(rest, threshold)
+        if rest is not None:
+            yield links(rest, [0, len(rest)])
 
     return compare
 
