@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrascreen.llm.tables import stored, table
@@ -87,7 +87,7 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     key = np.ndarray((n,), ">u8", padded, strides=(1,)).astype(np.uint64)
     known = 8
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ordered = key[order]
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(np.concatenate(([1], (ordered[1:] != ordered[:-1]).astype(np.int64))))
@@ -116,11 +116,11 @@ def short_prefixes(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarr
         width = right - left + 1
         interval = np.repeat(np.arange(len(left)), width)
         place = np.arange(len(interval)) + np.repeat(left - np.cumsum(width) + width, width)
-        group = interval * 256 + transform[place]
-        by = np.argsort(group, kind="stable")
-        change = np.flatnonzero(group[by][1:] != group[by][:-1])
-        first, last = np.concatenate(([0], change + 1)), np.concatenate((change, [len(by) - 1]))
-        left, right = back[place[by[first]]], back[place[by[last]]]
+        # Sorted by interval, then by the byte before, then by place.
+        by = np.sort((interval * 256 + transform[place]) << 32 | place)
+        group, place = by >> 32, by & 0xFFFFFFFF
+        change = np.flatnonzero(group[1:] != group[:-1])
+        left, right = back[place[np.concatenate(([0], change + 1))]], back[place[np.concatenate((change, [len(by) - 1]))]]
         new = ~known[right + 1]
         left, right = left[new], right[new]
         if not len(left):
@@ -222,19 +222,24 @@ def without_repeats(docs: DataFrame, length: int = 100, most: int = MOST, id_col
     marked = stored(texts.join(shared, "doc_id", "left").select(
         "doc_id", "runs", F.when(F.col("runs").isNotNull(), raw).alias("raw"), F.octet_length(raw).cast("long").alias("n_bytes"),
         F.when(F.col("runs").isNull(), F.sha2(raw, 256)).alias("kept_sha256")), "marked-texts")
+    def content(run: str) -> Column:
+        return F.substring("raw", F.col(f"{run}.begin").cast("int") + 1, F.col(f"{run}.count") + length - 1)
+
     stretches = stored(marked.where("runs is not null").select("doc_id", "raw", F.explode("runs").alias("r")).select(
-        "r.anchor", "doc_id", "r.begin", F.substring("raw", F.col("r.begin").cast("int") + 1, F.col("r.count") + length - 1).alias("stretch")), "stretches")
-
-    # Equal stretches are one from here on; all but the first of them are repeats as a whole.
-    different = stored(stretches.groupBy("anchor", "stretch").agg(
-        F.min(F.struct("doc_id", "begin")).alias("at"), F.count(F.lit(1)).alias("n")), "different-stretches")
-    print_of = F.xxhash64("stretch")
-    copied = different.where("n > 1").select("anchor", print_of.alias("print"), "at")
-    found = stretches.select("anchor", print_of.alias("print"), "doc_id", "begin", F.length("stretch").alias("size")).join(
-        copied, ["anchor", "print"]).where(F.struct("doc_id", "begin") != F.col("at")).select(
-        "doc_id", F.col("begin").alias("start"), (F.col("begin") + F.col("size")).alias("end"))
+        "r.anchor", F.xxhash64(content("r")).alias("print"), "doc_id", "r.begin", "r.count"), "stretches")
+
+    # Equal stretches, by two hashes, are one from here on; all but the first of them are repeats as a whole.
+    first = F.min(F.struct("doc_id", "begin", "count")).alias("at")
+    different = stored(stretches.groupBy("anchor", "print").agg(first, F.count(F.lit(1)).alias("n")), "different-stretches")
+    copied = different.where("n > 1").select("anchor", "print", "at")
+    found = stretches.join(copied, ["anchor", "print"]).where(F.struct("doc_id", "begin", "count") != F.col("at")).select(
+        "doc_id", F.col("begin").alias("start"), (F.col("begin") + F.col("count") + length - 1).alias("end"))
     groups = stored(different.groupBy("anchor").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "anchor-groups")
-    unlike = different.join(groups, "anchor").select("anchor", "at.doc_id", "at.begin", "stretch", "members")
+    wanted = different.join(groups, "anchor").groupBy("at.doc_id").agg(
+        F.collect_list(F.struct("anchor", "at.begin", "at.count", "members")).alias("runs"))
+    unlike = stored(marked.where("runs is not null").select("doc_id", "raw").join(wanted, "doc_id").select(
+        "doc_id", "raw", F.explode("runs").alias("r")).select(
+        "r.anchor", "doc_id", "r.begin", content("r").alias("stretch"), "r.members"), "unlike-stretches")
     found = found.unionByName(
         unlike.where(F.col("members") <= most).drop("members").repartition("anchor").sortWithinPartitions("anchor")
         .mapInPandas(_indexed(length), "doc_id long, start long, end long"))
