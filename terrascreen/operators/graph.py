@@ -39,7 +39,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (columns ``g, u, v``) with its component's smallest node.
 
     Output: ``g, node, label``, one row per node that has at least one edge.
@@ -48,15 +48,12 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
     ensure_checkpoint_dir(spark)
     e = edges.select("g", F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).where(
         F.col("u") != F.col("v")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(e)).checkpoint()
         # Converged when a round leaves the edge set unchanged.
         if nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty():
-            e = nxt
             break
         e = nxt
-    else:
-        raise RuntimeError("connected components did not converge")
     both = _both_ways(e)
     return both.groupBy("g", "u").agg(F.least(F.min("v"), F.first("u")).alias("label")).select(
         "g", F.col("u").alias("node"), "label")

@@ -129,7 +129,7 @@ def _inside_rays(boxes: DataFrame, segs: DataFrame, lkey: str, rkey: str, size:
     )
 
 
-def nearest_within(
+def all_within(
     edges: DataFrame,
     boxes: DataFrame,
     segs: DataFrame,
@@ -138,7 +138,7 @@ def nearest_within(
     rkey: str = "line_key",
     cell_size: float | None = None,
 ) -> DataFrame:
-    """Every (polygon, line) at the polygon's minimum distance, if that is within ``max_distance``.
+    """Every (polygon, line) whose distance is at most ``max_distance``.
 
     ``edges`` and ``boxes`` describe polygons (see :func:`polygon_edges` and
     :func:`polygon_boxes`), ``segs`` the lines (:func:`line_segments`), all in
@@ -181,7 +181,20 @@ def nearest_within(
         counted.groupBy(lkey, rkey, "part_no").count().where(F.col("count") % 2 == 1)
         .select(lkey, rkey, F.lit(0.0).alias("d"))
     )
-    best = dist.unionByName(inside).groupBy(lkey, rkey).agg(F.min("d").alias("distance_m"))
+    return dist.unionByName(inside).groupBy(lkey, rkey).agg(F.min("d").alias("distance_m"))
+
+
+def nearest_within(
+    edges: DataFrame,
+    boxes: DataFrame,
+    segs: DataFrame,
+    max_distance: float,
+    lkey: str = "parcel_key",
+    rkey: str = "line_key",
+    cell_size: float | None = None,
+) -> DataFrame:
+    """The rows of :func:`all_within` at each polygon's minimum distance, ties included."""
+    best = all_within(edges, boxes, segs, max_distance, lkey, rkey, cell_size)
     w = Window.partitionBy(lkey)
     return best.withColumn("_m", F.min("distance_m").over(w)).where(F.col("distance_m") == F.col("_m")).drop("_m")
 

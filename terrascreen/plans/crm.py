@@ -36,10 +36,11 @@ def classify_delivery(responses: DataFrame) -> DataFrame:
     ``no_response`` (no status: the sender raised), ``http_<status>``,
     ``bad_json`` (body missing or not JSON) and ``no_item``.
     """
-    body = F.col("body")
-    parses = F.get_json_object(body, "$").isNotNull()
-    item = F.regexp_replace(F.get_json_object(body, "$.data.create_item"), r"\s+", "")
-    has_item = item.startswith("{") & (item != "{}")
+    # Inside brackets, text after the JSON makes the whole unreadable or a second element.
+    parsed = F.expr("try_parse_json(concat('[', body, ']'))")
+    parses = F.size(F.try_variant_get(parsed, "$", "array<variant>")) == 1
+    item = F.try_variant_get(parsed, "$[0].data.create_item", "map<string,variant>")
+    has_item = F.size(item) > 0
     status = F.col("http_status")
     success = F.coalesce((status == 200) & parses & has_item, F.lit(False))
     reason = (
@@ -49,7 +50,7 @@ def classify_delivery(responses: DataFrame) -> DataFrame:
         .when(~F.coalesce(parses, F.lit(False)), F.lit("bad_json"))
         .otherwise(F.lit("no_item"))
     )
-    item_id = F.when(success, F.get_json_object(body, "$.data.create_item.id"))
+    item_id = F.when(success, F.try_variant_get(parsed, "$[0].data.create_item.id", "string"))
     return responses.select(
         "response_id", "row_key", "attempt", "sent_at",
         success.alias("success"), item_id.alias("item_id"), reason.alias("reason"),
@@ -231,7 +232,8 @@ def crm_import_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _json_string(c: Column) -> Column:
     """A value as a JSON string literal, escaped by Spark's JSON writer."""
-    return F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1)
+    listed = F.to_json(F.array(c))
+    return F.substring(listed, F.lit(2), F.length(listed) - 2)
 
 
 def _missing(c: Column) -> Column:

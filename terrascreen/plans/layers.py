@@ -19,6 +19,8 @@ def parcel_layer(parcels: DataFrame) -> DataFrame:
 
     ``calc_acreage`` NaN becomes null on entry, so later bounds never see it.
     """
+    # Parsing costs far more per row than reading, so rows are spread first, whatever files they lie in.
+    parcels = parcels.repartition("geom_as_wkt")
     return with_geometry(parcels.withColumn("calc_acreage", nan_to_null("calc_acreage")), "geom_as_wkt", 4326, "polygon")
 
 
@@ -30,7 +32,7 @@ def line_layer(lines: DataFrame, keep_unusable: bool = False) -> DataFrame:
     ``keep_unusable`` the latter stay, with a null ``geom``, for a caller that
     filters after storing the parsed layer.
     """
-    kept = lines.where(F.col("srid") == 4326).select(
+    kept = lines.where(F.col("srid") == 4326).repartition("line_key").select(
         "line_key", coerce_numeric("voltage").alias("voltage_of_closest_line"), "geom_wkt")
     parsed = with_geometry(kept, "geom_wkt", 4326, "line").select("line_key", "voltage_of_closest_line", "geom")
     return parsed if keep_unusable else parsed.where(F.col("geom").isNotNull())

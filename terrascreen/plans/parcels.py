@@ -231,6 +231,12 @@ def county_export_paths(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- reloads and merges ------------------------------------------------------------
 
+def _differs(col: str) -> Column:
+    """Whether a group has more than one value, null being one, without keeping them apart."""
+    nulls = F.count("*") - F.count(col)
+    return F.coalesce(F.min(col) != F.max(col), F.lit(False)) | ((nulls > 0) & (F.count(col) > 0))
+
+
 def parcel_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parcels loaded more than once and how their versions differ."""
     p = _parcels(spark, base_dir)
@@ -238,8 +244,8 @@ def parcel_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count("*").alias("versions"),
         F.min("loaded_at").alias("first_loaded"),
         F.max("loaded_at").alias("last_loaded"),
-        (F.count_distinct(F.struct("owner")) > 1).alias("owner_changed"),
-        (F.count_distinct(F.struct("geom_as_wkt")) > 1).alias("geometry_changed"),
+        _differs("owner").alias("owner_changed"),
+        _differs("geom_as_wkt").alias("geometry_changed"),
     )
     return agg.where(F.col("versions") >= 2)
 
@@ -271,18 +277,62 @@ def parcel_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_versions(p.select(*UPSERT_COLUMNS)).select(*UPSERT_COLUMNS, "versions")
 
 
-def merge_parcel_loads(current: DataFrame | None, loads: DataFrame) -> DataFrame:
+def merge_parcel_loads(current: DataFrame | None, merged_keys: DataFrame | None, loads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge new loads into a stored current table keyed by county and parcel id.
 
-    Loads already merged (same ``parcel_key``) are skipped, so rerunning a
-    load changes nothing.
+    ``merged_keys`` has the ``parcel_key`` of every load merged so far. Those are skipped, so rerunning any load, the
+    latest or an older one, changes nothing. Returns the new current table and the new keys to store beside it.
     """
-    new = loads.withColumn("calc_acreage", nan_to_null("calc_acreage")).select(*UPSERT_COLUMNS)
-    if current is None:
-        return latest_versions(new)
-    seen = current.select("parcel_key")
-    fresh = new.join(seen, "parcel_key", "left_anti").withColumn("versions", F.lit(1).cast("long"))
-    return latest_versions(current.select(*UPSERT_COLUMNS, "versions").unionByName(fresh.select(*UPSERT_COLUMNS, "versions")), "versions")
+    new = loads.withColumn("calc_acreage", nan_to_null("calc_acreage")).select(*UPSERT_COLUMNS).dropDuplicates(["parcel_key"])
+    if current is None or merged_keys is None:
+        return latest_versions(new), new.select("parcel_key")
+    fresh = new.join(merged_keys, "parcel_key", "left_anti").withColumn("versions", F.lit(1).cast("long"))
+    table = latest_versions(current.select(*UPSERT_COLUMNS, "versions").unionByName(fresh), "versions")
+    return table, merged_keys.unionByName(fresh.select("parcel_key"))
+
+
+def ownership_periods(parcels: DataFrame) -> DataFrame:
+    """Who owned each parcel when: one row per run of loads with the same normalized owner.
+
+    Loads are taken in order of ``loaded_at``, ties by ``parcel_key``. Loads without an owner are skipped. A period lasts
+    until the next one starts; the last has no end.
+    """
+    parcel = Window.partitionBy("county_id", "parcel_id")
+    by_time = parcel.orderBy("loaded_at", "parcel_key")
+    known = parcels.select("county_id", "parcel_id", "loaded_at", "parcel_key", normalize_owner("owner").alias("owner_norm")).where(
+        F.coalesce("owner_norm", F.lit("")) != "")
+    new = (~F.col("owner_norm").eqNullSafe(F.lag("owner_norm").over(by_time))).cast("int")
+    runs = known.withColumn("_new", new).withColumn("period_no", F.sum("_new").over(by_time).cast("int"))
+    periods = runs.groupBy("county_id", "parcel_id", "period_no").agg(
+        F.first("owner_norm").alias("owner_norm"), F.min("loaded_at").alias("valid_from"), F.count("*").alias("loads"))
+    return periods.select("county_id", "parcel_id", "period_no", "owner_norm", "valid_from",
+                          F.lead("valid_from").over(parcel.orderBy("period_no")).alias("valid_to"), "loads")
+
+
+def parcel_ownership_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ownership periods of every parcel across its loads."""
+    return ownership_periods(_parcels(spark, base_dir))
+
+
+# DuckDB SQL stating the expected ownership periods, over the parcels table.
+PARCEL_OWNERSHIP_HISTORY_SQL = r"""
+WITH known AS (
+  SELECT county_id, parcel_id, loaded_at, parcel_key, upper(trim(regexp_replace(owner, '\s+', ' ', 'g'))) AS owner_norm
+  FROM parcels WHERE trim(regexp_replace(owner, '\s+', ' ', 'g')) <> ''
+), marked AS (
+  SELECT *, owner_norm IS DISTINCT FROM lag(owner_norm) OVER (PARTITION BY county_id, parcel_id ORDER BY loaded_at, parcel_key) AS fresh
+  FROM known
+), numbered AS (
+  SELECT *, CAST(sum(CAST(fresh AS INT)) OVER (PARTITION BY county_id, parcel_id ORDER BY loaded_at, parcel_key) AS INT) AS period_no
+  FROM marked
+), periods AS (
+  SELECT county_id, parcel_id, period_no, any_value(owner_norm) AS owner_norm, min(loaded_at) AS valid_from, count(*) AS loads
+  FROM numbered GROUP BY ALL
+)
+SELECT county_id, parcel_id, period_no, owner_norm, valid_from,
+       lead(valid_from) OVER (PARTITION BY county_id, parcel_id ORDER BY period_no) AS valid_to, loads
+FROM periods
+"""
 
 
 # ---- profiles ----------------------------------------------------------------------
@@ -315,23 +365,17 @@ def write_by_county(parcels: DataFrame, path: str) -> None:
     overwrite), so rewriting some counties leaves the others alone. Missing
     values are filed as XX and Unknown; path separators are removed.
     """
-    spark = parcels.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     out = parcels.withColumns({
         "state_dir": _folder_value(state_label("state_abbr")),
         "county_dir": _folder_value(county_label("county_name")),
     })
-    out.write.mode("overwrite").partitionBy("state_dir", "county_dir").parquet(path)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("state_dir", "county_dir").parquet(path)
 
 
 def county_folder_report(spark: SparkSession, path: str) -> DataFrame:
     """Per written folder: filed state and county, export file path, record count."""
-    from pyspark.sql import types as T
-
-    written = spark.read.option("basePath", path).parquet(path)
-    # Folder values are text; partition discovery must not turn them into numbers.
-    written = written.withColumns({"state_dir": F.col("state_dir").cast(T.StringType()),
-                                   "county_dir": F.col("county_dir").cast(T.StringType())})
+    # Folder values are text; named in the schema, partition discovery doesn't turn them into numbers.
+    written = spark.read.schema("parcel_key long, state_dir string, county_dir string").parquet(path)
     agg = written.groupBy("state_dir", "county_dir").agg(F.count("*").alias("record_count"))
     return agg.select(
         F.col("state_dir").alias("state_abbr"), F.col("county_dir").alias("county_name"),
@@ -344,7 +388,6 @@ def parcel_county_export(spark: SparkSession, base_dir: str) -> DataFrame:
     from terrascreen.plans.crm import scratch_path
 
     path = scratch_path(spark, "parcels_by_county")
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
     write_by_county(_parcels(spark, base_dir), path)
     return county_folder_report(spark, path)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from terrascreen.functions.text import MILES_PER_METRE, coerce_numeric, nan_to_null, normalize_owner
 from terrascreen.operators.proximity import (
+    all_within,
     line_segments, nearest_join, nearest_within, polygon_boxes, polygon_edges,
 )
 from terrascreen.plans.layers import line_layer, parcel_layer
@@ -220,11 +221,26 @@ def owner_portfolio_near_lines(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("calc_acreage").alias("acres"),
         F.countDistinct("county_id").alias("counties"),
     )
-    # The ranking is global by nature; its input is one row per owner.
+    per_owner = stored(per_owner, "owner-acres")
+    return per_owner.join(dense_ranks(per_owner, "acres"), F.col("acres").eqNullSafe(F.col("value"))).drop("value")
+
+
+def dense_ranks(df: DataFrame, col: str) -> DataFrame:
+    """``value, rank_no``: the dense rank of each value of ``col``, greatest first and null last.
+
+    The distinct values are dealt into ranges. Each range is numbered by itself and moved on by the sizes of those
+    before it, so no task sees all values.
+    """
     from pyspark.sql import Window
 
-    w = Window.orderBy(F.col("acres").desc_nulls_last())
-    return per_owner.withColumn("rank_no", F.dense_rank().over(w).cast("int"))
+    order = F.col("value").desc_nulls_last()
+    values = stored(df.select(F.col(col).alias("value")).distinct().repartitionByRange(order).withColumn(
+        "part", F.spark_partition_id()), "rank-ranges")
+    sizes = values.groupBy("part").count()  # one row per range
+    before = F.coalesce(F.sum("count").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    numbered = values.withColumn("_no", F.row_number().over(Window.partitionBy("part").orderBy(order)))
+    return numbered.join(sizes.select("part", before.alias("_before")), "part").select(
+        "value", (F.col("_no") + F.col("_before")).cast("int").alias("rank_no"))
 
 
 def top_parcels_per_county(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
@@ -273,6 +289,28 @@ def parcel_line_crossings(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("parcel_key", "line_key", "county_id", "voltage_of_closest_line")
 
 
+def corridor_parcels(parcels: DataFrame, lines: DataFrame, names: DataFrame, width_m: float = 60.0) -> DataFrame:
+    """Every parcel within half of ``width_m`` of a line, with the distance and the line's name and utility.
+
+    ``parcels`` has one row per parcel. Each line counts by itself, also where several share a path.
+    """
+    _, segs = prepared_lines(lines)
+    edges, boxes = parsed_parcels(parcels)
+    near = all_within(edges, boxes, segs, width_m / 2)
+    return near.join(parcels.select("parcel_key", "county_id", "parcel_id", "owner"), "parcel_key").join(
+        names.select("line_key", "line_name", "utility"), "line_key", "left").select(
+        "line_key", "parcel_key", "line_name", "utility", "county_id", "parcel_id", "owner", "distance_m")
+
+
+def line_corridor_parcels(spark: SparkSession, base_dir: str, width_m: float = 60.0) -> DataFrame:
+    """Current parcels and owners in the corridor of every transmission line."""
+    from terrascreen.plans.parcels import parcel_upsert
+
+    tune_for_geometry(spark)
+    current = stored(parcel_upsert(spark, base_dir), "current-parcels")
+    return corridor_parcels(current, read_table(spark, base_dir, "tx_lines"), read_table(spark, base_dir, "tx_line_names"), width_m)
+
+
 # DuckDB SQL stating the expected line voltage cleaning, over the tx_lines table.
 LINE_VOLTAGE_CLEAN_SQL = r"""
 SELECT line_key,

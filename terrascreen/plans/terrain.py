@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from terrascreen.functions.projection import utm_to_lonlat, with_utm
+from terrascreen.functions.projection import central_meridian, utm_to_lonlat, utm_zone_of, with_utm
 from terrascreen.functions.wkt import bounds
 from terrascreen.operators.geometry import explode_edges
 from terrascreen.operators.raster import (
@@ -265,7 +265,8 @@ def grid_meta_cols():
 def warp_to_utm(cells: DataFrame, meta: DataFrame, srid: int = 26917, cell_size: float = 30.0) -> tuple[DataFrame, DataFrame]:
     """Warp degree rasters to a UTM grid of ``cell_size`` metres, nearest source cell.
 
-    The target grid covers the projected corners of each raster. Every
+    The target grid covers the projected corners of each raster and, where it
+    straddles the central meridian, the points there, which lie further south. Every
     target centre is taken back to degrees and matched to the source cell
     that contains it with an equi-join on (raster, row, col); centres
     outside the source give null.
@@ -274,10 +275,12 @@ def warp_to_utm(cells: DataFrame, meta: DataFrame, srid: int = 26917, cell_size:
         "raster_id", "width", "height", "origin_x", "origin_y", "step_x", "step_y",
         F.col("origin_x").alias("x0"), (F.col("origin_x") + F.col("width") * F.col("step_x")).alias("x1"),
         F.col("origin_y").alias("y0"), (F.col("origin_y") + F.col("height") * F.col("step_y")).alias("y1"))
-    pts = [("x0", "y0"), ("x0", "y1"), ("x1", "y0"), ("x1", "y1")]
+    middle = F.lit(central_meridian(utm_zone_of(srid)[0]))
+    corners = corners.withColumn("xm", F.least(F.greatest(middle, F.least("x0", "x1")), F.greatest("x0", "x1")))
+    pts = [(x, y) for x in ("x0", "xm", "x1") for y in ("y0", "y1")]
     corners = with_utm(corners, [(x, y, f"_e{i}", f"_n{i}") for i, (x, y) in enumerate(pts)], srid)
-    es = [F.col(f"_e{i}") for i in range(4)]
-    ns = [F.col(f"_n{i}") for i in range(4)]
+    es = [F.col(f"_e{i}") for i in range(len(pts))]
+    ns = [F.col(f"_n{i}") for i in range(len(pts))]
     size = float(cell_size)
     tmeta = corners.select(
         "raster_id",

@@ -62,7 +62,7 @@ def _group_maker(transport_factory: Callable[[], object]):
                     errors.append(None)
                 except Exception as exc:  # a failed group fails its batch's rows, not the run
                     ids.append(None)
-                    errors.append(f"group_failed: {exc}"[:200])
+                    errors.append(f"group_failed: {exc}")
             yield pd.DataFrame({"batch_id": pdf["batch_id"], "group_title": pdf["group_title"],
                                 "group_id": ids, "group_error": errors})
     return make
@@ -89,7 +89,7 @@ def _sender(transport_factory: Callable[[], object], per_partition_rate: float):
                     status, body = transport.create_item(r.group_id, r.item_name, r.column_values, r.idempotency_key)
                     ok, item, reason = _item_id(status, body)
                 except Exception as exc:  # the row fails and the run goes on
-                    status, ok, item, reason = None, False, None, f"send_failed: {exc}"[:200]
+                    status, ok, item, reason = None, False, None, f"send_failed: {exc}"
                 out.append((r.row_key, r.batch_id, r.group_id, status, item, ok, reason, sent))
             yield pd.DataFrame(out, columns=["row_key", "batch_id", "group_id", "http_status", "item_id",
                                              "success", "reason", "sent_at"]).astype({"http_status": "Int32"})

@@ -8,16 +8,6 @@ from terrascreen.session import ship_package
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<base_dir>/<name>.parquet``.
-
-    A large table arrives in many file splits and is used as it is. A table
-    that yields fewer splits than the session has cores (a single small file
-    with one row group) is spread round-robin over the cores, because the
-    geometry jobs spend far more time per row than the read does.
-    """
+    """Read table ``name`` stored as ``<base_dir>/<name>.parquet``, split as its files are."""
     ship_package(spark)
-    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
