@@ -29,7 +29,7 @@ GRAM = 40
 #: An anchor with more different stretches than this has them compared one string at a time instead.
 MOST = 5000
 #: Stretches are indexed together up to about so many bytes.
-INDEXED = 1 << 20
+INDEXED = 1 << 17
 _SLICE = 1 << 23
 _APART, _END = 0xFF, 0xFE  # bytes that UTF-8 never has
 
@@ -158,19 +158,19 @@ def _indexed(length: int):
         return pd.DataFrame(found, columns=["doc_id", "start", "end"])
 
     def walk(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting, size = [], 0
+        rest = None
         for part in parts:
+            if rest is not None:
+                part = pd.concat([rest, part], ignore_index=True)
             keys = part["anchor"].to_numpy()
-            bounds = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)]
-            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-                group = part.iloc[a:b]
-                if size > INDEXED and waiting[-1]["anchor"].iloc[0] != keys[a]:
-                    yield search(pd.concat(waiting))
-                    waiting, size = [], 0
-                waiting.append(group)
-                size += int(group["stretch"].map(len).sum())
-        if waiting:
-            yield search(pd.concat(waiting))
+            read, begin = np.cumsum([len(s) for s in part["stretch"]]), 0
+            for end in (np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist():
+                if read[end - 1] - (read[begin - 1] if begin else 0) >= INDEXED:
+                    yield search(part.iloc[begin:end])
+                    begin = end
+            rest = part.iloc[begin:]
+        if rest is not None and len(rest):
+            yield search(rest)
 
     return walk
 
