@@ -39,6 +39,12 @@ def _small_star(e: DataFrame) -> DataFrame:
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
+def _fingerprint(e: DataFrame) -> tuple:
+    """Edge count and two sums of edge hashes, equal for equal edge sets in any order."""
+    return tuple(e.agg(F.count("*"), *[
+        F.sum(F.xxhash64(F.lit(seed), "g", "u", "v").cast("decimal(20,0)")) for seed in (1, 2)]).first())
+
+
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (columns ``g, u, v``) with its component's smallest node.
 
@@ -48,12 +54,14 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(spark)
     e = edges.select("g", F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).where(
         F.col("u") != F.col("v")).distinct().checkpoint()
-    while True:
-        nxt = _small_star(_large_star(e)).checkpoint()
+    before = _fingerprint(e)
+    while before[0]:
+        e = _small_star(_large_star(e)).checkpoint()
+        now = _fingerprint(e)
         # Converged when a round leaves the edge set unchanged.
-        if nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty():
+        if now == before:
             break
-        e = nxt
+        before = now
     both = _both_ways(e)
     return both.groupBy("g", "u").agg(F.least(F.min("v"), F.first("u")).alias("label")).select(
         "g", F.col("u").alias("node"), "label")

@@ -4,8 +4,8 @@ A raster is a cell table ``raster_id, row_idx, col_idx, value`` (null value =
 nodata or missing) plus one metadata row ``raster_id, width, height, srid,
 nodata, origin_x, origin_y, step_x, step_y`` (north-up, origin at the outer
 corner of cell (0, 0), ``step_y < 0``). Operators never assume one raster per
-task: neighbourhoods are built by exploding cells to the positions they
-feed and grouping by position, so partitions and tiles cannot change a value.
+task: slopes and regions are worked out in square tiles that carry the cells
+around them, so partitions and tiles cannot change a value.
 """
 
 from __future__ import annotations
@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrascreen.operators.graph import connected_components
-from terrascreen.session import ensure_checkpoint_dir
+from terrascreen.session import stored
 
 META_COLUMNS = ["raster_id", "width", "height", "srid", "nodata", "origin_x", "origin_y", "step_x", "step_y"]
+# Side of the square tiles that slopes and regions are worked out in, in cells.
+TILE = 256
 
 
 def mask_nodata(cells: DataFrame, meta: DataFrame, value_col: str = "elevation") -> DataFrame:
@@ -37,45 +39,75 @@ def grid_cells(meta: DataFrame) -> DataFrame:
     return rows.select("raster_id", "row_idx", F.explode(F.sequence(F.lit(0), F.col("width") - 1)).alias("col_idx"))
 
 
-def _clamped_targets(idx, size, d):
-    """Target indices t in [0, size) whose clamped neighbour t + d is ``idx``."""
-    base = F.when((idx - d >= 0) & (idx - d < size), F.array(idx - d)).otherwise(F.array().cast("array<int>"))
-    low = F.when((idx == 0) & (F.lit(d) == -1), F.array(F.lit(0))).otherwise(F.array().cast("array<int>"))
-    high = F.when((idx == size - 1) & (F.lit(d) == 1), F.array(size - 1)).otherwise(F.array().cast("array<int>"))
-    return F.array_distinct(F.concat(base, low, high))
+def _by_tile(cells: DataFrame, meta: DataFrame, tile: int):
+    """Non-null cells grouped into square tiles, each with the cells one step around it.
+
+    A cell on a tile's rim also goes to the tiles beside it, a few percent of
+    all cells. Every tile of a raster's grid gets one further row with a null
+    value and the grid's size, so tiles without cells are there too.
+    """
+    size = meta.select("raster_id", "width", "height")
+
+    def tiles_near(idx, n):
+        return F.sequence(F.floor(F.greatest(idx - 1, F.lit(0)) / tile).cast("int"),
+                          F.floor(F.least(idx + 1, n - 1) / tile).cast("int"))
+
+    full = cells.where(F.col("value").isNotNull()).join(size, "raster_id")
+    full = full.withColumn("tr", F.explode(tiles_near(F.col("row_idx"), F.col("height")))).withColumn(
+        "tc", F.explode(tiles_near(F.col("col_idx"), F.col("width"))))
+    every = size.withColumn("tr", F.explode(F.sequence(F.lit(0), F.floor((F.col("height") - 1) / tile).cast("int")))).withColumn(
+        "tc", F.explode(F.sequence(F.lit(0), F.floor((F.col("width") - 1) / tile).cast("int"))))
+    corner = every.select("raster_id", "tr", "tc", (F.col("tr") * tile).alias("row_idx"), (F.col("tc") * tile).alias("col_idx"),
+                          F.lit(None).cast("double").alias("value"), "width", "height")
+    return full.select(*corner.columns).unionByName(corner).groupBy("raster_id", "tr", "tc")
 
 
-def sobel_gradients(cells: DataFrame, meta: DataFrame) -> DataFrame:
+def _tile_gradients(pdf, tile: int):
+    """First row and column of a tile, and its two gradients as arrays (NaN = null)."""
+    import numpy as np
+
+    r0, c0 = int(pdf["tr"].iat[0]) * tile, int(pdf["tc"].iat[0]) * tile
+    h = min(tile, int(pdf["height"].iat[0]) - r0)
+    w = min(tile, int(pdf["width"].iat[0]) - c0)
+    z = np.full((h + 2, w + 2), np.nan)
+    known = pdf[pdf["value"].notna()]
+    z[known["row_idx"].to_numpy() - r0 + 1, known["col_idx"].to_numpy() - c0 + 1] = known["value"].to_numpy()
+    # Past the raster's edge, the edge cells repeat.
+    if r0 == 0:
+        z[0] = z[1]
+    if r0 + h == int(pdf["height"].iat[0]):
+        z[-1] = z[-2]
+    if c0 == 0:
+        z[:, 0] = z[:, 1]
+    if c0 + w == int(pdf["width"].iat[0]):
+        z[:, -1] = z[:, -2]
+    down, right = z[2:] - z[:-2], z[:, 2:] - z[:, :-2]
+    g_row = down[:, :-2] + 2 * down[:, 1:-1] + down[:, 2:]
+    g_col = right[:-2] + 2 * right[1:-1] + right[2:]
+    # The middle cell has no weight in either, but must hold a value.
+    gap = np.isnan(z[1:-1, 1:-1]) | np.isnan(g_row) | np.isnan(g_col)
+    g_row[gap] = g_col[gap] = np.nan
+    return r0, c0, g_row, g_col
+
+
+def sobel_gradients(cells: DataFrame, meta: DataFrame, tile: int = TILE) -> DataFrame:
     """Sobel derivatives along rows (``g_row``) and columns (``g_col``) for every grid cell.
 
-    ``cells`` carries ``value`` (null = nodata). Neighbour indices are
-    clamped at the raster edge. A gradient is null unless all nine cells of
-    its (clamped) neighbourhood hold a value. Each cell is sent to the
-    positions it feeds with its two weights, then one grouped sum per
-    position gives both derivatives.
+    ``cells`` carries ``value`` (null = nodata); a position may repeat with the
+    same value. Neighbour indices are clamped at the raster edge. A gradient is
+    null unless all nine cells of its (clamped) neighbourhood hold a value.
     """
-    m = meta.select("raster_id", "width", "height")
-    c = cells.join(m, "raster_id")
-    offsets = [(dr, dc) for dr in (-1, 0, 1) for dc in (-1, 0, 1)]
-    weight = {-1: 1.0, 0: 2.0, 1: 1.0}
-    contributions = []
-    for dr, dc in offsets:
-        rows = _clamped_targets(F.col("row_idx"), F.col("height"), dr)
-        cols = _clamped_targets(F.col("col_idx"), F.col("width"), dc)
-        contributions.append(F.struct(
-            rows.alias("rows"), cols.alias("cols"),
-            F.lit(weight[dc] * dr).alias("w_row"), F.lit(weight[dr] * dc).alias("w_col"),
-        ))
-    fed = c.select("raster_id", "value", F.explode(F.array(*contributions)).alias("k"))
-    fed = fed.select("raster_id", "value", "k.w_row", "k.w_col", F.explode("k.rows").alias("row_idx"), "k.cols")
-    fed = fed.select("raster_id", "value", "w_row", "w_col", "row_idx", F.explode("cols").alias("col_idx"))
-    agg = fed.groupBy("raster_id", "row_idx", "col_idx").agg(
-        F.sum(F.col("w_row") * F.col("value")).alias("g_row"),
-        F.sum(F.col("w_col") * F.col("value")).alias("g_col"),
-        F.count("value").alias("n"),
-    )
-    full = agg.where(F.col("n") == 9).drop("n")
-    return grid_cells(meta).join(full, ["raster_id", "row_idx", "col_idx"], "left")
+    def rows(pdf):
+        import numpy as np
+        import pandas as pd
+
+        r0, c0, g_row, g_col = _tile_gradients(pdf, tile)
+        r, c = np.indices(g_row.shape)
+        return pd.DataFrame({"raster_id": pdf["raster_id"].iat[0], "row_idx": r.ravel() + r0, "col_idx": c.ravel() + c0,
+                             "g_row": g_row.ravel(), "g_col": g_col.ravel()})
+
+    return _by_tile(cells, meta, tile).applyInPandas(
+        rows, "raster_id string, row_idx int, col_idx int, g_row double, g_col double")
 
 
 def slope_magnitude(gradients: DataFrame) -> DataFrame:
@@ -84,116 +116,157 @@ def slope_magnitude(gradients: DataFrame) -> DataFrame:
     return gradients.select("raster_id", "row_idx", "col_idx", s.alias("slope"))
 
 
-# Side of the square tiles regions are first labelled in, in cells.
-REGION_TILE = 256
+LABELLED = "raster_id string, row_idx int, col_idx int, slope float, tile_label long"
 
 
-def _label_tiles(pdf):
-    """Within one tile, label 4-connected cells of equal slope with their smallest node id.
+def _label(slope, r0: int, c0: int, width: int):
+    """The smallest ``row * width + col`` of each cell's 4-connected area of equal slope within a tile.
 
-    Labels spread to equal neighbours, vectorized over the whole tile, until
-    nothing changes; a tile holds at most ``REGION_TILE`` squared cells.
+    Cells take the smallest label beside them, then the label of the cell it
+    names, so long winding areas settle in few passes.
     """
     import numpy as np
-    import pandas as pd
 
-    r = pdf["row_idx"].to_numpy() - int(pdf["row_idx"].min())
-    c = pdf["col_idx"].to_numpy() - int(pdf["col_idx"].min())
-    h, w = int(r.max()) + 1, int(c.max()) + 1
-    big = np.iinfo(np.int64).max
-    val = np.full((h, w), np.nan)
-    lab = np.full((h, w), big, dtype=np.int64)
-    val[r, c] = pdf["slope"].to_numpy(dtype=np.float64)
-    lab[r, c] = pdf["node"].to_numpy(dtype=np.int64)
-    same_right = val[:, :-1] == val[:, 1:]
-    same_down = val[:-1, :] == val[1:, :]
+    h, w = slope.shape
+    lab = np.arange(h * w).reshape(h, w)
+    right, down = slope[:, :-1] == slope[:, 1:], slope[:-1] == slope[1:]
     while True:
         new = lab.copy()
-        np.minimum(new[:, :-1], np.where(same_right, lab[:, 1:], big), out=new[:, :-1])
-        np.minimum(new[:, 1:], np.where(same_right, lab[:, :-1], big), out=new[:, 1:])
-        np.minimum(new[:-1, :], np.where(same_down, lab[1:, :], big), out=new[:-1, :])
-        np.minimum(new[1:, :], np.where(same_down, lab[:-1, :], big), out=new[1:, :])
+        for same, a, b in ((right, new[:, :-1], new[:, 1:]), (down, new[:-1], new[1:])):
+            low = np.minimum(a, b)
+            np.copyto(a, low, where=same)
+            np.copyto(b, np.minimum(b, low), where=same)
+        new = new.ravel()[new]
         if np.array_equal(new, lab):
-            break
+            return (lab // w + r0) * width + lab % w + c0
         lab = new
-    out = pdf[["raster_id", "row_idx", "col_idx", "slope", "node"]].copy()
-    out["tile_label"] = lab[r, c]
-    return out
 
 
-def label_regions(spark: SparkSession, slope: DataFrame, meta: DataFrame, tile: int = REGION_TILE) -> DataFrame:
-    """4-connected regions of exactly equal slope; ``region_id`` = smallest row*width+col.
+def _labelled_rows(raster_id, slope, r0: int, c0: int, width: int):
+    import numpy as np
+    import pandas as pd
+
+    r, c = np.nonzero(~np.isnan(slope))
+    return pd.DataFrame({"raster_id": raster_id, "row_idx": r + r0, "col_idx": c + c0, "slope": slope[r, c],
+                         "tile_label": _label(slope, r0, c0, width)[r, c]})
 
-    Cells are labelled inside square tiles first (bounded groups, one Arrow
-    call each). Only tile labels that meet across a tile seam with an equal
-    neighbour form the graph that connected components merges, so the
-    iterative rounds work on seam labels instead of every cell.
+
+def label_regions(spark: SparkSession, slope: DataFrame, meta: DataFrame, tile: int = TILE) -> DataFrame:
+    """4-connected regions of exactly equal slope; ``region_id`` = smallest row*width+col.
 
     Output: ``raster_id, row_idx, col_idx, region_id, slope`` for non-null cells.
     """
-    t = int(tile)
-    m = meta.select("raster_id", "width")
-    ensure_checkpoint_dir(spark)
-    s = slope.where(F.col("slope").isNotNull()).join(m, "raster_id").select(
-        "raster_id", "row_idx", "col_idx", F.col("slope").cast("float").alias("slope"),
-        (F.col("row_idx").cast("long") * F.col("width") + F.col("col_idx")).alias("node"),
-        F.floor(F.col("row_idx") / t).alias("tr"), F.floor(F.col("col_idx") / t).alias("tc"))
+    def rows(pdf):
+        import numpy as np
+
+        r0, c0 = int(pdf["tr"].iat[0]) * tile, int(pdf["tc"].iat[0]) * tile
+        r, c = pdf["row_idx"].to_numpy() - r0, pdf["col_idx"].to_numpy() - c0
+        grid = np.full((int(r.max()) + 1, int(c.max()) + 1), np.nan, dtype=np.float32)
+        grid[r, c] = pdf["slope"].to_numpy()
+        return _labelled_rows(pdf["raster_id"].iat[0], grid, r0, c0, int(pdf["width"].iat[0]))
+
+    s = slope.where(F.col("slope").isNotNull()).join(meta.select("raster_id", "width"), "raster_id").withColumns({
+        "tr": F.floor(F.col("row_idx") / tile), "tc": F.floor(F.col("col_idx") / tile)})
+    return _join_tiles(spark, s.groupBy("raster_id", "tr", "tc").applyInPandas(rows, LABELLED), tile)
+
+
+def slope_regions(spark: SparkSession, cells: DataFrame, meta: DataFrame, tile: int = TILE) -> DataFrame:
+    """The regions of :func:`label_regions`, straight from elevation: slope and labels come from one pass over each tile."""
+    def rows(pdf):
+        import numpy as np
+
+        r0, c0, g_row, g_col = _tile_gradients(pdf, tile)
+        slope = np.sqrt(g_row * g_row + g_col * g_col).astype(np.float32)
+        return _labelled_rows(pdf["raster_id"].iat[0], slope, r0, c0, int(pdf["width"].iat[0]))
+
+    return _join_tiles(spark, _by_tile(cells, meta, tile).applyInPandas(rows, LABELLED), tile)
+
+
+def _join_tiles(spark: SparkSession, labelled: DataFrame, t: int) -> DataFrame:
+    """Merge the labels that meet across a tile seam with equal slope; only those go through connected components."""
     # Stored once: the seams and the final labelling both read the tile labels.
-    tiles = s.groupBy("raster_id", "tr", "tc").applyInPandas(
-        _label_tiles, "raster_id string, row_idx int, col_idx int, slope float, node long, tile_label long").checkpoint()
-    edge = tiles.where((F.col("col_idx") % t == t - 1) | (F.col("row_idx") % t == t - 1) | (F.col("col_idx") % t == 0)
-                       | (F.col("row_idx") % t == 0))
-    here = edge.select("raster_id", "row_idx", "col_idx", "slope", F.col("tile_label").alias("u"))
-    right = edge.where(F.col("col_idx") % t == 0).select(
-        "raster_id", "row_idx", (F.col("col_idx") - 1).alias("col_idx"), "slope", F.col("tile_label").alias("v"))
-    down = edge.where(F.col("row_idx") % t == 0).select(
-        "raster_id", (F.col("row_idx") - 1).alias("row_idx"), "col_idx", "slope", F.col("tile_label").alias("v"))
+    tiles = stored(labelled, "tile-labels")
+    row, col = F.col("row_idx"), F.col("col_idx")
     keys = ["raster_id", "row_idx", "col_idx", "slope"]
-    links = here.join(right, keys).unionByName(here.join(down, keys)).select(F.col("raster_id").alias("g"), "u", "v")
+
+    def seam(low, other, moved):
+        before = tiles.where(low % t == t - 1).select(*keys, F.col("tile_label").alias("u"))
+        after = tiles.where((low % t == 0) & (low > 0)).select(
+            "raster_id", (low - 1).alias(moved), other, "slope", F.col("tile_label").alias("v"))
+        return before.join(after, keys).select(F.col("raster_id").alias("g"), "u", "v")
+
+    links = seam(row, "col_idx", "row_idx").unionByName(seam(col, "row_idx", "col_idx")).distinct()
     labels = connected_components(spark, links)
     out = tiles.join(labels.select(F.col("g").alias("raster_id"), F.col("node").alias("tile_label"), "label"),
                      ["raster_id", "tile_label"], "left")
     return out.select("raster_id", "row_idx", "col_idx", F.coalesce("label", "tile_label").alias("region_id"), "slope")
 
 
-def region_polygons(regions: DataFrame, meta: DataFrame) -> DataFrame:
+def region_polygons(regions: DataFrame, meta: DataFrame, tile: int = TILE) -> DataFrame:
     """Polygon figures per region: cells, area, holes and bounds in map units.
 
     The region is the union of its closed cell squares. It is connected, so
     its holes (bounded parts of the plane outside it, split at corner
     contacts) number 1 - (V - E + F), with V, E and F the distinct corners,
     unit edges and cells of the region (Euler characteristic of the cubical
-    complex). Corners and edges are counted with grouped distincts, so no
-    region is traced in one task.
+    complex). Corners and edges inside a tile are counted there; those on a
+    tile's rim, which another tile may share, are counted with a distinct.
     """
-    cells = regions.select("raster_id", "region_id", "row_idx", "col_idx", "slope")
-    corners = cells.select("raster_id", "region_id", F.explode(F.array(
-        F.struct(F.col("row_idx").alias("r"), F.col("col_idx").alias("c")),
-        F.struct(F.col("row_idx").alias("r"), (F.col("col_idx") + 1).alias("c")),
-        F.struct((F.col("row_idx") + 1).alias("r"), F.col("col_idx").alias("c")),
-        F.struct((F.col("row_idx") + 1).alias("r"), (F.col("col_idx") + 1).alias("c")),
-    )).alias("p")).distinct().groupBy("raster_id", "region_id").agg(F.count("*").alias("n_v"))
-    edges = cells.select("raster_id", "region_id", F.explode(F.array(
-        F.struct(F.lit(0).alias("o"), F.col("row_idx").alias("r"), F.col("col_idx").alias("c")),
-        F.struct(F.lit(0).alias("o"), (F.col("row_idx") + 1).alias("r"), F.col("col_idx").alias("c")),
-        F.struct(F.lit(1).alias("o"), F.col("row_idx").alias("r"), F.col("col_idx").alias("c")),
-        F.struct(F.lit(1).alias("o"), F.col("row_idx").alias("r"), (F.col("col_idx") + 1).alias("c")),
-    )).alias("e")).distinct().groupBy("raster_id", "region_id").agg(F.count("*").alias("n_e"))
-    agg = cells.groupBy("raster_id", "region_id").agg(
-        F.first("slope").cast("double").alias("slope_value"),
-        F.count("*").alias("n_cells"),
-        F.min("row_idx").alias("r0"), F.max("row_idx").alias("r1"),
-        F.min("col_idx").alias("c0"), F.max("col_idx").alias("c1"),
-    )
-    j = agg.join(corners, ["raster_id", "region_id"]).join(edges, ["raster_id", "region_id"]).join(
-        meta.select("raster_id", "origin_x", "origin_y", "step_x", "step_y"), "raster_id")
+    def parts(pdf):
+        import numpy as np
+        import pandas as pd
+
+        r0, c0 = int(pdf["tr"].iat[0]) * tile, int(pdf["tc"].iat[0]) * tile
+        ids, reg = np.unique(pdf["region_id"].to_numpy(), return_inverse=True)
+        r, c = pdf["row_idx"].to_numpy() - r0, pdf["col_idx"].to_numpy() - c0
+        lab = np.full((tile, tile), -1)
+        lab[r, c] = reg
+        # V - E of what lies inside the tile: of the cells around a corner or edge, each region counts once.
+        inner = np.zeros(len(ids), dtype=np.int64)
+        for sign, around in (
+            (-1, (lab[:-1], lab[1:])), (-1, (lab[:, :-1], lab[:, 1:])),
+            (1, (lab[:-1, :-1], lab[:-1, 1:], lab[1:, :-1], lab[1:, 1:])),
+        ):
+            for i, cell in enumerate(around):
+                first = cell >= 0
+                for earlier in around[:i]:
+                    first &= cell != earlier
+                inner += sign * np.bincount(cell[first], minlength=len(ids))
+        by = pdf.groupby("region_id", sort=True)
+        out = by.agg(slope=("slope", "first"), n_cells=("slope", "size"), r0=("row_idx", "min"), r1=("row_idx", "max"),
+                     c0=("col_idx", "min"), c1=("col_idx", "max")).reset_index()
+        out["inner"] = inner
+        out.insert(0, "raster_id", pdf["raster_id"].iat[0])
+        return pd.DataFrame(out)
+
+    r, c = F.col("row_idx"), F.col("col_idx")
+    tiled = regions.select("raster_id", "region_id", "row_idx", "col_idx", "slope",
+                           F.floor(r / tile).alias("tr"), F.floor(c / tile).alias("tc"))
+    inside = tiled.groupBy("raster_id", "tr", "tc").applyInPandas(
+        parts, "raster_id string, region_id long, slope float, n_cells long, r0 int, r1 int, c0 int, c1 int, inner long")
+    # Corners (0) and edges along rows (1) and columns (2) of the rim cells, where they lie on the rim.
+    sides = [(0, r + i, c + j) for i in (0, 1) for j in (0, 1)] + [(1, r + i, c) for i in (0, 1)] + [(2, r, c + j) for j in (0, 1)]
+    rim = regions.where((r % tile).isin(0, tile - 1) | (c % tile).isin(0, tile - 1)).select(
+        "raster_id", "region_id", F.explode(F.array(*[
+            F.struct(F.lit(k).alias("kind"), y.alias("y"), x.alias("x")) for k, y, x in sides])).alias("s")
+    ).select("raster_id", "region_id", "s.*")
+    on_row, on_col = F.col("y") % tile == 0, F.col("x") % tile == 0
+    rim = rim.where(((F.col("kind") == 0) & (on_row | on_col)) | ((F.col("kind") == 1) & on_row)
+                    | ((F.col("kind") == 2) & on_col)).distinct()
+    rim = rim.groupBy("raster_id", "region_id").agg(F.sum(F.when(F.col("kind") == 0, 1).otherwise(-1)).alias("inner"))
+    both = inside.unionByName(rim, allowMissingColumns=True)
+    agg = both.groupBy("raster_id", "region_id").agg(
+        F.max("slope").cast("double").alias("slope_value"), F.sum("n_cells").alias("n_cells"),
+        F.sum("inner").alias("v_less_e"), F.min("r0").alias("r0"), F.max("r1").alias("r1"),
+        F.min("c0").alias("c0"), F.max("c1").alias("c1"))
+    j = agg.join(meta.select("raster_id", "origin_x", "origin_y", "step_x", "step_y"), "raster_id")
     ox, oy, sx, sy = F.col("origin_x"), F.col("origin_y"), F.col("step_x"), F.col("step_y")
     xa, xb = ox + F.col("c0") * sx, ox + (F.col("c1") + 1) * sx
     ya, yb = oy + F.col("r0") * sy, oy + (F.col("r1") + 1) * sy
     return j.select(
         "raster_id", "region_id", "slope_value", "n_cells",
         (F.col("n_cells") * F.abs(sx * sy)).alias("area"),
-        (F.lit(1) - (F.col("n_v") - F.col("n_e") + F.col("n_cells"))).cast("int").alias("n_holes"),
+        (F.lit(1) - F.col("v_less_e") - F.col("n_cells")).cast("int").alias("n_holes"),
         F.least(xa, xb).alias("min_x"), F.least(ya, yb).alias("min_y"),
         F.greatest(xa, xb).alias("max_x"), F.greatest(ya, yb).alias("max_y"),
     )

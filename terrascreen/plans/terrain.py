@@ -16,8 +16,8 @@ from terrascreen.functions.projection import central_meridian, utm_to_lonlat, ut
 from terrascreen.functions.wkt import bounds
 from terrascreen.operators.geometry import explode_edges
 from terrascreen.operators.raster import (
-    grid_cells, label_regions, mask_nodata, region_polygons, resample_mean, resampled_meta,
-    slope_magnitude as slope_of, sobel_gradients as sobel_of,
+    grid_cells, mask_nodata, region_polygons, resample_mean, resampled_meta,
+    slope_magnitude as slope_of, slope_regions as regions_of, sobel_gradients as sobel_of,
 )
 from terrascreen.plans.layers import parcel_layer
 from terrascreen.plans.parcels import county_extents_frame
@@ -41,11 +41,14 @@ def placed_cells(cells: DataFrame, meta: DataFrame) -> DataFrame:
 
     Repeated positions are exact copies of each other, so one is kept.
     """
-    m = meta.select("raster_id", "width", "height")
-    j = cells.join(m, "raster_id").where(
+    return _in_grid(cells, meta).dropDuplicates(["raster_id", "row_idx", "col_idx"])
+
+
+def _in_grid(cells, meta):
+    j = cells.join(meta.select("raster_id", "width", "height"), "raster_id").where(
         (F.col("row_idx") >= 0) & (F.col("row_idx") < F.col("height"))
         & (F.col("col_idx") >= 0) & (F.col("col_idx") < F.col("width")))
-    return j.drop("width", "height").dropDuplicates(["raster_id", "row_idx", "col_idx"])
+    return j.drop("width", "height")
 
 
 def masked(spark, base_dir) -> DataFrame:
@@ -53,6 +56,11 @@ def masked(spark, base_dir) -> DataFrame:
     return mask_nodata(placed_cells(_cells(spark, base_dir), meta), meta)
 
 
+def slope_input(cells: DataFrame, meta: DataFrame) -> DataFrame:
+    """Masked cells inside their grid. Copies of a position may stay, since the slope of a tile takes either."""
+    return mask_nodata(_in_grid(cells, meta), meta)
+
+
 # ---- checks ------------------------------------------------------------------------
 
 def dem_nodata_mask(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,7 +120,8 @@ def quarantine_cells(cells: DataFrame, meta: DataFrame, quarantine_path: str) ->
 
 def sobel_gradients(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sobel row and column derivatives of every raster, nodata masked first."""
-    return sobel_of(masked(spark, base_dir), _meta(spark, base_dir))
+    meta = _meta(spark, base_dir)
+    return sobel_of(slope_input(_cells(spark, base_dir), meta), meta)
 
 
 def slope_magnitude(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -132,13 +141,13 @@ def slope_class_area(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def slope_regions(spark: SparkSession, base_dir: str) -> DataFrame:
     """4-connected regions of equal slope in every slope raster."""
-    return label_regions(spark, slope_magnitude(spark, base_dir), _meta(spark, base_dir))
+    meta = _meta(spark, base_dir)
+    return regions_of(spark, slope_input(_cells(spark, base_dir), meta), meta)
 
 
 def slope_polygons(spark: SparkSession, base_dir: str) -> DataFrame:
     """One polygon per slope region with its value, cell count, area, holes and bounds."""
-    ensure_checkpoint_dir(spark)
-    return region_polygons(slope_regions(spark, base_dir).checkpoint(), _meta(spark, base_dir))
+    return region_polygons(stored(slope_regions(spark, base_dir), "slope-regions"), _meta(spark, base_dir))
 
 
 def dem_resample(spark: SparkSession, base_dir: str, factor: int = 2) -> DataFrame:
@@ -239,19 +248,16 @@ def clip_rasters(cells: DataFrame, meta: DataFrame, windows: DataFrame, key: str
 
 
 def _polygons_with_source(spark, cells, meta) -> DataFrame:
-    slope = slope_of(sobel_of(cells, meta))
-    # Stored once: the polygon figures read the labelled cells three times.
-    regions = label_regions(spark, slope, meta).checkpoint()
-    return region_polygons(regions, meta)
+    # Stored once: the polygon figures read the labelled cells twice.
+    return region_polygons(stored(regions_of(spark, cells, meta), "slope-regions"), meta)
 
 
 def terrain_slope(spark: SparkSession, base_dir: str) -> DataFrame:
     """Slope polygons over each county's parcel extent: clip, mask, gradient, regions, polygons."""
     tune_for_geometry(spark)
     meta = _meta(spark, base_dir)
-    windows = clip_windows(_extents(spark, base_dir), "county_id", meta)
-    cells = mask_nodata(placed_cells(_cells(spark, base_dir), meta), meta)
-    clip_cells, clip_meta = clip_rasters(cells, meta, windows, "county_id")
+    windows = stored(clip_windows(_extents(spark, base_dir), "county_id", meta), "clip-windows")
+    clip_cells, clip_meta = clip_rasters(slope_input(_cells(spark, base_dir), meta), meta, windows, "county_id")
     polys = _polygons_with_source(spark, clip_cells, clip_meta.select(*grid_meta_cols()))
     return polys.join(clip_meta.select("raster_id", "county_id", "source_raster"), "raster_id")
 
@@ -317,7 +323,7 @@ def terrain_slope_projected(spark: SparkSession, base_dir: str, srid: int = 2691
     """Terrain slope after warping each county clip to UTM and resampling by ``factor``."""
     tune_for_geometry(spark)
     meta = _meta(spark, base_dir)
-    windows = clip_windows(_extents(spark, base_dir), "county_id", meta)
+    windows = stored(clip_windows(_extents(spark, base_dir), "county_id", meta), "clip-windows")
     cells = mask_nodata(placed_cells(_cells(spark, base_dir), meta), meta)
     clip_cells, clip_meta = clip_rasters(cells, meta, windows, "county_id")
     warped, wmeta = warp_to_utm(clip_cells, clip_meta.select(*grid_meta_cols()), srid, cell_size)
@@ -341,7 +347,7 @@ def parcel_slope_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     boxes = layer.select("parcel_key", b["min_x"].alias("min_x"), b["min_y"].alias("min_y"),
                          b["max_x"].alias("max_x"), b["max_y"].alias("max_y"))
     windows = clip_windows(boxes, "parcel_key", meta)
-    slope = slope_of(sobel_of(mask_nodata(placed_cells(_cells(spark, base_dir), meta), meta), meta))
+    slope = slope_of(sobel_of(slope_input(_cells(spark, base_dir), meta), meta))
     cand = cells_in_windows(slope, windows, "parcel_key").join(
         meta.select("raster_id", "origin_x", "origin_y", "step_x", "step_y"), "raster_id")
     cand = cand.select(
@@ -472,7 +478,7 @@ def export_slope_geotiffs(spark: SparkSession, cells: DataFrame, meta: DataFrame
     """
     from terrascreen.sources.geotiff import write_rasters
 
-    slope = slope_of(sobel_of(mask_nodata(placed_cells(cells, meta), meta), meta))
+    slope = slope_of(sobel_of(slope_input(cells, meta), meta))
     out_meta = meta.withColumn("nodata", F.lit(None).cast("double"))
     manifest_path = f"{path.rstrip('/')}/_manifest"
     write_rasters(slope, out_meta, path, value_col="slope", dtype="float32").write.mode("overwrite").parquet(manifest_path)
@@ -495,9 +501,7 @@ def export_slope_shapefiles(spark: SparkSession, cells: DataFrame, meta: DataFra
     from terrascreen.operators.raster import region_rings
     from terrascreen.sources.shapefile import write_shapefiles
 
-    ensure_checkpoint_dir(spark)
-    slope = slope_of(sobel_of(mask_nodata(placed_cells(cells, meta), meta), meta))
-    regions = label_regions(spark, slope, meta).checkpoint()
+    regions = stored(regions_of(spark, slope_input(cells, meta), meta), "slope-regions")
     rings = region_rings(regions, meta).join(
         regions.groupBy("raster_id", "region_id").agg(F.first("slope").cast("double").alias("slope_value")),
         ["raster_id", "region_id"])
