@@ -10,6 +10,8 @@ around them, so partitions and tiles cannot change a value.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,14 +41,15 @@ def grid_cells(meta: DataFrame) -> DataFrame:
     return rows.select("raster_id", "row_idx", F.explode(F.sequence(F.lit(0), F.col("width") - 1)).alias("col_idx"))
 
 
-def _by_tile(cells: DataFrame, meta: DataFrame, tile: int):
+def _by_tile(cells: DataFrame, meta: DataFrame, tile: int, also: Sequence[str] = ()):
     """Non-null cells grouped into square tiles, each with the cells one step around it.
 
     A cell on a tile's rim also goes to the tiles beside it, a few percent of
     all cells. Every tile of a raster's grid gets one further row with a null
-    value and the grid's size, so tiles without cells are there too.
+    value, so tiles without cells are there too. All rows carry the grid's
+    size and the columns of ``also`` from ``meta``.
     """
-    size = meta.select("raster_id", "width", "height")
+    size = meta.select("raster_id", "width", "height", *also)
 
     def tiles_near(idx, n):
         return F.sequence(F.floor(F.greatest(idx - 1, F.lit(0)) / tile).cast("int"),
@@ -58,12 +61,12 @@ def _by_tile(cells: DataFrame, meta: DataFrame, tile: int):
     every = size.withColumn("tr", F.explode(F.sequence(F.lit(0), F.floor((F.col("height") - 1) / tile).cast("int")))).withColumn(
         "tc", F.explode(F.sequence(F.lit(0), F.floor((F.col("width") - 1) / tile).cast("int"))))
     corner = every.select("raster_id", "tr", "tc", (F.col("tr") * tile).alias("row_idx"), (F.col("tc") * tile).alias("col_idx"),
-                          F.lit(None).cast("double").alias("value"), "width", "height")
+                          F.lit(None).cast("double").alias("value"), "width", "height", *also)
     return full.select(*corner.columns).unionByName(corner).groupBy("raster_id", "tr", "tc")
 
 
-def _tile_gradients(pdf, tile: int):
-    """First row and column of a tile, and its two gradients as arrays (NaN = null)."""
+def _tile_values(pdf, tile: int):
+    """First row and column of a tile, and its values with one cell more on each side (NaN = null)."""
     import numpy as np
 
     r0, c0 = int(pdf["tr"].iat[0]) * tile, int(pdf["tc"].iat[0]) * tile
@@ -72,6 +75,15 @@ def _tile_gradients(pdf, tile: int):
     z = np.full((h + 2, w + 2), np.nan)
     known = pdf[pdf["value"].notna()]
     z[known["row_idx"].to_numpy() - r0 + 1, known["col_idx"].to_numpy() - c0 + 1] = known["value"].to_numpy()
+    return r0, c0, z
+
+
+def _tile_gradients(pdf, tile: int):
+    """First row and column of a tile, and its two gradients as arrays (NaN = null)."""
+    import numpy as np
+
+    r0, c0, z = _tile_values(pdf, tile)
+    h, w = z.shape[0] - 2, z.shape[1] - 2
     # Past the raster's edge, the edge cells repeat.
     if r0 == 0:
         z[0] = z[1]
@@ -110,6 +122,48 @@ def sobel_gradients(cells: DataFrame, meta: DataFrame, tile: int = TILE) -> Data
         rows, "raster_id string, row_idx int, col_idx int, g_row double, g_col double")
 
 
+# Weights under this count as none when cells are interpolated.
+LEAST_WEIGHT = 1e-6
+
+
+def mosaic(cells: DataFrame, meta: DataFrame, step: float, tile: int = TILE) -> DataFrame:
+    """All rasters merged into one grid of ``step`` map units whose lines pass through (0, 0).
+
+    Each raster gives the bilinear value at the grid's cell centres, and none where a cell that it needs is null or
+    outside. Output: ``row_idx`` (counting upwards), ``col_idx``, ``elevation`` (the mean over rasters), ``rasters``.
+    """
+    def rows(pdf):
+        import numpy as np
+        import pandas as pd
+
+        r0, c0, z = _tile_values(pdf, tile)
+
+        def along(first, n, origin, size):
+            """Grid indices whose centre has its lower neighbour in the tile, that neighbour's place in z, and the offset from it."""
+            ends = sorted((origin + (first + k) * size) / step for k in (0, n + 1))
+            out = np.arange(int(np.floor(ends[0])) - 1, int(np.ceil(ends[1])) + 2)
+            at = ((out + 0.5) * step - origin) / size - 0.5
+            low = np.floor(at + LEAST_WEIGHT).astype(np.int64)
+            mine = (low >= first) & (low < first + n)
+            return out[mine], low[mine] - first + 1, np.maximum(at - low, 0.0)[mine]
+
+        out_r, i, dy = along(r0, z.shape[0] - 2, pdf["origin_y"].iat[0], pdf["step_y"].iat[0])
+        out_c, j, dx = along(c0, z.shape[1] - 2, pdf["origin_x"].iat[0], pdf["step_x"].iat[0])
+        total, weights = np.zeros((len(i), len(j))), np.zeros((len(i), len(j)))
+        for down, wy in ((0, 1 - dy), (1, dy)):
+            for right, wx in ((0, 1 - dx), (1, dx)):
+                weight = wy[:, None] * wx[None, :]
+                counts = weight >= LEAST_WEIGHT
+                total += np.where(counts, weight * z[np.ix_(i + down, j + right)], 0.0)
+                weights += np.where(counts, weight, 0.0)
+        r, c = np.nonzero(~np.isnan(total))
+        return pd.DataFrame({"row_idx": out_r[r], "col_idx": out_c[c], "value": total[r, c] / weights[r, c]})
+
+    placed = _by_tile(cells, meta, tile, ("origin_x", "origin_y", "step_x", "step_y"))
+    return placed.applyInPandas(rows, "row_idx long, col_idx long, value double").groupBy("row_idx", "col_idx").agg(
+        F.avg("value").alias("elevation"), F.count("*").cast("int").alias("rasters"))
+
+
 def slope_magnitude(gradients: DataFrame) -> DataFrame:
     """Unscaled gradient magnitude sqrt(g_row^2 + g_col^2), computed in double, stored as float."""
     s = F.sqrt(F.col("g_row") * F.col("g_row") + F.col("g_col") * F.col("g_col")).cast("float")
@@ -410,16 +464,17 @@ def _trace_rings(pdf):
     return pd.DataFrame(out, columns=["raster_id", "region_id", "parts_json"])
 
 
-def region_rings(regions: DataFrame, meta: DataFrame, buckets: int = 64) -> DataFrame:
+def region_rings(regions: DataFrame, meta: DataFrame) -> DataFrame:
     """Outline rings of every region: ``raster_id, region_id, geom`` (a polygon struct in map units).
 
-    Regions are spread over ``buckets`` groups per raster by a hash of their
-    id, so one Python call traces many small regions and no group holds a
-    whole large raster's outlines.
+    Regions are spread by a hash of their id over as many groups as their
+    raster has tiles, so one Python call traces many small regions and groups
+    do not grow with the raster.
     """
     from terrascreen.functions.wkt import PARTS
 
-    edges = region_boundary_edges(regions, meta).withColumn(
-        "_b", F.pmod(F.xxhash64("region_id"), F.lit(buckets)))
+    groups = meta.select("raster_id", F.ceil(F.col("width").cast("long") * F.col("height") / (TILE * TILE)).alias("_n"))
+    edges = region_boundary_edges(regions, meta).join(groups, "raster_id").withColumn(
+        "_b", F.pmod(F.xxhash64("region_id"), F.col("_n"))).drop("_n")
     traced = edges.groupBy("raster_id", "_b").applyInPandas(_trace_rings, REGION_RINGS_SCHEMA)
     return traced.select("raster_id", "region_id", F.struct(F.from_json("parts_json", PARTS).alias("parts")).alias("geom"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -225,9 +226,18 @@ def validate_import_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def crm_import_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    bad, _ = validate_import_rows(read_table(spark, base_dir, "crm_import_rows"))
-    return bad
+def hand_over_import_rows(rows: DataFrame, column_map: list[tuple[str, str, str]], run_date: dt.date, path: str) -> None:
+    """Write problem rows to ``<path>/quarantine`` and the payloads of the clean ones to ``<path>/payloads``."""
+    bad, clean = validate_import_rows(rows)
+    bad.write.parquet(f"{path}/quarantine")
+    build_payloads(clean, column_map, run_date).write.parquet(f"{path}/payloads")
+
+
+def crm_import_validation(spark: SparkSession, base_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Check import rows, quarantine those that can't be read and build payloads of the rest; lists the quarantine."""
+    path = scratch_path(spark, "checked-import")
+    hand_over_import_rows(read_table(spark, base_dir, "crm_import_rows"), read_column_map(spark, base_dir), run_date, path)
+    return spark.read.parquet(f"{path}/quarantine")
 
 
 def _json_string(c: Column) -> Column:
@@ -255,8 +265,11 @@ def payload_value(value: Column, column_type: str) -> Column:
     return F.when(_missing(value), F.lit('""')).otherwise(frag)
 
 
-def build_payloads(rows: DataFrame, column_map: list[tuple[str, str, str]], run_date: dt.date) -> DataFrame:
-    """One payload per import row: group title, item name, JSON column values and an idempotency key.
+def build_payloads(rows: DataFrame, column_map: list[tuple[str, str, str]], run_date: dt.date,
+                   key: Sequence[str] = ("row_key",), also: Sequence[str] = ("batch_id",)) -> DataFrame:
+    """One payload per row: group title, item name, JSON column values and an idempotency key.
+
+    The columns of ``key`` name a row; those of ``also`` are passed through.
 
     ``column_map`` lists (source column, CRM column id, type). It is a short,
     fixed configuration, so it shapes a single projection: no join or
@@ -273,10 +286,10 @@ def build_payloads(rows: DataFrame, column_map: list[tuple[str, str, str]], run_
         members.append(F.concat(_json_string(F.lit(col_id)), F.lit(":"), payload_value(F.col(src).cast("string"), typ)))
     values = F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
     title = crm_group_title(F.col("county_name"), F.col("state_abbr"), F.lit(run_date))
-    key = F.sha2(F.concat_ws("|", F.col("row_key").cast("string"), F.lit(run_date.isoformat())), 256)
+    unique = F.sha2(F.concat_ws("|", *[F.col(c).cast("string") for c in key], F.lit(run_date.isoformat())), 256)
     return prepared.select(
-        "row_key", "batch_id", title.alias("group_title"), item_name.alias("item_name"),
-        values.alias("column_values"), key.alias("idempotency_key"),
+        *key, *also, title.alias("group_title"), item_name.alias("item_name"),
+        values.alias("column_values"), unique.alias("idempotency_key"),
     )
 
 

@@ -148,14 +148,19 @@ def quarantine_parcels(parcels: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("geom_error").isNotNull(), F.concat(F.lit("geometry_"), F.col("geom_error"))),
         F.when(acreage_bad, F.lit("acreage")),
     )
-    flagged = layer.withColumn("reason", reason)
+    # Stored, so that the two halves don't parse the text twice.
+    flagged = stored(layer.withColumn("reason", reason), "flagged-parcels")
     return flagged.where(F.col("reason") != ""), flagged.where(F.col("reason") == "").drop("reason")
 
 
 def parcel_geometry_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store unusable parcels and the clean layer as two tables; lists the unusable ones with the reason."""
+    from terrascreen.plans.crm import scratch_path
+
     tune_for_geometry(spark)
-    bad, _ = quarantine_parcels(_parcels(spark, base_dir))
-    return bad.select("parcel_key", "county_id", "parcel_id", "reason")
+    path = scratch_path(spark, "checked-parcels")
+    write_quarantine(_parcels(spark, base_dir), f"{path}/quarantine", f"{path}/layer")
+    return spark.read.parquet(f"{path}/quarantine").select("parcel_key", "county_id", "parcel_id", "reason")
 
 
 def write_quarantine(parcels: DataFrame, quarantine_path: str, layer_path: str) -> None:
@@ -369,6 +374,8 @@ def write_by_county(parcels: DataFrame, path: str) -> None:
         "state_dir": _folder_value(state_label("state_abbr")),
         "county_dir": _folder_value(county_label("county_name")),
     })
+    # Rows of a county are brought together, a large one in several tasks, so that folders get few files.
+    out = out.hint("rebalance", "state_dir", "county_dir")
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("state_dir", "county_dir").parquet(path)
 
 
@@ -384,12 +391,13 @@ def county_folder_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parcel_county_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write every parcel under its state and county folder and report what each folder received."""
+    """Write every parcel under its state and county folder, and each county's GeoPackage; report what each folder received."""
     from terrascreen.plans.crm import scratch_path
 
     path = scratch_path(spark, "parcels_by_county")
-    write_by_county(_parcels(spark, base_dir), path)
-    return county_folder_report(spark, path)
+    write_by_county(_parcels(spark, base_dir), f"{path}/rows")
+    export_county_geopackages(spark, _parcels(spark, base_dir), f"{path}/layers")
+    return county_folder_report(spark, f"{path}/rows")
 
 
 # ---- assemblages -------------------------------------------------------------------

@@ -12,20 +12,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from terrascreen.functions.planar import point_segment_distance, ray_crosses
 from terrascreen.functions.projection import central_meridian, utm_to_lonlat, utm_zone_of, with_utm
 from terrascreen.functions.wkt import bounds
 from terrascreen.operators.geometry import explode_edges
 from terrascreen.operators.raster import (
-    grid_cells, mask_nodata, region_polygons, resample_mean, resampled_meta,
+    grid_cells, mask_nodata, mosaic, region_polygons, region_rings, resample_mean, resampled_meta,
     slope_magnitude as slope_of, slope_regions as regions_of, sobel_gradients as sobel_of,
 )
 from terrascreen.plans.layers import parcel_layer
 from terrascreen.plans.parcels import county_extents_frame
-from terrascreen.session import ensure_checkpoint_dir, stored, tune_for_geometry
+from terrascreen.session import stored, tune_for_geometry
 from terrascreen.sources.tables import read_table
 
 # Coarse degree grid used to pair boxes (extents, parcels) with rasters.
 PAIRING_CELL_DEG = 0.25
+# Slopes under these bounds are gentle and moderate ground.
+GENTLE_BELOW, MODERATE_BELOW = 40, 100
 
 
 def _meta(spark, base_dir):
@@ -107,7 +110,13 @@ def cell_problems(cells: DataFrame, meta: DataFrame) -> DataFrame:
 
 
 def dem_cell_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cell_problems(_cells(spark, base_dir), _meta(spark, base_dir))
+    """Quarantine the cells that cannot be placed, store the others as their own table, and list the quarantine."""
+    from terrascreen.plans.crm import scratch_path
+
+    path = scratch_path(spark, "checked-cells")
+    placed = quarantine_cells(_cells(spark, base_dir), _meta(spark, base_dir), f"{path}/quarantine")
+    placed.write.parquet(f"{path}/cells")
+    return spark.read.parquet(f"{path}/quarantine")
 
 
 def quarantine_cells(cells: DataFrame, meta: DataFrame, quarantine_path: str) -> DataFrame:
@@ -132,8 +141,8 @@ def slope_magnitude(spark: SparkSession, base_dir: str) -> DataFrame:
 def slope_class_area(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each raster's non-null slope cells in the flat, gentle, moderate and steep classes."""
     s = slope_magnitude(spark, base_dir).where(F.col("slope").isNotNull())
-    cls = (F.when(F.col("slope") < 10, "flat").when(F.col("slope") < 40, "gentle")
-           .when(F.col("slope") < 100, "moderate").otherwise("steep"))
+    cls = (F.when(F.col("slope") < 10, "flat").when(F.col("slope") < GENTLE_BELOW, "gentle")
+           .when(F.col("slope") < MODERATE_BELOW, "moderate").otherwise("steep"))
     agg = s.groupBy("raster_id", cls.alias("slope_class")).agg(F.count("*").alias("cells"))
     w = Window.partitionBy("raster_id")
     return agg.withColumn("share", F.col("cells") / F.sum("cells").over(w))
@@ -146,8 +155,19 @@ def slope_regions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def slope_polygons(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One polygon per slope region with its value, cell count, area, holes and bounds."""
-    return region_polygons(stored(slope_regions(spark, base_dir), "slope-regions"), _meta(spark, base_dir))
+    """One polygon per slope region with its value, cell count, area, holes and bounds; its rings are stored as a table."""
+    from terrascreen.plans.crm import scratch_path
+
+    meta = _meta(spark, base_dir)
+    regions = stored(slope_regions(spark, base_dir), "slope-regions")
+    region_rings(regions, meta).write.parquet(scratch_path(spark, "slope-rings"))
+    return region_polygons(regions, meta)
+
+
+def elevation_mosaic(spark: SparkSession, base_dir: str, step: float = 1 / 3600) -> DataFrame:
+    """All elevation rasters as one seamless grid, where they overlap their mean."""
+    meta = _meta(spark, base_dir)
+    return mosaic(slope_input(_cells(spark, base_dir), meta), meta, step)
 
 
 def dem_resample(spark: SparkSession, base_dir: str, factor: int = 2) -> DataFrame:
@@ -335,38 +355,38 @@ def terrain_slope_projected(spark: SparkSession, base_dir: str, srid: int = 2691
 
 # ---- slope under parcels -----------------------------------------------------------
 
-def parcel_slope_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per parcel, the slope cells whose centres lie strictly inside it (holes excluded)."""
-    tune_for_geometry(spark)
-    meta = _meta(spark, base_dir)
-    ensure_checkpoint_dir(spark)
+def slope_in_parcels(parcels: DataFrame, cells: DataFrame, meta: DataFrame) -> DataFrame:
+    """The slope cells whose centres lie strictly inside each parcel, holes excluded: ``parcel_key, slope``.
+
+    Only rasters that meet a parcel have their slope worked out. Where rasters overlap, each one's cells count.
+    """
     # Parsed once and stored, since the boxes and the edges both read it.
-    layer = stored(parcel_layer(read_table(spark, base_dir, "parcels")).select("parcel_key", "geom"),
-                   "parcel-geometry").where(F.col("geom").isNotNull())
+    layer = stored(parcel_layer(parcels).select("parcel_key", "geom"), "parcel-geometry").where(F.col("geom").isNotNull())
     b = bounds(F.col("geom"))
     boxes = layer.select("parcel_key", b["min_x"].alias("min_x"), b["min_y"].alias("min_y"),
                          b["max_x"].alias("max_x"), b["max_y"].alias("max_y"))
-    windows = clip_windows(boxes, "parcel_key", meta)
-    slope = slope_of(sobel_of(slope_input(_cells(spark, base_dir), meta), meta))
-    cand = cells_in_windows(slope, windows, "parcel_key").join(
+    windows = stored(clip_windows(boxes, "parcel_key", meta), "parcel-windows")
+    met = meta.join(windows.select("raster_id").distinct(), "raster_id", "left_semi")
+    slope = slope_of(sobel_of(slope_input(cells, met), met)).where(F.col("slope").isNotNull())
+    rows = windows.select("parcel_key", "raster_id", "c0", "c1", F.explode(F.sequence("r0", "r1")).alias("row_idx"))
+    cand = rows.withColumn("col_idx", F.explode(F.sequence("c0", "c1"))).join(
         meta.select("raster_id", "origin_x", "origin_y", "step_x", "step_y"), "raster_id")
     cand = cand.select(
-        "parcel_key", "raster_id", "row_idx", "col_idx", "slope",
+        "parcel_key", "raster_id", "row_idx", "col_idx",
         (F.col("origin_x") + (F.col("col_idx") + 0.5) * F.col("step_x")).alias("px"),
         (F.col("origin_y") + (F.col("row_idx") + 0.5) * F.col("step_y")).alias("py"))
-    cand = cand.join(boxes, "parcel_key").where(
-        (F.col("px") > F.col("min_x")) & (F.col("px") < F.col("max_x"))
-        & (F.col("py") > F.col("min_y")) & (F.col("py") < F.col("max_y"))).drop("min_x", "min_y", "max_x", "max_y")
     edges = explode_edges(layer, "geom", ["parcel_key"]).select("parcel_key", "ax", "ay", "bx", "by")
-    from terrascreen.functions.planar import point_segment_distance, ray_crosses
+    ends = [F.col(c) for c in ("px", "py", "ax", "ay", "bx", "by")]
+    inside = cand.join(edges, "parcel_key").groupBy("parcel_key", "raster_id", "row_idx", "col_idx").agg(
+        F.sum(ray_crosses(*ends)).alias("crossings"), F.min(point_segment_distance(*ends)).alias("edge_d"),
+    ).where((F.col("crossings") % 2 == 1) & (F.col("edge_d") > 0))
+    return inside.join(slope, ["raster_id", "row_idx", "col_idx"], "left").select("parcel_key", "slope")
 
-    j = cand.join(edges, "parcel_key")
-    per_cell = j.groupBy("parcel_key", "raster_id", "row_idx", "col_idx").agg(
-        F.first("slope").alias("slope"),
-        F.sum(ray_crosses(F.col("px"), F.col("py"), F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))).alias("crossings"),
-        F.min(point_segment_distance(F.col("px"), F.col("py"), F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))).alias("edge_d"),
-    )
-    inside = per_cell.where((F.col("crossings") % 2 == 1) & (F.col("edge_d") > 0))
+
+def parcel_slope_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per parcel, how steep the ground under it is."""
+    tune_for_geometry(spark)
+    inside = slope_in_parcels(read_table(spark, base_dir, "parcels"), _cells(spark, base_dir), _meta(spark, base_dir))
     return inside.groupBy("parcel_key").agg(
         F.count("*").alias("cells"),
         F.count("slope").alias("slope_cells"),
@@ -498,7 +518,6 @@ def export_slope_shapefiles(spark: SparkSession, cells: DataFrame, meta: DataFra
     Fields: ``raster_id``, ``region_id`` and ``slope_value`` (stored as
     ``slope_valu``, the ten-character limit). Returns the stored manifest.
     """
-    from terrascreen.operators.raster import region_rings
     from terrascreen.sources.shapefile import write_shapefiles
 
     regions = stored(regions_of(spark, slope_input(cells, meta), meta), "slope-regions")
