@@ -1,18 +1,12 @@
 """Exact nearest-geometry joins without a cross join.
 
 Polygons are cut into edges and lines into segments, both in metres. A square
-grid turns "within r" into an equi-join on cell keys: every polygon edge goes
-to the cells its box touches, every line segment to the cells its box touches
+grid turns "within r" into an equi-join on cell keys: every polygon's box goes
+to the cells it touches, every line segment to the cells its box touches
 once widened by r (long segments are cut into pieces first, so a diagonal
-line does not claim its whole bounding box). Pairs that meet in a cell are
-measured exactly, and the minimum per (polygon, line) removes the repeats
-that come from shared cells.
-
-A line that lies wholly inside a polygon touches no edge, so it is found by a
-ray test: the first vertex of each line part that falls in a polygon's box
-sends a ray towards +x; the crossings with that polygon's edges are counted
-in the cell where each crossing lies, so an edge spanning several cells is
-counted once. An odd count means the part is inside (a hole flips it back).
+line does not claim its whole bounding box). Boxes and segments that meet are
+narrowed down by bounds on their distance; only what is left is measured
+exactly, edge by edge.
 
 All ties are kept: every line at a polygon's minimum distance gives a row.
 """
@@ -24,11 +18,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from terrascreen.functions.planar import ray_crosses, segment_distance
+from terrascreen.functions.planar import point_segment_distance, ray_crosses, segment_distance
 from terrascreen.functions.projection import central_meridian, utm_zone_of, with_utm
 from terrascreen.functions.wkt import bounds
 from terrascreen.operators.geometry import explode_edges, project_edges
-from terrascreen.session import ensure_checkpoint_dir
+from terrascreen.session import stored
 
 # Pad added to projected boxes so that rounding never drops a candidate.
 BOX_PAD_M = 1.0
@@ -75,11 +69,10 @@ def _cell(v, size: float):
     return F.floor(v / F.lit(size)).cast("long")
 
 
-def _edge_cells(edges: DataFrame, size: float) -> DataFrame:
-    """Each edge once per grid cell its box touches."""
-    x0, x1 = _cell(F.least("ax", "bx"), size), _cell(F.greatest("ax", "bx"), size)
-    y0, y1 = _cell(F.least("ay", "by"), size), _cell(F.greatest("ay", "by"), size)
-    return edges.withColumn("cx", F.explode(F.sequence(x0, x1))).withColumn("cy", F.explode(F.sequence(y0, y1)))
+def _box_cells(boxes: DataFrame, size: float) -> DataFrame:
+    """Each box once per grid cell it touches."""
+    return boxes.withColumn("cx", F.explode(F.sequence(_cell(F.col("min_x"), size), _cell(F.col("max_x"), size)))).withColumn(
+        "cy", F.explode(F.sequence(_cell(F.col("min_y"), size), _cell(F.col("max_y"), size))))
 
 
 def _segment_cells(segs: DataFrame, size: float, radius: float) -> DataFrame:
@@ -108,25 +101,40 @@ def _segment_cells(segs: DataFrame, size: float, radius: float) -> DataFrame:
     return segs.withColumn("_c", F.explode(cells)).withColumn("cx", F.col("_c.cx")).withColumn("cy", F.col("_c.cy")).drop("_c")
 
 
-def _inside_rays(boxes: DataFrame, segs: DataFrame, lkey: str, rkey: str, size: float) -> DataFrame:
-    """Rays from the first vertex of every line part that lies in a polygon box.
+def _measured(pairs: DataFrame, edges: DataFrame, lkey: str, rkey: str, nearest: bool, radius: float = math.inf) -> DataFrame:
+    """Exact distances of the (polygon box, line segment) pairs that can still matter: ``lkey, rkey, distance_m``.
 
-    Output rows are one per (polygon, line part, cell along the ray).
+    No point of a polygon is further from its box's centre than half the box's diagonal, so the centre's distance to a
+    segment bounds the polygon's from both sides. With ``nearest``, only segments that may be a polygon's nearest stay.
+    Edges are joined after that. A line part inside a polygon is found by its first vertex, from which a ray crosses the
+    polygon's edges an odd number of times.
     """
-    probes = segs.where(F.col("edge_no") == 0).select(
-        F.col(rkey), "part_no", F.col("ax").alias("px"), F.col("ay").alias("py")
-    ).withColumns({"cx": _cell(F.col("px"), size), "cy": _cell(F.col("py"), size)})
-    box_cells = boxes.withColumn("cx", F.explode(F.sequence(_cell(F.col("min_x"), size), _cell(F.col("max_x"), size)))).withColumn(
-        "cy", F.explode(F.sequence(_cell(F.col("min_y"), size), _cell(F.col("max_y"), size)))
-    )
-    cand = box_cells.join(probes, ["cx", "cy"]).where(
-        (F.col("px") >= F.col("min_x")) & (F.col("px") <= F.col("max_x"))
-        & (F.col("py") >= F.col("min_y")) & (F.col("py") <= F.col("max_y"))
-    )
-    return cand.select(
-        lkey, rkey, "part_no", "px", "py", F.col("cy"),
-        F.explode(F.sequence(_cell(F.col("px"), size), _cell(F.col("max_x"), size))).alias("cx"),
-    )
+    ends = [F.col(c) for c in ("sax", "say", "sbx", "sby")]
+    half = F.hypot(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y")) / 2
+    centre = point_segment_distance((F.col("min_x") + F.col("max_x")) / 2, (F.col("min_y") + F.col("max_y")) / 2, *ends)
+    pairs = pairs.select(lkey, rkey, "part_no", "edge_no", "sax", "say", "sbx", "sby",
+                         (centre - half).alias("_least"), (centre + half).alias("_most")).where(F.col("_least") <= radius)
+    by_polygon = Window.partitionBy(lkey)
+    if nearest:
+        pairs = pairs.withColumn("_bound", F.min("_most").over(by_polygon)).where(F.col("_least") <= F.col("_bound"))
+    else:
+        pairs = pairs.repartition(lkey)
+    # All that follows is grouped by polygon already, so only the edges move.
+    pairs = pairs.dropDuplicates([lkey, rkey, "part_no", "edge_no"]).drop("_least", "_most", "_bound")
+    sides = [F.col(c) for c in ("ax", "ay", "bx", "by")]
+    per_segment = pairs.join(edges.select(lkey, "ax", "ay", "bx", "by"), lkey).groupBy(lkey, rkey, "part_no", "edge_no").agg(
+        F.min(segment_distance(*sides, *ends)).alias("d"),
+        F.sum(ray_crosses(F.col("sax"), F.col("say"), *sides)).alias("crossings"))
+    inside = (F.col("edge_no") == 0) & (F.col("crossings") % 2 == 1)
+    out = per_segment.groupBy(lkey, rkey).agg(F.min(F.when(inside, 0.0).otherwise(F.col("d"))).alias("distance_m")).where(
+        F.col("distance_m") <= radius)
+    if nearest:
+        out = out.withColumn("_m", F.min("distance_m").over(by_polygon)).where(F.col("distance_m") == F.col("_m")).drop("_m")
+    return out
+
+
+def _segment_columns(segs: DataFrame, rkey: str) -> DataFrame:
+    return segs.select(rkey, "part_no", "edge_no", "cx", "cy", *[F.col(c).alias("s" + c) for c in ("ax", "ay", "bx", "by")])
 
 
 def all_within(
@@ -137,6 +145,7 @@ def all_within(
     lkey: str = "parcel_key",
     rkey: str = "line_key",
     cell_size: float | None = None,
+    nearest: bool = False,
 ) -> DataFrame:
     """Every (polygon, line) whose distance is at most ``max_distance``.
 
@@ -145,43 +154,10 @@ def all_within(
     the same metric CRS. Output: ``lkey, rkey, distance_m``.
     """
     r = float(max_distance)
-    # Cells much smaller than an edge would copy every edge into many cells.
+    # Cells much smaller than a polygon would copy its box into many cells.
     size = float(cell_size or max(r, MIN_CELL_M))
-    ec = _edge_cells(edges.select(lkey, "ax", "ay", "bx", "by"), size)
-    seg_cells = _segment_cells(segs.select(rkey, "ax", "ay", "bx", "by"), size, r).select(
-        "cx", "cy", rkey, F.lit(None).cast("int").alias("part_no"), F.lit(None).cast("long").alias("ray_key"),
-        *[F.col(c).alias("s" + c) for c in ("ax", "ay", "bx", "by")],
-    )
-    rays = _inside_rays(boxes, segs, lkey, rkey, size).select(
-        "cx", "cy", rkey, "part_no", F.col(lkey).cast("long").alias("ray_key"),
-        F.col("px").alias("sax"), F.col("py").alias("say"), F.col("px").alias("sbx"), F.col("py").alias("sby"),
-    )
-    probes = seg_cells.unionByName(rays)
-    # One shuffle of the edge cells serves both the distance pairs and the rays.
-    pairs = ec.join(
-        probes,
-        (ec["cx"] == probes["cx"]) & (ec["cy"] == probes["cy"])
-        & (probes["ray_key"].isNull() | (probes["ray_key"] == ec[lkey].cast("long"))),
-    ).select(ec[lkey], probes[rkey], "part_no", "ray_key", ec["cx"], "ax", "ay", "bx", "by", "sax", "say", "sbx", "sby")
-
-    seg_pairs = pairs.where(F.col("ray_key").isNull())
-    gap_x = F.greatest(F.least("ax", "bx") - F.greatest("sax", "sbx"), F.least("sax", "sbx") - F.greatest("ax", "bx"))
-    gap_y = F.greatest(F.least("ay", "by") - F.greatest("say", "sby"), F.least("say", "sby") - F.greatest("ay", "by"))
-    dist = seg_pairs.where((gap_x <= r) & (gap_y <= r)).select(
-        lkey, rkey,
-        segment_distance(F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"),
-                         F.col("sax"), F.col("say"), F.col("sbx"), F.col("sby")).alias("d"),
-    ).where(F.col("d") <= r)
-
-    ray_pairs = pairs.where(F.col("ray_key").isNotNull())
-    x_at = F.col("ax") + F.try_divide((F.col("say") - F.col("ay")) * (F.col("bx") - F.col("ax")), F.col("by") - F.col("ay"))
-    crossing = ray_crosses(F.col("sax"), F.col("say"), F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))
-    counted = ray_pairs.where((crossing == 1) & (_cell(x_at, size) == F.col("cx")))
-    inside = (
-        counted.groupBy(lkey, rkey, "part_no").count().where(F.col("count") % 2 == 1)
-        .select(lkey, rkey, F.lit(0.0).alias("d"))
-    )
-    return dist.unionByName(inside).groupBy(lkey, rkey).agg(F.min("d").alias("distance_m"))
+    pairs = _box_cells(boxes, size).join(_segment_columns(_segment_cells(segs, size, r), rkey), ["cx", "cy"])
+    return _measured(pairs, edges, lkey, rkey, nearest, r)
 
 
 def nearest_within(
@@ -194,9 +170,38 @@ def nearest_within(
     cell_size: float | None = None,
 ) -> DataFrame:
     """The rows of :func:`all_within` at each polygon's minimum distance, ties included."""
-    best = all_within(edges, boxes, segs, max_distance, lkey, rkey, cell_size)
-    w = Window.partitionBy(lkey)
-    return best.withColumn("_m", F.min("distance_m").over(w)).where(F.col("distance_m") == F.col("_m")).drop("_m")
+    return all_within(edges, boxes, segs, max_distance, lkey, rkey, cell_size, nearest=True)
+
+
+def _coarse(df: DataFrame, level, spread: int) -> DataFrame:
+    """Each cell under its coarser cell ``gx, gy`` at ``level`` (sides doubled that often), and those up to ``spread`` around it."""
+    around = F.sequence(F.lit(-spread), F.lit(spread))
+    return df.withColumn("level", level).withColumn("_i", F.explode(around)).withColumn("_j", F.explode(around)).withColumns({
+        "gx": F.expr("shiftright(cx, level) + _i"), "gy": F.expr("shiftright(cy, level) + _j")}).drop("_i", "_j")
+
+
+def _cells_in_reach(polygon_cells: DataFrame, line_cells: DataFrame, levels: int) -> DataFrame:
+    """The line cells that may hold the line nearest to some point of each polygon cell: ``cx, cy, lx, ly``.
+
+    ``line_cells`` has ``cx, cy, holds``: whether a point of a line is sure to lie there. Both sides are cells, far fewer
+    than polygons or segments. A few line cells kept for each coarser cell give every polygon cell a bound on its
+    distance; the cells within that bound then meet on coarser cells as wide as the bound.
+    """
+    every_level = F.explode(F.sequence(F.lit(0), F.lit(levels)))
+    dx, dy = F.abs(F.col("lx") - F.col("cx")), F.abs(F.col("ly") - F.col("cy"))
+    least = F.hypot(F.greatest(dx - 1, F.lit(0)), F.greatest(dy - 1, F.lit(0)))
+    most = F.hypot(dx + 1, dy + 1)
+    few = _coarse(line_cells.where("holds"), every_level, 0).groupBy("level", "gx", "gy").agg(
+        F.array_distinct(F.array(F.min(F.struct("cx", "cy")), F.max(F.struct("cx", "cy")))).alias("few"))
+    few = few.select("level", "gx", "gy", F.explode("few").alias("l")).select(
+        "level", "gx", "gy", F.col("l.cx").alias("lx"), F.col("l.cy").alias("ly"))
+    bound = _coarse(polygon_cells, every_level, 1).join(few, ["level", "gx", "gy"]).groupBy("cx", "cy").agg(F.min(most).alias("reach"))
+    wide = _coarse(bound, F.ceil(F.log2("reach")).cast("int"), 1)
+    lines = _coarse(line_cells, F.explode(F.sequence(F.lit(0), F.lit(levels + 3))), 0).select(
+        "level", "gx", "gy", F.col("cx").alias("lx"), F.col("cy").alias("ly"), "holds")
+    met = wide.join(lines, ["level", "gx", "gy"]).where(least <= F.col("reach"))
+    met = met.withColumn("reach", F.min(F.when(F.col("holds"), most)).over(Window.partitionBy("cx", "cy")))
+    return met.where(least <= F.col("reach")).select("cx", "cy", "lx", "ly")
 
 
 def nearest_join(
@@ -206,47 +211,26 @@ def nearest_join(
     segs: DataFrame,
     lkey: str = "parcel_key",
     rkey: str = "line_key",
-    start_radius: float = 1609.35,
-    growth: float = 2.0,
+    cell_size: float = 1609.35,
 ) -> DataFrame:
     """Nearest line at any range for every polygon that has edges; ties kept.
 
-    Rounds of :func:`nearest_within` with a growing radius run over the
-    polygons not yet matched. A match within the round's radius is the true
-    nearest, since any closer line would also be within it. The loop stops
-    when nothing is left or the radius covers the joint extent of both sides,
-    after which no polygon can have an unmatched line. Each round's result and
-    remaining set are checkpointed to the session's checkpoint folder so the
-    plan does not grow with the rounds.
+    The grid keeps one cell size at every range. Cells are matched first, so
+    a polygon meets only the segments of cells that may hold its nearest line.
 
     Output: ``lkey, rkey, distance_m``; polygons with no line at all are absent.
     """
-    ensure_checkpoint_dir(spark)
-    ext_e = edges.agg(F.min(F.least("ax", "bx")).alias("x0"), F.max(F.greatest("ax", "bx")).alias("x1"),
-                      F.min(F.least("ay", "by")).alias("y0"), F.max(F.greatest("ay", "by")).alias("y1"))
-    ext_s = segs.agg(F.min(F.least("ax", "bx")).alias("x0"), F.max(F.greatest("ax", "bx")).alias("x1"),
-                     F.min(F.least("ay", "by")).alias("y0"), F.max(F.greatest("ay", "by")).alias("y1"))
-    e, s = ext_e.first(), ext_s.first()
-    if e is None or s is None or e["x0"] is None or s["x0"] is None:
-        return spark.createDataFrame([], f"{lkey} long, {rkey} long, distance_m double")
-    span = math.hypot(max(e["x1"], s["x1"]) - min(e["x0"], s["x0"]), max(e["y1"], s["y1"]) - min(e["y0"], s["y0"]))
-    radius = float(start_radius)
-    remaining = boxes.select(lkey)
-    results = []
-    while True:
-        last = radius >= span
-        use_r = max(radius, span + 1.0) if last else radius
-        r_edges = edges.join(remaining, lkey, "left_semi")
-        r_boxes = boxes.join(remaining, lkey, "left_semi")
-        found = nearest_within(r_edges, r_boxes, segs, use_r, lkey, rkey).checkpoint()
-        results.append(found)
-        if last:
-            break
-        remaining = remaining.join(found.select(lkey).distinct(), lkey, "left_anti").checkpoint()
-        if remaining.isEmpty():
-            break
-        radius *= growth
-    out = results[0]
-    for extra in results[1:]:
-        out = out.unionByName(extra)
-    return out
+    size = float(cell_size)
+    polygons = _box_cells(boxes, size)
+    lines = _segment_columns(_segment_cells(segs, size, 0.0), rkey)
+    # A cell that a segment's box touches may lie beside the segment; the one with its first point doesn't.
+    first = (_cell(F.col("sax"), size) == F.col("cx")) & (_cell(F.col("say"), size) == F.col("cy"))
+    line_cells = stored(lines.groupBy("cx", "cy").agg(F.max(first).alias("holds")), "line-cells")
+    polygon_cells = stored(polygons.select("cx", "cy").distinct(), "polygon-cells")
+    ends = polygon_cells.unionByName(line_cells.drop("holds")).agg(
+        F.greatest(F.max("cx") - F.min("cx"), F.max("cy") - F.min("cy"))).first()[0]
+    levels = int(ends or 0).bit_length()  # at the last level, neighbouring cells cover everything
+    reach = stored(_cells_in_reach(polygon_cells, line_cells, levels), "cells-in-reach")
+    pairs = polygons.join(reach, ["cx", "cy"]).drop("cx", "cy").join(
+        lines.withColumnsRenamed({"cx": "lx", "cy": "ly"}), ["lx", "ly"])
+    return _measured(pairs, edges, lkey, rkey, nearest=True)

@@ -124,8 +124,6 @@ def nearest_line_all_frames(spark: SparkSession, parcels: DataFrame, lines: Data
     tune_for_geometry(spark)
     lns, segs = prepared_lines(lines, srid)
     edges, boxes = parsed_parcels(parcels, srid)
-    # Every round of the growing search reads these, so they are stored once.
-    edges, boxes = edges.checkpoint(), boxes.checkpoint()
     near = nearest_join(spark, edges, boxes, segs)
     near = near.join(lns.select("line_key", "voltage_of_closest_line"), "line_key")
     out = _parcel_attributes(parcels).select("parcel_key", "county_id", "calc_acreage").join(near, "parcel_key", "left")

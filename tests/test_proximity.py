@@ -70,7 +70,7 @@ def _as_dict(rows):
 
 def test_nearest_join_hand_cases(spark):
     e, b, s = _frames(spark)
-    got = _as_dict(nearest_join(spark, e, b, s, start_radius=200.0).collect())
+    got = _as_dict(nearest_join(spark, e, b, s, cell_size=200.0).collect())
     assert set(got) == set(EXPECTED_NEAREST)
     for k, lines in EXPECTED_NEAREST.items():
         assert set(got[k]) == set(lines), k
