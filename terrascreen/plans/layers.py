@@ -20,7 +20,7 @@ def parcel_layer(parcels: DataFrame) -> DataFrame:
     ``calc_acreage`` NaN becomes null on entry, so later bounds never see it.
     """
     # Parsing costs far more per row than reading, so rows are spread first, whatever files they lie in.
-    parcels = parcels.repartition("parcel_key")
+    parcels = parcels.repartition(*parcels.columns)
     return with_geometry(parcels.withColumn("calc_acreage", nan_to_null("calc_acreage")), "geom_as_wkt", 4326, "polygon")
 
 
