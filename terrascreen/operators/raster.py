@@ -378,6 +378,38 @@ def resample_mean(cells: DataFrame, meta: DataFrame, factor: int = 2) -> DataFra
                       F.col("width").alias("out_width"), F.col("height").alias("out_height"))
 
 
+def resample(cells: DataFrame, meta: DataFrame, factor: int = 2, method: str = "bilinear") -> DataFrame:
+    """Coarsen by an integer factor: ``bilinear`` or ``nearest`` at the new cells' centres, or the blocks' ``average``.
+
+    Bilinear values weigh the four cells around a centre. Of these, null ones and those past the raster's edge are left
+    out and the others' weights scaled up. Nearest takes the lower right one where a centre lies between cells.
+    """
+    if method == "average":
+        return resample_mean(cells, meta, factor).select("raster_id", "row_idx", "col_idx", "value")
+    if method not in ("bilinear", "nearest"):
+        raise ValueError(f"unknown resampling method {method}")
+    f = int(factor)
+
+    def sources(index):
+        """Cells around a new centre along one axis, each with its weight."""
+        at = (F.col(index) + 0.5) * f - 0.5
+        if method == "nearest":
+            return F.array(F.struct(F.floor(at + 0.5).cast("int").alias("i"), F.lit(1.0).alias("w")))
+        low = F.floor(at)
+        return F.filter(F.array(F.struct(low.cast("int").alias("i"), (1 - (at - low)).alias("w")),
+                                F.struct((low + 1).cast("int").alias("i"), (at - low).alias("w"))), lambda s: s["w"] > 0)
+
+    wanted = grid_cells(resampled_meta(meta, f)).withColumn("r", F.explode(sources("row_idx"))).withColumn(
+        "c", F.explode(sources("col_idx")))
+    around = wanted.select("raster_id", F.col("r.i").alias("src_row"), F.col("c.i").alias("src_col"), "row_idx", "col_idx",
+                           (F.col("r.w") * F.col("c.w")).alias("weight"))
+    source = cells.where(F.col("value").isNotNull()).select(
+        "raster_id", F.col("row_idx").alias("src_row"), F.col("col_idx").alias("src_col"), "value")
+    met = around.join(source, ["raster_id", "src_row", "src_col"], "left")
+    weight = F.sum(F.when(F.col("value").isNotNull(), F.col("weight")))
+    return met.groupBy("raster_id", "row_idx", "col_idx").agg((F.sum(F.col("value") * F.col("weight")) / weight).alias("value"))
+
+
 def resampled_meta(meta: DataFrame, factor: int) -> DataFrame:
     f = int(factor)
     return meta.select(

@@ -320,7 +320,7 @@ def write_results_csv(df: DataFrame, path: str) -> None:
         if isinstance(f.dataType, T.TimestampType):
             utc = F.to_utc_timestamp(F.col(f.name), F.current_timezone())
             out = out.withColumn(f.name, F.date_format(utc, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_results_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -166,8 +166,8 @@ def parcel_geometry_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_quarantine(parcels: DataFrame, quarantine_path: str, layer_path: str) -> None:
     """Store quarantined rows and clean rows as two Parquet tables."""
     bad, good = quarantine_parcels(parcels)
-    bad.drop("geom").write.mode("overwrite").parquet(quarantine_path)
-    good.write.mode("overwrite").parquet(layer_path)
+    bad.drop("geom").write.parquet(quarantine_path)
+    good.write.parquet(layer_path)
 
 
 def reproject_parcels_utm(spark: SparkSession, base_dir: str, srid: int = 26917) -> DataFrame:
@@ -465,7 +465,7 @@ def export_county_geopackages(spark: SparkSession, parcels: DataFrame, path: str
         "export_path", county_export_path(F.col("county_name"), F.col("state_abbr")))
     manifest = write_geopackages(layer.select("export_path", "geom", *EXPORT_ATTRIBUTES), path, "export_path",
                                  attributes=EXPORT_ATTRIBUTES)
-    manifest.write.mode("overwrite").parquet(f"{path.rstrip('/')}/_manifest")
+    manifest.write.parquet(f"{path.rstrip('/')}/_manifest")
     return spark.read.parquet(f"{path.rstrip('/')}/_manifest")
 
 

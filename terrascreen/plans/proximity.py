@@ -346,7 +346,7 @@ def export_near_line_shapefiles(spark: SparkSession, near: DataFrame, path: str,
     })
     manifest = write_shapefiles(layer.select("export_path", "geom", *SHAPEFILE_ATTRIBUTES), path, "export_path",
                                 srid=srid, attributes=SHAPEFILE_ATTRIBUTES)
-    manifest.write.mode("overwrite").parquet(f"{path.rstrip('/')}/_manifest")
+    manifest.write.parquet(f"{path.rstrip('/')}/_manifest")
     return spark.read.parquet(f"{path.rstrip('/')}/_manifest")
 
 
@@ -380,7 +380,7 @@ def screen_and_export(spark: SparkSession, base_dir: str, out_dir: str, miles: f
     out = out_dir.rstrip("/")
     near = transmission_proximity_frames(read_table(spark, base_dir, "parcels"), read_table(spark, base_dir, "tx_lines"),
                                          miles, srid)
-    near.write.mode("overwrite").parquet(f"{out}/rows")
+    near.write.parquet(f"{out}/rows")
     rows = spark.read.parquet(f"{out}/rows")
     layer = with_geometry(rows, "geom_as_wkt", 4326, "polygon").withColumns({
         "geom": reproject_layer(F.col("geom"), srid),
@@ -388,6 +388,6 @@ def screen_and_export(spark: SparkSession, base_dir: str, out_dir: str, miles: f
     })
     attrs = [c for c in PROXIMITY_COLUMNS if c != "geom_as_wkt"]
     write_geopackages(layer.select("export_path", "geom", *attrs), f"{out}/layers", "export_path", srid=srid,
-                      layer="near_lines", attributes=attrs).write.mode("overwrite").parquet(f"{out}/layers/_manifest")
+                      layer="near_lines", attributes=attrs).write.parquet(f"{out}/layers/_manifest")
     write_results_csv(rows, f"{out}/csv")
     return rows

@@ -17,7 +17,7 @@ from terrascreen.functions.projection import central_meridian, utm_to_lonlat, ut
 from terrascreen.functions.wkt import bounds
 from terrascreen.operators.geometry import explode_edges
 from terrascreen.operators.raster import (
-    grid_cells, mask_nodata, mosaic, region_polygons, region_rings, resample_mean, resampled_meta,
+    grid_cells, mask_nodata, mosaic, region_polygons, region_rings, resample, resample_mean, resampled_meta,
     slope_magnitude as slope_of, slope_regions as regions_of, sobel_gradients as sobel_of,
 )
 from terrascreen.plans.layers import parcel_layer
@@ -121,7 +121,7 @@ def dem_cell_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quarantine_cells(cells: DataFrame, meta: DataFrame, quarantine_path: str) -> DataFrame:
     """Write problem positions to their own table and return the placeable cells."""
-    cell_problems(cells, meta).write.mode("overwrite").parquet(quarantine_path)
+    cell_problems(cells, meta).write.parquet(quarantine_path)
     return placed_cells(cells, meta)
 
 
@@ -339,15 +339,16 @@ def dem_reproject(spark: SparkSession, base_dir: str, srid: int = 26917, cell_si
     return out.join(tmeta, "raster_id")
 
 
-def terrain_slope_projected(spark: SparkSession, base_dir: str, srid: int = 26917, cell_size: float = 30.0, factor: int = 2) -> DataFrame:
-    """Terrain slope after warping each county clip to UTM and resampling by ``factor``."""
+def terrain_slope_projected(spark: SparkSession, base_dir: str, srid: int = 26917, cell_size: float = 30.0, factor: int = 2,
+                            method: str = "bilinear") -> DataFrame:
+    """Terrain slope after warping each county clip to UTM and resampling by ``factor`` (see ``resample`` for methods)."""
     tune_for_geometry(spark)
     meta = _meta(spark, base_dir)
     windows = stored(clip_windows(_extents(spark, base_dir), "county_id", meta), "clip-windows")
     cells = mask_nodata(placed_cells(_cells(spark, base_dir), meta), meta)
     clip_cells, clip_meta = clip_rasters(cells, meta, windows, "county_id")
     warped, wmeta = warp_to_utm(clip_cells, clip_meta.select(*grid_meta_cols()), srid, cell_size)
-    coarse = resample_mean(warped, wmeta, factor).select("raster_id", "row_idx", "col_idx", "value")
+    coarse = resample(warped, wmeta, factor, method)
     cmeta = resampled_meta(wmeta, factor)
     polys = _polygons_with_source(spark, coarse, cmeta)
     return polys.join(clip_meta.select("raster_id", "county_id", "source_raster"), "raster_id")
@@ -501,7 +502,7 @@ def export_slope_geotiffs(spark: SparkSession, cells: DataFrame, meta: DataFrame
     slope = slope_of(sobel_of(slope_input(cells, meta), meta))
     out_meta = meta.withColumn("nodata", F.lit(None).cast("double"))
     manifest_path = f"{path.rstrip('/')}/_manifest"
-    write_rasters(slope, out_meta, path, value_col="slope", dtype="float32").write.mode("overwrite").parquet(manifest_path)
+    write_rasters(slope, out_meta, path, value_col="slope", dtype="float32").write.parquet(manifest_path)
     return spark.read.parquet(manifest_path)
 
 
@@ -530,7 +531,7 @@ def export_slope_shapefiles(spark: SparkSession, cells: DataFrame, meta: DataFra
     layer = rings.withColumn("export_path", F.concat(F.lit("slope/"), F.col("raster_id"), F.lit("_slope.shp")))
     manifest = write_shapefiles(layer, path, "export_path", srid=int(srids[0]) if srids else 4326,
                                 attributes=["raster_id", "region_id", "slope_value"])
-    manifest.write.mode("overwrite").parquet(f"{path.rstrip('/')}/_slope_manifest")
+    manifest.write.parquet(f"{path.rstrip('/')}/_slope_manifest")
     return spark.read.parquet(f"{path.rstrip('/')}/_slope_manifest")
 
 

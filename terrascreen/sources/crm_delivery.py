@@ -115,12 +115,12 @@ def deliver_crm_items(
     # One group per batch, titled from the batch's first row.
     first = payloads.groupBy("batch_id").agg(F.min_by("group_title", "row_key").alias("group_title"))
     groups_path = f"{outcomes_path.rstrip('/')}_groups"
-    first.mapInPandas(_group_maker(transport_factory), GROUP_SCHEMA).write.mode("overwrite").parquet(groups_path)
+    first.mapInPandas(_group_maker(transport_factory), GROUP_SCHEMA).write.parquet(groups_path)
     groups = spark.read.parquet(groups_path)
     todo = payloads.join(groups.select("batch_id", "group_id", "group_error"), "batch_id")
     parts = max(1, int(partitions))
     sent = todo.repartition(parts, "batch_id").mapInPandas(_sender(transport_factory, rate_per_sec / parts), OUTCOME_SCHEMA)
-    sent.write.mode("overwrite").parquet(outcomes_path)
+    sent.write.parquet(outcomes_path)
     return spark.read.parquet(outcomes_path)
 
 

@@ -2,9 +2,10 @@
 
 Supported subset, from the TIFF 6.0 and OGC GeoTIFF 1.1 specifications:
 little- or big-endian classic TIFF, one band, north-up (pixel scale and one
-tie point), strips or tiles, uncompressed or Deflate, integer or float
-samples, EPSG code from the GeoKey directory and nodata from the GDAL nodata
-tag. Anything else fails with a clear error naming the file.
+tie point), strips or tiles, uncompressed, Deflate or LZW, with or without a
+predictor, integer or float samples, EPSG code from the GeoKey directory and
+nodata from the GDAL nodata tag. Anything else fails with a clear error naming
+the file.
 
 Reading is a ``binaryFile`` scan with one ``mapInPandas`` decode per file, so
 it scales with the number of files; Spark's binary source holds a file in
@@ -99,6 +100,49 @@ def _epsg(keys: tuple | None) -> int | None:
     return found.get(PROJECTED_CS_TYPE) or found.get(GEOGRAPHIC_TYPE)
 
 
+def unpack_lzw(data: bytes) -> bytes:
+    """LZW as TIFF 6.0 has it: codes from the high bit on, which grow one entry early."""
+    clear, end = 256, 257
+    start = [bytes([b]) for b in range(256)] + [b"", b""]
+    table, width, held, bits, before, out = start.copy(), 9, 0, 0, b"", []
+    for byte in data:
+        held, bits = (held << 8) | byte, bits + 8
+        if bits < width:
+            continue
+        bits -= width
+        code, held = held >> bits, held & ((1 << bits) - 1)
+        if code == end:
+            break
+        if code == clear:
+            table, width, before = start.copy(), 9, b""
+            continue
+        here = table[code] if code < len(table) else before + before[:1]
+        if before:
+            table.append(before + here[:1])
+            if len(table) == (1 << width) - 1 and width < 12:
+                width += 1
+        out.append(here)
+        before = here
+    return b"".join(out)
+
+
+_UNPACK = {1: bytes, 5: unpack_lzw, 8: zlib.decompress, 32946: zlib.decompress}
+
+
+def _samples(raw: bytes, dtype: np.dtype, rows: int, cols: int, predictor: int) -> np.ndarray:
+    """The samples of an unpacked strip or tile. A predictor stores each row as differences."""
+    if predictor == 3:  # of bytes, with the samples' highest bytes first, then their second ones, and so on
+        size = dtype.itemsize
+        planes = np.frombuffer(raw, np.uint8, rows * cols * size).reshape(rows, cols * size).cumsum(axis=1, dtype=np.uint8)
+        joined = np.ascontiguousarray(planes.reshape(rows, size, cols).transpose(0, 2, 1))
+        return joined.view(dtype.newbyteorder(">")).reshape(rows, cols)
+    if predictor == 2:  # of whole samples, which wrap around
+        whole = np.frombuffer(raw, f"{dtype.str[0]}u{dtype.itemsize}", rows * cols).reshape(rows, cols)
+        native = np.dtype(f"u{dtype.itemsize}")
+        return whole.cumsum(axis=1, dtype=native).view(dtype.newbyteorder("="))
+    return np.frombuffer(raw, dtype, rows * cols).reshape(rows, cols)
+
+
 def decode_geotiff(data: bytes, where: str = "file") -> tuple[dict, np.ndarray]:
     """Band 1 of a GeoTIFF as (grid metadata, 2-D float64 array)."""
     order, t = _tags(data, where)
@@ -106,10 +150,11 @@ def decode_geotiff(data: bytes, where: str = "file") -> tuple[dict, np.ndarray]:
     if t.get(SAMPLES_PER_PIXEL, (1,))[0] != 1:
         raise GeoTiffError(f"{where}: only single-band rasters are supported")
     comp = t.get(COMPRESSION, (1,))[0]
-    if comp not in (1, 8, 32946):
-        raise GeoTiffError(f"{where}: compression {comp} is not supported (uncompressed or Deflate only)")
-    if t.get(PREDICTOR, (1,))[0] != 1:
-        raise GeoTiffError(f"{where}: predictors are not supported")
+    if comp not in _UNPACK:
+        raise GeoTiffError(f"{where}: compression {comp} is not supported (uncompressed, Deflate or LZW only)")
+    predictor = t.get(PREDICTOR, (1,))[0]
+    if predictor not in (1, 2, 3):
+        raise GeoTiffError(f"{where}: predictor {predictor} is not supported")
     bits, fmt = t.get(BITS_PER_SAMPLE, (8,))[0], t.get(SAMPLE_FORMAT, (1,))[0]
     kind = {1: "u", 2: "i", 3: "f"}.get(fmt)
     if kind is None:
@@ -117,16 +162,15 @@ def decode_geotiff(data: bytes, where: str = "file") -> tuple[dict, np.ndarray]:
     dtype = np.dtype(f"{kind}{bits // 8}").newbyteorder(order)
     out = np.empty((height, width), dtype=np.float64)
 
-    def chunk(offset, count):
-        raw = data[offset:offset + count]
-        return zlib.decompress(raw) if comp != 1 else raw
+    def chunk(offset, count, rows, cols):
+        return _samples(_UNPACK[comp](data[offset:offset + count]), dtype, rows, cols, predictor)
 
     if TILE_OFFSETS in t:
         tw, th = t[TILE_WIDTH][0], t[TILE_LENGTH][0]
         across = (width + tw - 1) // tw
         for i, (off, cnt) in enumerate(zip(t[TILE_OFFSETS], t[TILE_BYTE_COUNTS])):
             r0, c0 = (i // across) * th, (i % across) * tw
-            tile = np.frombuffer(chunk(off, cnt), dtype=dtype, count=tw * th).reshape(th, tw)
+            tile = chunk(off, cnt, th, tw)
             h, w = min(th, height - r0), min(tw, width - c0)
             out[r0:r0 + h, c0:c0 + w] = tile[:h, :w]
     else:
@@ -134,7 +178,7 @@ def decode_geotiff(data: bytes, where: str = "file") -> tuple[dict, np.ndarray]:
         for i, (off, cnt) in enumerate(zip(t[STRIP_OFFSETS], t[STRIP_BYTE_COUNTS])):
             r0 = i * rps
             h = min(rps, height - r0)
-            out[r0:r0 + h] = np.frombuffer(chunk(off, cnt), dtype=dtype, count=h * width).reshape(h, width)
+            out[r0:r0 + h] = chunk(off, cnt, h, width)
     if MODEL_PIXEL_SCALE not in t or MODEL_TIEPOINT not in t:
         raise GeoTiffError(f"{where}: no pixel scale and tie point, so the grid is not north-up")
     sx, sy = t[MODEL_PIXEL_SCALE][0], t[MODEL_PIXEL_SCALE][1]

@@ -11,17 +11,19 @@ import pytest
 from terrascreen.sources.geopackage import (
     blob_to_wkt, encode_geopackage, gpkg_blob, parts_to_wkb, read_geopackages, wkb_to_wkt,
 )
-from terrascreen.sources.geotiff import GeoTiffError, decode_geotiff, encode_geotiff, read_rasters, write_rasters
+from terrascreen.sources.geotiff import (
+    GeoTiffError, decode_geotiff, encode_geotiff, read_rasters, unpack_lzw, write_rasters,
+)
 
 
-def _hand_tiff():
-    """A 3 x 2 int16 big-endian TIFF, one uncompressed strip, laid out by hand from TIFF 6.0."""
-    pixels = struct.pack(">6h", 1, 2, 3, -4, 5, -32768)
+def _hand_tiff(pixels=struct.pack(">6h", 1, 2, 3, -4, 5, -32768), bits=16, kind=2, compression=1, predictor=1):
+    """A 3 x 2 big-endian TIFF with one strip, laid out by hand from TIFF 6.0."""
     entries = [
         (256, 3, 1, struct.pack(">HH", 3, 0)), (257, 3, 1, struct.pack(">HH", 2, 0)),
-        (258, 3, 1, struct.pack(">HH", 16, 0)), (259, 3, 1, struct.pack(">HH", 1, 0)),
+        (258, 3, 1, struct.pack(">HH", bits, 0)), (259, 3, 1, struct.pack(">HH", compression, 0)),
         (273, 4, 1, None), (277, 3, 1, struct.pack(">HH", 1, 0)), (278, 4, 1, struct.pack(">I", 2)),
-        (279, 4, 1, struct.pack(">I", len(pixels))), (339, 3, 1, struct.pack(">HH", 2, 0)),
+        (279, 4, 1, struct.pack(">I", len(pixels))), (317, 3, 1, struct.pack(">HH", predictor, 0)),
+        (339, 3, 1, struct.pack(">HH", kind, 0)),
         (33550, 12, 3, None), (33922, 12, 6, None), (42113, 2, 7, None),
     ]
     ifd_size = 2 + 12 * len(entries) + 4
@@ -53,6 +55,51 @@ def test_decode_hand_built_tiff():
     assert (meta["origin_x"], meta["origin_y"], meta["step_x"], meta["step_y"]) == (10.0, 20.0, 0.5, -0.25)
 
 
+def _codes(*codes_and_widths):
+    """LZW codes as bytes, the high bit first."""
+    text = "".join(f"{code:0{width}b}" for code, width in codes_and_widths)
+    return int(text.ljust(-(-len(text) // 8) * 8, "0"), 2).to_bytes(-(-len(text) // 8), "big")
+
+
+def _packed_lzw(data):
+    """A plain LZW encoder to check the decoder with."""
+    known, width, here, out = {bytes([b]): b for b in range(256)}, 9, b"", [(256, 9)]
+    for b in data:
+        if here + bytes([b]) in known:
+            here += bytes([b])
+            continue
+        out.append((known[here], width))
+        known[here + bytes([b])] = len(known) + 2
+        here = bytes([b])
+        if len(known) + 2 == 4094:
+            out.append((256, 12))
+            known, width = {bytes([b]): b for b in range(256)}, 9
+        elif len(known) + 2 == 1 << width:
+            width += 1
+    return _codes(*out, (known[here], width), (257, width))
+
+
+def test_lzw():
+    worked = _codes(*[(c, 9) for c in (256, 7, 258, 8, 8, 258, 6, 6, 257)])
+    assert unpack_lzw(worked) == bytes([7, 7, 7, 8, 8, 7, 7, 6, 6])
+    data = np.random.default_rng(1).integers(0, 12, 40_000).astype(np.uint8).tobytes()
+    assert unpack_lzw(_packed_lzw(data)) == data
+
+
+def test_decode_predictors():
+    # Differences along each row; the second row's last step wraps around.
+    steps = struct.pack(">6h", 1, 1, 1, -4, 9, 32763)
+    want = [[1, 2, 3], [-4, 5, -32768]]
+    assert decode_geotiff(_hand_tiff(steps, predictor=2))[1].tolist() == want
+    assert decode_geotiff(_hand_tiff(_packed_lzw(steps), compression=5, predictor=2))[1].tolist() == want
+    rows = []
+    for row in ([1.5, -2.0, 0.25], [1e10, 3.0, -7.5]):
+        planes = np.frombuffer(struct.pack(">3f", *row), np.uint8).reshape(3, 4).T.ravel().astype(int)
+        rows.append(np.diff(planes, prepend=0).astype(np.uint8).tobytes())
+    got = decode_geotiff(_hand_tiff(b"".join(rows), bits=32, kind=3, predictor=3))[1]
+    assert got.tolist() == [[1.5, -2.0, 0.25], [1e10, 3.0, -7.5]]
+
+
 @pytest.mark.parametrize("dtype,deflate", [("float32", True), ("int16", False), ("float64", True)])
 def test_geotiff_encode_decode(dtype, deflate):
     rng = np.random.default_rng(3)

@@ -76,3 +76,26 @@ def test_region_rings_area_and_holes(spark):
         assert abs(abs(r.area) - f.area) < 1e-9
         assert r.n_rings - len(r.geom.parts) == f.n_holes
         assert (r.b.min_x, r.b.min_y, r.b.max_x, r.b.max_y) == (f.min_x, f.min_y, f.max_x, f.max_y)
+
+
+def test_resampling_keeps_a_plane_and_scales_weights_around_nodata(spark):
+    from terrascreen.operators.raster import resample
+
+    meta = spark.createDataFrame([("a", 8, 6, 26917, None, 0.0, 0.0, 1.0, -1.0)],
+                                 "raster_id string, width int, height int, srid int, nodata double, origin_x double, "
+                                 "origin_y double, step_x double, step_y double")
+    plane = [("a", r, c, None if (r, c) == (0, 0) else 10.0 * r + 3.0 * c) for r in range(6) for c in range(8)]
+    cells = spark.createDataFrame(plane, "raster_id string, row_idx int, col_idx int, value double")
+
+    def values(method, factor):
+        return {(r["row_idx"], r["col_idx"]): r["value"] for r in resample(cells, meta, factor, method).collect()}
+
+    for factor in (2, 3):
+        middle = (factor - 1) / 2
+        want = {(r, c): 10 * (factor * r + middle) + 3 * (factor * c + middle) for r in range(6 // factor) for c in range(8 // factor)}
+        got = values("bilinear", factor)
+        assert len(got) == (6 // factor) * -(-8 // factor)
+        assert all(abs(got[k] - v) < 1e-9 for k, v in want.items() if k != (0, 0))
+    assert abs(values("bilinear", 2)[0, 0] - (3 + 10 + 13) / 3) < 1e-9
+    assert values("nearest", 3)[1, 1] == 10 * 4 + 3 * 4
+    assert values("nearest", 2)[1, 1] == 10 * 3 + 3 * 3
