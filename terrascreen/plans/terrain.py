@@ -448,12 +448,16 @@ def coverage_of_extents(extents: DataFrame, cells: DataFrame, meta: DataFrame) -
     ).where((F.col("x1") >= F.col("x0")) & (F.col("y1") >= F.col("y0")))
     boxed = boxed.withColumn("area", (F.col("x1") - F.col("x0")) * (F.col("y1") - F.col("y0")))
 
-    # Smaller-id rasters of the same county, with their grids.
-    ranked = windows.select("county_id", "raster_id").distinct().join(
-        meta.select("raster_id", "origin_x", "origin_y", "step_x", "step_y"), "raster_id")
-    lower = ranked.select("county_id", F.col("raster_id").alias("q"), F.col("origin_x").alias("qox"),
-                          F.col("origin_y").alias("qoy"), F.col("step_x").alias("qsx"), F.col("step_y").alias("qsy"))
-    pairs = ranked.select("county_id", "raster_id").join(lower, "county_id").where(F.col("q") < F.col("raster_id"))
+    # Smaller-id rasters that overlap each raster of a county, with their grids.
+    grids = meta.select("raster_id", "origin_x", "origin_y", "step_x", "step_y",
+                        F.col("origin_x").alias("min_x"), (F.col("origin_x") + F.col("width") * F.col("step_x")).alias("max_x"),
+                        (F.col("origin_y") + F.col("height") * F.col("step_y")).alias("min_y"), F.col("origin_y").alias("max_y"))
+    lower = grids.select(F.col("raster_id").alias("q"), F.col("origin_x").alias("qox"), F.col("origin_y").alias("qoy"),
+                         F.col("step_x").alias("qsx"), F.col("step_y").alias("qsy"))
+    overlaps = _pair_boxes_with_rasters(
+        grids.select(F.col("raster_id").alias("q"), "min_x", "max_x", "min_y", "max_y"), "q", meta)
+    pairs = windows.select("county_id", "raster_id").distinct().join(
+        overlaps.where(F.col("q") < F.col("raster_id")), "raster_id").join(lower, "q")
 
     def idx(lo, hi, origin, step):
         a = F.floor((lo - origin) / step).cast("int")

@@ -9,16 +9,14 @@ the file.
 
 Reading is a ``binaryFile`` scan with one ``mapInPandas`` decode per file, so
 it scales with the number of files; Spark's binary source holds a file in
-one row, so a single file must stay under 2 GB. Writing groups cells by
-raster with ``applyInPandas`` and writes each file under a temporary name
-before renaming it, so a retried task leaves no half-written file.
+one row, so a single file must stay under 2 GB. Writing packs strips of rows
+in parallel and then joins each raster's strips to its file.
 """
 
 from __future__ import annotations
 
 import os
 import struct
-import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -27,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrascreen.sources.files import write_file
+
 # TIFF tag numbers used here (TIFF 6.0; GeoTIFF 1.1; GDAL nodata).
 IMAGE_WIDTH, IMAGE_LENGTH, BITS_PER_SAMPLE, COMPRESSION = 256, 257, 258, 259
 PHOTOMETRIC, STRIP_OFFSETS, SAMPLES_PER_PIXEL, ROWS_PER_STRIP, STRIP_BYTE_COUNTS = 262, 273, 277, 278, 279
@@ -44,6 +44,8 @@ RASTER_ROW_SCHEMA = (
     "raster_id string, width int, height int, srid int, nodata double, origin_x double, origin_y double, "
     "step_x double, step_y double, row_idx int, values array<double>"
 )
+#: Rows of a raster that are packed together.
+STRIP_ROWS = 64
 MANIFEST_SCHEMA = "raster_id string, path string, width int, height int, cells long, bytes long"
 
 
@@ -51,21 +53,6 @@ class GeoTiffError(ValueError):
     pass
 
 
-def posix_path(path: str) -> str:
-    """A folder for Python file writes: ``file:`` URIs become plain paths.
-
-    Executors write with ordinary file calls, so the folder must be a file
-    system every executor mounts; other URI schemes are refused.
-    """
-    if path.startswith("file://"):
-        return path[len("file://"):] if path.startswith("file:///") else path[len("file:"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        raise ValueError(f"{path}: write to a mounted folder; this writer uses plain file calls")
-    return path
-
-
 # ---- decoding ----------------------------------------------------------------------
 
 def _tags(data: bytes, where: str) -> tuple[str, dict[int, tuple]]:
@@ -194,21 +181,30 @@ def decode_geotiff(data: bytes, where: str = "file") -> tuple[dict, np.ndarray]:
 
 # ---- encoding ----------------------------------------------------------------------
 
+def pack_strip(values: np.ndarray, dtype: str, deflate: bool) -> bytes:
+    """Some whole rows of a raster as a little-endian strip."""
+    raw = values.astype(np.dtype(dtype).newbyteorder("<")).tobytes()
+    return zlib.compress(raw, 6) if deflate else raw
+
+
 def encode_geotiff(values: np.ndarray, origin_x: float, origin_y: float, step_x: float, step_y: float,
                    srid: int, nodata: float | None = None, dtype: str = "float32",
-                   rows_per_strip: int = 64, deflate: bool = True) -> bytes:
+                   rows_per_strip: int = STRIP_ROWS, deflate: bool = True) -> bytes:
     """A little-endian single-band GeoTIFF in strips; ``step_y`` is negative (north-up)."""
-    arr = np.ascontiguousarray(values.astype(np.dtype(dtype).newbyteorder("<")))
-    height, width = arr.shape
+    height, width = values.shape
+    strips = [pack_strip(values[r:r + rows_per_strip], dtype, deflate) for r in range(0, height, rows_per_strip)]
+    return join_strips(strips, width, height, origin_x, origin_y, step_x, step_y, srid, nodata, dtype, rows_per_strip, deflate)
+
+
+def join_strips(strips: list[bytes], width: int, height: int, origin_x: float, origin_y: float, step_x: float, step_y: float,
+                srid: int, nodata: float | None, dtype: str, rows_per_strip: int, deflate: bool) -> bytes:
+    """The file around packed strips."""
     kind = np.dtype(dtype).kind
-    strips = [arr[r:r + rows_per_strip].tobytes() for r in range(0, height, rows_per_strip)]
-    if deflate:
-        strips = [zlib.compress(s, 6) for s in strips]
     geographic = srid == 4326 or 4000 <= srid < 5000
     keys = [1, 1, 0, 3, GT_MODEL_TYPE, 0, 1, 2 if geographic else 1, GT_RASTER_TYPE, 0, 1, 1,
             GEOGRAPHIC_TYPE if geographic else PROJECTED_CS_TYPE, 0, 1, srid]
     entries = [
-        (IMAGE_WIDTH, 4, [width]), (IMAGE_LENGTH, 4, [height]), (BITS_PER_SAMPLE, 3, [arr.dtype.itemsize * 8]),
+        (IMAGE_WIDTH, 4, [width]), (IMAGE_LENGTH, 4, [height]), (BITS_PER_SAMPLE, 3, [np.dtype(dtype).itemsize * 8]),
         (COMPRESSION, 3, [8 if deflate else 1]), (PHOTOMETRIC, 3, [1]), (STRIP_OFFSETS, 4, [0] * len(strips)),
         (SAMPLES_PER_PIXEL, 3, [1]), (ROWS_PER_STRIP, 4, [rows_per_strip]),
         (STRIP_BYTE_COUNTS, 4, [len(s) for s in strips]), (PLANAR_CONFIG, 3, [1]),
@@ -277,32 +273,37 @@ def write_rasters(cells: DataFrame, meta: DataFrame, path: str, value_col: str =
                   dtype: str = "float32") -> DataFrame:
     """Write one single-band GeoTIFF per raster on its own grid; returns the manifest.
 
-    Cells absent or null are written as the raster's nodata value (NaN for
-    float output when the raster has none). ``path`` must be a folder all
-    executors can write, such as a mounted shared file system.
+    Strips of rows are packed in parallel; the task that writes a file only
+    joins its packed strips. Cells absent or null are written as the raster's
+    nodata value (NaN for float output when the raster has none), cells outside
+    the grid are left out. ``path`` is a folder that all executors can write.
     """
     m = meta.select("raster_id", "width", "height", "srid", "nodata", "origin_x", "origin_y", "step_x", "step_y")
-    j = cells.select("raster_id", "row_idx", "col_idx", F.col(value_col).cast("double").alias("value")).join(m, "raster_id")
-    out_dir = posix_path(path).rstrip("/")
+    last = F.floor((F.col("height") - 1) / STRIP_ROWS).cast("int")
+    strips = m.select("raster_id", "width", "height", "nodata", F.explode(F.sequence(F.lit(0), last)).alias("strip"))
+    values = cells.select("raster_id", F.floor(F.col("row_idx") / STRIP_ROWS).cast("int").alias("strip"), "row_idx", "col_idx",
+                          F.col(value_col).cast("double").alias("value"))
+
+    def pack(pdf: pd.DataFrame) -> pd.DataFrame:
+        first = pdf.iloc[0]
+        width, strip = int(first["width"]), int(first["strip"])
+        start = strip * STRIP_ROWS
+        fill = first["nodata"] if not pd.isna(first["nodata"]) else np.nan if np.dtype(dtype).kind == "f" else 0.0
+        grid = np.full((min(STRIP_ROWS, int(first["height"]) - start), width), fill, dtype=np.float64)
+        placed = pdf[(pdf["row_idx"] >= 0) & (pdf["row_idx"] < first["height"]) & (pdf["col_idx"] >= 0) & (pdf["col_idx"] < width)]
+        value = placed["value"].to_numpy(dtype=np.float64)
+        grid[placed["row_idx"].to_numpy(np.int64) - start, placed["col_idx"].to_numpy(np.int64)] = np.where(np.isnan(value), fill, value)
+        return pd.DataFrame([{"raster_id": first["raster_id"], "strip": strip, "cells": len(placed),
+                              "data": pack_strip(grid, dtype, True)}])
 
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
         first = pdf.iloc[0]
-        w, h = int(first["width"]), int(first["height"])
-        nodata = first["nodata"]
-        fill = np.nan if (pd.isna(nodata) and np.dtype(dtype).kind == "f") else (0.0 if pd.isna(nodata) else float(nodata))
-        grid = np.full((h, w), fill, dtype=np.float64)
-        vals = pdf["value"].to_numpy(dtype=np.float64)
-        grid[pdf["row_idx"].to_numpy(), pdf["col_idx"].to_numpy()] = np.where(np.isnan(vals), fill, vals)
-        blob = encode_geotiff(grid, float(first["origin_x"]), float(first["origin_y"]), float(first["step_x"]),
-                              float(first["step_y"]), int(first["srid"]),
-                              None if pd.isna(nodata) else float(nodata), dtype)
-        os.makedirs(out_dir, exist_ok=True)
-        final = os.path.join(out_dir, f"{first['raster_id']}.tif")
-        tmp = os.path.join(out_dir, f".{first['raster_id']}.{uuid.uuid4().hex}.tmp")
-        with open(tmp, "wb") as fh:
-            fh.write(blob)
-        os.replace(tmp, final)
-        return pd.DataFrame([{"raster_id": first["raster_id"], "path": final, "width": w, "height": h,
-                              "cells": len(pdf), "bytes": len(blob)}])
-
-    return j.groupBy("raster_id").applyInPandas(write, MANIFEST_SCHEMA)
+        blob = join_strips(pdf.sort_values("strip")["data"].tolist(), int(first["width"]), int(first["height"]),
+                           *map(float, first[["origin_x", "origin_y", "step_x", "step_y"]]), int(first["srid"]),
+                           None if pd.isna(first["nodata"]) else float(first["nodata"]), dtype, STRIP_ROWS, True)
+        return pd.DataFrame([{"raster_id": first["raster_id"], "path": write_file(path, f"{first['raster_id']}.tif", blob),
+                              "width": first["width"], "height": first["height"], "cells": pdf["cells"].sum(), "bytes": len(blob)}])
+
+    packed = strips.join(values, ["raster_id", "strip"], "left").groupBy("raster_id", "strip").applyInPandas(
+        pack, "raster_id string, strip int, cells long, data binary")
+    return packed.join(m, "raster_id").groupBy("raster_id").applyInPandas(write, MANIFEST_SCHEMA)
