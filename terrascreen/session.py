@@ -60,21 +60,6 @@ def local_session(app: str = "terrascreen", cores: str = "*", checkpoint_dir: st
     return spark
 
 
-def tune_for_geometry(spark: SparkSession) -> SparkSession:
-    """Session settings the geometry jobs rely on.
-
-    Coordinate math feeds many filters through aliased columns, and Catalyst's
-    constraint propagation grows with every alias it can substitute; on these
-    plans it takes minutes before a task starts. Turning it off changes no
-    result, only the optimizer's work. Adaptive execution and skew-join
-    splitting are switched on for the grid joins.
-    """
-    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    return spark
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in a local session's Python workers, once per application.
 
