@@ -1,10 +1,11 @@
 """Main text of web pages by the distribution of text over line blocks.
 
-Markup is stripped into lines, one for each block of the page. The lengths of
-their texts are summed over a sliding window of lines. The main text begins
-where these sums surge and ends where they dive and stay low. Lines of page
+Markup is stripped into lines, one for each block of the page. Lines of page
 parts that are never main text (menus, footers, forms, comments and the like)
-count as having no length and are left out.
+are left out. The lengths of the others are summed over a sliding window of
+lines. The main text begins where these sums surge and ends where they dive and
+no later text outweighs the gap. Short lines at its ends, such as a headline or
+a closing word, are told from the page's own by the section they stand in.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import groupby
+from typing import NamedTuple
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 from terrascreen.llm.tables import table
 
 WINDOW = 3
+#: Characters a line in the main text, on average over a window.
+DENSE = 40
 #: Link texts over this share of a line's characters make it part of a menu.
 LINKED = 0.7
 
@@ -33,6 +37,8 @@ _BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th "
     "thead tr ul".split())
 _NEVER = frozenset("nav footer aside form head button dialog menu fieldset".split())
+#: Blocks that hold one piece of a text; the others group such pieces into sections.
+_PIECES = frozenset("p h1 h2 h3 h4 h5 h6 hgroup header ul ol li dl dt dd pre blockquote address figure figcaption center".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _NOISE = re.compile(
@@ -43,18 +49,39 @@ _NOISE = re.compile(
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
 
-def lines(page: str) -> list[tuple[str, int, bool]]:
-    """The page's blocks in order: text, characters in links outside articles, and whether the block may be main text."""
-    out: list[tuple[str, int, bool]] = []
+class Line(NamedTuple):
+    """The text of one block."""
+
+    text: str
+    #: Characters in links outside articles.
+    linked: int
+    #: Whether the block may be main text.
+    allowed: bool
+    headline: bool
+    #: Numbers of the elements around the text, from the outermost; an article hides those inside it.
+    around: tuple[int, ...]
+    #: The element that groups this text with others, or 0 for the page itself.
+    section: int
+    article: bool
+
+
+def lines(page: str) -> list[Line]:
+    """The page's blocks in order."""
+    out: list[Line] = []
     text: list[str] = []
-    opened: list[tuple[str, bool]] = []  # open blocks, and whether each is out of the main text
-    linked, in_link, article = 0, False, 0
+    opened: list[tuple[str, bool, int]] = []  # open blocks, whether each is out of the main text, and its number
+    linked, in_link, article, number = 0, False, 0, 0
 
     def end_line() -> None:
         nonlocal linked
         line = " ".join(html.unescape("".join(text)).split())
         if line:
-            out.append((line, 0 if article else linked, not any(o for _, o in opened)))
+            around = [(t, n) for t, _, n in opened if t not in ("html", "body")]
+            if article:
+                around = around[: next((i for i, (t, _) in enumerate(around) if t == "article"), len(around)) + 1]
+            section = next((n for t, n in reversed(around) if t not in _PIECES), 0)
+            out.append(Line(line, 0 if article else linked, not any(o for _, o, _ in opened), any(t == "h1" for t, _, _ in opened),
+                            tuple(n for _, n in around), section, article > 0))
         text.clear()
         linked = 0
 
@@ -77,13 +104,13 @@ def lines(page: str) -> list[tuple[str, int, bool]]:
         elif tag == "a":
             in_link = not closing
         if tag not in _BLOCKS and tag not in _NEVER and (closing or not (_NOISE.search(_names(rest)) or _HIDDEN.search(rest))):
-            if closing and any(t == tag for t, _ in opened) and opened[-1][0] == tag:
+            if closing and any(t == tag for t, _, _ in opened) and opened[-1][0] == tag:
                 end_line()
                 opened.pop()
             continue
         end_line()
         if closing:
-            if any(t == tag for t, _ in opened):
+            if any(t == tag for t, _, _ in opened):
                 while opened.pop()[0] != tag:
                     pass
             article -= tag == "article" and article > 0
@@ -93,7 +120,8 @@ def lines(page: str) -> list[tuple[str, int, bool]]:
             # A header inside an article is its headline; any other is the page's own.
             out_of_text = tag in _NEVER or tag == "header" and not article or tag not in ("html", "body", "main", "article") and bool(
                 _NOISE.search(_names(rest)) or _HIDDEN.search(rest))
-            opened.append((tag, out_of_text))
+            number += 1
+            opened.append((tag, out_of_text, number))
             article += tag == "article"
     add(page[at:])
     end_line()
@@ -104,19 +132,43 @@ def _names(attributes: str) -> str:
     return " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if "=" in attributes else ""
 
 
+def _stretch(sizes: list[int]) -> tuple[int, int]:
+    """First line and end of the stretch whose window sums exceed those of sparse text by most; empty if none do."""
+    best, start, end, excess, begin = 0, 0, 0, 0, 0
+    for i in range(len(sizes)):
+        if excess <= 0:
+            excess, begin = 0, i
+        excess += sum(sizes[max(0, i - WINDOW // 2) : i + WINDOW // 2 + 1]) - WINDOW * DENSE
+        if excess > best:
+            best, start, end = excess, begin, i + 1
+    return start, end
+
+
 def main_text(page: str | None) -> str:
     """The lines between the surge and the dive of the text distribution, one per block."""
-    found = lines(page or "")
-    sizes = np.array([len(t) if ok and linked <= LINKED * len(t) else 0 for t, linked, ok in found])
-    if not sizes.any():
-        return ""
-    # Sums over the window that starts at each line, and over the one that ends there.
-    total = np.concatenate((np.zeros(WINDOW, int), np.cumsum(sizes), np.full(WINDOW, sizes.sum())))
-    ahead = total[2 * WINDOW - 1 : 2 * WINDOW - 1 + len(sizes)] - total[WINDOW - 1 : WINDOW - 1 + len(sizes)]
-    behind = total[WINDOW : WINDOW + len(sizes)] - total[: len(sizes)]
-    surges = np.flatnonzero((sizes > 0) & (ahead > 0) & (np.concatenate(([0], behind[:-1])) == 0))
-    dives = np.flatnonzero((sizes > 0) & (behind > 0) & (np.concatenate((ahead[1:], [0])) == 0))
-    return "\n".join(t for (t, _, _), n in zip(found[surges[0] : dives[-1] + 1], sizes[surges[0] : dives[-1] + 1], strict=True) if n)
+    every = lines(page or "")
+    found = [x for x in every if x.allowed and x.linked <= LINKED * len(x.text)]
+    sizes = [len(x.text) for x in found]
+    start, end = _stretch(sizes)
+    if start == end:  # nothing stands out from the rest
+        return "\n".join(x.text for x in [x for x in found if x.article] or found)
+    # A window reaches over the ends of the text, so the sections there must have enough text to surge by themselves.
+    runs = [list(run) for _, run in groupby(range(start, end), lambda i: found[i].section)]
+    large = [k for k, run in enumerate(runs) if sum(sizes[i] for i in run) > WINDOW * DENSE]
+    if large:
+        start, end = runs[large[0]][0], runs[large[-1]][-1] + 1
+    # Sections of the text belong to it as a whole. Of one that is the whole page, only the neighbours up to other sections do.
+    page_wide = set.intersection(*(set(x.around) for x in every)) - {x.section for x in every if x.article}
+    shared = set.intersection(*(set(found[i].around) for i in range(start, end)))
+    sections = ({found[i].section for i in range(start, end)} | {max(shared, default=0)}) - page_wide - {0}
+    inside = [i for i, x in enumerate(found) if not sections.isdisjoint(x.around)]
+    start, end = min([start, *inside]), max([end - 1, *inside]) + 1
+    while start and not found[start].headline and found[start - 1].section == found[start].section:
+        start -= 1
+    while end < len(found) and found[end].section == found[end - 1].section:
+        end += 1
+    start = next((i for i in range(start, max(start - WINDOW, 0) - 1, -1) if found[i].headline), start)
+    return "\n".join(x.text for x in found[start:end])
 
 
 def page_texts(pages: DataFrame, html_col: str = "html") -> DataFrame:

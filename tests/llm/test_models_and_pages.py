@@ -46,6 +46,17 @@ def test_main_text():
     assert [html_text.main_text(p) for p in (None, "", "<p></p>", "<nav>x</nav>", "plain")] == ["", "", "", "", "plain"]
 
 
+def test_main_text_among_plain_blocks():
+    long = "A made-up paragraph that is long enough to stand out from menus, notices and other short lines of a page. " * 2
+    text = f"<h1>Headline</h1><p>By someone</p><p>{long}</p><ul><li>One<li>Two<li>Three</ul><p>{long}</p><p>Short.</p><p>Very.</p><p>End.</p>"
+    want = ["Headline", "By someone", long.strip(), "One", "Two", "Three", long.strip(), "Short.", "Very.", "End."]
+    menu = "".join(f"<div>{w}</div>" for w in ("Home", "News", "About us", "We use cookies to improve this site."))
+    foot = "<div>Example Ltd, all prices with tax</div><div>Imprint</div><div>Terms</div>"
+    assert html_text.main_text(f"<body>{menu}<div>{text}</div>{foot}</body>").split("\n") == want
+    assert html_text.main_text(f"<body><div>{menu}<div>{text}</div>{foot}</div></body>").split("\n") == want
+    assert html_text.main_text(f"<body>{menu}{text}{foot}</body>").split("\n") == want
+
+
 def test_linked_calls(spark):
     calls = spark.createDataFrame([  # made up, with one fault of each kind
         (1, "a", "add", '{"y": 2, "x": 1}', None), (1, "b", "add", '{"x": "1", "z": 0}', ["a"]), (1, "c", "add", "{", ["a", "b"]),
