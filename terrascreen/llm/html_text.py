@@ -25,6 +25,8 @@ from terrascreen.llm.tables import table
 WINDOW = 3
 #: Characters a line in the main text, on average over a window.
 DENSE = 40
+#: Elements inside so many others count as part of the last of them, as in browsers.
+DEPTH = 512
 #: Link texts over this share of a line's characters make it part of a menu.
 LINKED = 0.7
 
@@ -69,18 +71,18 @@ def lines(page: str) -> list[Line]:
     """The page's blocks in order."""
     out: list[Line] = []
     text: list[str] = []
-    opened: list[tuple[str, bool, int]] = []  # open blocks, whether each is out of the main text, and its number
+    opened: list[tuple[str, bool, int]] = []  # open blocks, whether what is in them is out of the main text, and their numbers
     linked, in_link, article, number = 0, False, 0, 0
 
     def end_line() -> None:
         nonlocal linked
         line = " ".join(html.unescape("".join(text)).split())
         if line:
-            around = [(t, n) for t, _, n in opened if t not in ("html", "body")]
+            around = [(t, n) for t, _, n in opened[:DEPTH] if t not in ("html", "body")]
             if article:
                 around = around[: next((i for i, (t, _) in enumerate(around) if t == "article"), len(around)) + 1]
             section = next((n for t, n in reversed(around) if t not in _PIECES), 0)
-            out.append(Line(line, 0 if article else linked, not any(o for _, o, _ in opened), any(t == "h1" for t, _, _ in opened),
+            out.append(Line(line, 0 if article else linked, not (opened and opened[-1][1]), any(t == "h1" for t, _, _ in opened[-DEPTH:]),
                             tuple(n for _, n in around), section, article > 0))
         text.clear()
         linked = 0
@@ -121,7 +123,7 @@ def lines(page: str) -> list[Line]:
             out_of_text = tag in _NEVER or tag == "header" and not article or tag not in ("html", "body", "main", "article") and bool(
                 _NOISE.search(_names(rest)) or _HIDDEN.search(rest))
             number += 1
-            opened.append((tag, out_of_text, number))
+            opened.append((tag, out_of_text or bool(opened) and opened[-1][1], number))
             article += tag == "article"
     add(page[at:])
     end_line()
@@ -147,11 +149,16 @@ def _stretch(sizes: list[int]) -> tuple[int, int]:
 def main_text(page: str | None) -> str:
     """The lines between the surge and the dive of the text distribution, one per block."""
     every = lines(page or "")
-    found = [x for x in every if x.allowed and x.linked <= LINKED * len(x.text)]
-    sizes = [len(x.text) for x in found]
+    found = [x for x in every if x.allowed]
+    # Links make no text surge, but those inside it are part of it.
+    sizes = [len(x.text) if x.linked <= LINKED * len(x.text) else 0 for x in found]
     start, end = _stretch(sizes)
     if start == end:  # nothing stands out from the rest
-        return "\n".join(x.text for x in [x for x in found if x.article] or found)
+        own = [x for x in found if x.article] or [x for x, n in zip(found, sizes, strict=True) if n]
+        return "\n".join(x.text for x in own)
+    wide = range(max(0, start - WINDOW // 2), min(len(found), end + WINDOW // 2))
+    reached = [i for i in range(start, end) if sizes[i]] or [i for i in wide if sizes[i]]
+    start, end = reached[0], reached[-1] + 1
     # A window reaches over the ends of the text, so the sections there must have enough text to surge by themselves.
     runs = [list(run) for _, run in groupby(range(start, end), lambda i: found[i].section)]
     large = [k for k, run in enumerate(runs) if sum(sizes[i] for i in run) > WINDOW * DENSE]
@@ -163,12 +170,13 @@ def main_text(page: str | None) -> str:
     sections = ({found[i].section for i in range(start, end)} | {max(shared, default=0)}) - page_wide - {0}
     inside = [i for i, x in enumerate(found) if not sections.isdisjoint(x.around)]
     start, end = min([start, *inside]), max([end - 1, *inside]) + 1
+    first, last = start, end
     while start and not found[start].headline and found[start - 1].section == found[start].section:
         start -= 1
     while end < len(found) and found[end].section == found[end - 1].section:
         end += 1
     start = next((i for i in range(start, max(start - WINDOW, 0) - 1, -1) if found[i].headline), start)
-    return "\n".join(x.text for x in found[start:end])
+    return "\n".join(found[i].text for i in range(start, end) if sizes[i] or first <= i < last)
 
 
 def page_texts(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -57,6 +57,19 @@ def test_main_text_among_plain_blocks():
     assert html_text.main_text(f"<body>{menu}{text}{foot}</body>").split("\n") == want
 
 
+def test_main_text_keeps_its_links():
+    long = "A made-up paragraph that is long enough to stand out from menus, notices and other short lines of a page. " * 2
+    link = "<a href=x>A whole paragraph in one link</a>"
+    sources = "<h2>Sources</h2><ul><li><a href=x>First source</a><li><a href=y>Second source</a><li><a href=z>Third source</a></ul>"
+    menu = "<ul><li><a href=x>Home</a><li><a href=y>News</a></ul>"
+    want = [long.strip(), "A whole paragraph in one link", long.strip(), "Sources", "First source", "Second source", "Third source"]
+    text = f"<p>{long}</p><p>{link}</p><p>{long}</p>{sources}"
+    assert html_text.main_text(f"<body><div>{menu}</div><div>{text}</div><div>{menu}</div></body>").split("\n") == want
+    # Link lists beside a text with no section of its own are menus.
+    assert html_text.main_text(f"<body>{menu}<p>{long}</p><p>{link}</p><p>{long}</p>{menu}</body>").split("\n") == want[:3]
+    assert html_text.main_text(f"<body>{menu}</body>") == ""
+
+
 def test_linked_calls(spark):
     calls = spark.createDataFrame([  # made up, with one fault of each kind
         (1, "a", "add", '{"y": 2, "x": 1}', None), (1, "b", "add", '{"x": "1", "z": 0}', ["a"]), (1, "c", "add", "{", ["a", "b"]),
