@@ -40,7 +40,7 @@ SENTENCES = {
     "bsd-warranty": "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, "
     "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.",
     "gpl3-name": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+    "gpl-free": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
     "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "gpl-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;",
     "mpl-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
@@ -70,8 +70,8 @@ RULES = {
 
 #: Every known sentence has one of these; others needn't be normalised.
 CUE = r"(?i)licen[sc]|warrant|permi|redistribut|notice|reserved|endorse"
-#: Sentences end at these marks before white space, or at an empty line.
-SENTENCE_END = r"(?<=[.!?;:])\s+|\n\s*\n"
+#: Sentences end at these marks before white space, or at an empty line. The "v." of a version ends none.
+SENTENCE_END = r"(?<=[.!?;:])(?!(?<=\bv\.)\W+\d)\s+|\n\s*\n"
 
 
 def _plain(text: str) -> str:
