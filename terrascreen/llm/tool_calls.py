@@ -1,6 +1,6 @@
 """Tool calls of conversations, linked to their results and written as canonical JSON.
 
-Calls and results are joined by the call's identifier, checked against the
+Calls and results are joined by conversation and the call's identifier, checked against the
 tools' parameters and numbered in topological order, so that every call comes
 after the calls whose results it uses. No step gathers a conversation.
 """
@@ -13,20 +13,29 @@ from pyspark.sql import functions as F
 from terrascreen.llm.tables import stored
 
 
+KEY = ["conv_id", "call_id"]
+
+
+def _join(left: DataFrame, right: DataFrame, how: str, on: str = "call_id") -> DataFrame:
+    """Join ``on`` of ``left`` with ``call_id`` of ``right`` in the same conversation; a null conversation is one too."""
+    right = right.withColumnsRenamed({"conv_id": "_conv", "call_id": "_call"})
+    return left.join(right, left["conv_id"].eqNullSafe(right["_conv"]) & (left[on] == right["_call"]), how).drop("_conv", "_call")
+
+
 def call_levels(calls: DataFrame) -> DataFrame:
-    """``call_id, level``: 0 for a call that needs no other, else one more than the latest call it needs.
+    """``conv_id, call_id, level``: 0 for a call that needs no other, else one more than the latest call it needs.
 
-    ``calls`` has ``call_id`` and ``needs``, an array of call ids. A call that waits for itself, in a circle or for
+    ``calls`` has ``conv_id``, ``call_id`` and ``needs``, an array of call ids of the same conversation. A call that waits for itself, in a circle or for
     an unknown call gets no row. There is a round of joins for each level, on the calls still waiting.
     """
-    waits = stored(calls.select("call_id", F.explode("needs").alias("need")).where("need is not null").distinct(), "waits")
-    free = calls.select("call_id").join(waits, "call_id", "left_anti").distinct()
+    waits = stored(calls.select(*KEY, F.explode("needs").alias("need")).where("need is not null").distinct(), "waits")
+    free = _join(calls.select(*KEY), waits.select(*KEY), "left_anti").distinct()
     free = stored(free.withColumn("level", F.lit(0)), "level")
     out, level = free, 0
     while not waits.isEmpty():
         level += 1
-        left = stored(waits.join(free, F.col("need") == free["call_id"], "left_anti"), "waits")
-        free = stored(waits.select("call_id").distinct().join(left, "call_id", "left_anti").withColumn("level", F.lit(level)), "level")
+        left = stored(_join(waits, free.select(*KEY), "left_anti", "need"), "waits")
+        free = stored(_join(waits.select(*KEY).distinct(), left.select(*KEY), "left_anti").withColumn("level", F.lit(level)), "level")
         if free.isEmpty():
             break
         out, waits = out.unionByName(free), left
@@ -37,20 +46,20 @@ def linked_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> Data
     """One row per tool call, with its result, its place in the order, what is wrong with it, and canonical JSON.
 
     - ``calls``: ``conv_id, call_id, name, arguments`` (JSON text) and ``needs`` (array of call ids).
-    - ``results``: ``call_id, content``.
+    - ``results``: ``conv_id, call_id, content``.
     - ``tools``: ``name`` and ``parameters``, an array of structs ``name, type, required`` where the type is a JSON
       type: string, integer, number, boolean, array or object.
 
     Returns ``conv_id, call_id, level, errors, json``. Sorting a conversation by ``level, call_id`` is a topological
     order; ``level`` is null where a circle or an unknown call allows none. ``errors`` names invalid arguments, an
     unknown tool and a missing result; it is empty for a sound call. The JSON has sorted keys and no spare white
-    space. Of calls or results that repeat an identifier the smallest row counts. A null identifier links to nothing
+    space. Of calls or results that repeat an identifier in a conversation the smallest row counts. A null identifier links to nothing
     and is left out. Other columns are ignored.
     """
-    first = lambda df, *cols: df.where("call_id is not null").groupBy("call_id").agg(F.min(F.struct(*cols)).alias("x")).select("call_id", "x.*")
-    calls = stored(first(calls, "conv_id", "name", "arguments", "needs"), "calls")
-    levels = call_levels(calls.select("call_id", F.coalesce("needs", F.array().cast("array<string>")).alias("needs")))
-    linked = calls.join(levels, "call_id", "left").join(first(results, "content"), "call_id", "left")
+    first = lambda df, *cols: df.where("call_id is not null").groupBy(*KEY).agg(F.min(F.struct(*cols)).alias("x")).select(*KEY, "x.*")
+    calls = stored(first(calls, "name", "arguments", "needs"), "calls")
+    levels = call_levels(calls.select(*KEY, F.coalesce("needs", F.array().cast("array<string>")).alias("needs")))
+    linked = _join(_join(calls, levels, "left"), first(results, "content"), "left")
     linked = linked.join(tools.select("name", "parameters").dropDuplicates(["name"]), "name", "left")
 
     given = F.expr("try_cast(try_parse_json(arguments) as map<string, variant>)")

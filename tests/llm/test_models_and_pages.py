@@ -75,7 +75,8 @@ def test_linked_calls(spark):
         (1, "a", "add", '{"y": 2, "x": 1}', None), (1, "b", "add", '{"x": "1", "z": 0}', ["a"]), (1, "c", "add", "{", ["a", "b"]),
         (2, "d", "none", "{}", ["e"]), (2, "e", "add", '{"x":1,"y":1}', ["d"]), (1, "a", "add", '{"y": 2, "x": 1}', None), (3, None, "add", "{}", None),
     ], "conv_id long, call_id string, name string, arguments string, needs array<string>")
-    results = spark.createDataFrame([("a", "3"), ("b", "4"), ("c", "5"), ("d", "6"), ("x", "7")], "call_id string, content string")
+    results = spark.createDataFrame([(1, "a", "3"), (1, "b", "4"), (1, "c", "5"), (2, "d", "6"), (2, "x", "7")],
+                                    "conv_id long, call_id string, content string")
     tools = spark.createDataFrame([("add", [("x", "integer", True), ("y", "integer", True)])],
                                   "name string, parameters array<struct<name:string,type:string,required:boolean>>")
     got = {r["call_id"]: r for r in tool_calls.linked_calls(calls, results, tools).collect()}
@@ -85,3 +86,13 @@ def test_linked_calls(spark):
         "d": ["no order", "unknown tool"], "e": ["no order", "no result"]}
     assert got["a"]["json"] == '{"arguments":{"x":1,"y":2},"id":"a","name":"add","result":"3"}'
     assert json.loads(got["e"]["json"])["id"] == "e"
+
+
+def test_calls_numbered_afresh_in_each_conversation(spark):
+    calls = spark.createDataFrame(  # made up
+        [(c, f"call_{k}", "add", "{}", [f"call_{k - 1}"] if k > 1 else []) for c in (1, 2, None) for k in (1, 2)],
+        "conv_id long, call_id string, name string, arguments string, needs array<string>")
+    results = calls.selectExpr("conv_id", "call_id", "concat_ws(' ', 'of', conv_id, call_id) content")
+    tools = spark.createDataFrame([("add", [])], "name string, parameters array<struct<name:string,type:string,required:boolean>>")
+    got = {(r["conv_id"], r["call_id"], r["level"], json.loads(r["json"])["result"]) for r in tool_calls.linked_calls(calls, results, tools).collect()}
+    assert got == {(c, f"call_{k}", k - 1, f"of {c} call_{k}" if c else f"of call_{k}") for c in (1, 2, None) for k in (1, 2)}
