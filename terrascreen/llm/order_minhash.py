@@ -20,10 +20,11 @@ K = 6
 PARTS = 128
 #: Hex digits of a part.
 DIGITS = 4
-_P = 0x9E3779B97F4A7C15
+_P, _Q = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 _FACTORS = (mix(np.arange(1, PARTS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _MOST = np.uint32(0xFFFFFFFF)
-_BLOCK = 4096
+_BLOCK = 8192
+_ROWS = np.arange(PARTS)
 _PERMUTED = np.empty(PARTS * _BLOCK, np.uint32)  # written anew for every block of a text
 
 
@@ -37,44 +38,46 @@ def numbered_runs(text: str) -> np.ndarray:
         return np.zeros(0, np.uint32)
     if len(chars) < K:
         chars = np.concatenate((chars, np.zeros(K - len(chars), np.uint64)))
+    pair = chars[:-1] * np.uint64(_P) + chars[1:]
     run = np.zeros(len(chars) - K + 1, np.uint64)
-    for i in range(K):
-        run = run * np.uint64(_P) + chars[i : i + len(run)]
-    run = mix(run)
+    for i in range(0, K, 2):
+        run = run * np.uint64(_Q) + pair[i : i + len(run)]
     # Sorting hash and place as one number brings equal runs together in the order of the text.
     bits = np.uint64(max(1, int(len(run) - 1).bit_length()))
     together = np.sort(run >> bits << bits | np.arange(len(run), dtype=np.uint64))
     value = together >> bits
-    first = np.concatenate(([True], value[1:] != value[:-1]))
-    starts = np.flatnonzero(first)
-    number = np.arange(len(run)) - starts[np.cumsum(first) - 1]
-    place = (together & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    numbers = np.empty(len(run), np.uint64)
-    numbers[place] = number
-    return (mix(run + numbers * np.uint64(_P)) >> np.uint64(32)).astype(np.uint32)
+    again = np.flatnonzero(value[1:] == value[:-1]) + 1
+    # Each of these is one further than the one before, from 1 where a new stretch of them begins.
+    begins = np.concatenate(([True], again[1:] != again[:-1] + 1)) if len(again) else np.zeros(0, bool)
+    number = again - again[begins][np.cumsum(begins) - 1] + 1
+    place = (together[again] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    run[place] += number.astype(np.uint64) * np.uint64(_P)
+    return (mix(run) >> np.uint64(32)).astype(np.uint32)
 
 
 def fingerprint(text: str) -> str:
     """``PARTS`` parts of ``DIGITS`` hex digits each. Equal texts have equal fingerprints; those of other texts hardly share a part."""
     runs = numbered_runs(text)
-    rows = np.arange(PARTS)
-    least = np.full((PARTS, 2), _MOST)
-    places = np.full((PARTS, 2), -1)
+    least, places = np.full((2, PARTS), _MOST), np.full((2, PARTS), -1)
     for start in range(0, len(runs), _BLOCK):
         block = runs[start : start + _BLOCK]
         values = np.multiply(block, _FACTORS[:, None], out=_PERMUTED[: PARTS * len(block)].reshape(PARTS, -1))
-        for _ in range(min(2, values.shape[1])):
+        for k in range(min(2, len(block))):
             at = values.argmin(1)
-            value = values[rows, at]
-            values[rows, at] = _MOST
-            nearer = value < least[:, 0]
-            second = ~nearer & (value < least[:, 1])
-            least[nearer, 1], places[nearer, 1] = least[nearer, 0], places[nearer, 0]
-            least[nearer, 0], places[nearer, 0] = value[nearer], start + at[nearer]
-            least[second, 1], places[second, 1] = value[second], start + at[second]
-    places.sort(axis=1)
-    chosen = np.where(places >= 0, runs[places].astype(np.uint64) + np.uint64(1), np.uint64(0)) if len(runs) else np.zeros((PARTS, 2), np.uint64)
-    parts = mix(chosen[:, 0] * np.uint64(_P) + chosen[:, 1]) >> np.uint64(64 - 4 * DIGITS)
+            value = values[_ROWS, at]
+            values[_ROWS, at] = _MOST
+            if not start:
+                least[k], places[k] = value, at
+                continue
+            nearer = value < least[0]
+            second = ~nearer & (value < least[1])
+            least[1, nearer], places[1, nearer] = least[0, nearer], places[0, nearer]
+            least[0, nearer], places[0, nearer] = value[nearer], start + at[nearer]
+            least[1, second], places[1, second] = value[second], start + at[second]
+    chosen = np.zeros((2, PARTS), np.uint64)
+    for k, place in enumerate((places.min(0), places.max(0))):
+        chosen[k, place >= 0] = runs[place[place >= 0]] + np.uint64(1)
+    parts = mix(chosen[0] * np.uint64(_P) + chosen[1]) >> np.uint64(64 - 4 * DIGITS)
     return parts.astype(">u2").tobytes().hex()
 
 
