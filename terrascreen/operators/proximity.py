@@ -14,6 +14,7 @@ All ties are kept: every line at a polygon's minimum distance gives a row.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -65,17 +66,22 @@ def line_segments(df: DataFrame, key: str, geom_col: str, srid: int = 26917) ->
     return polygon_edges(df, key, geom_col, srid).drop("ring_no")
 
 
+def grid_size(radius: float) -> float:
+    """The grid cell for searches within ``radius``. Cells much smaller than a polygon would copy its box into many cells."""
+    return float(max(radius, MIN_CELL_M))
+
+
 def _cell(v, size: float):
     return F.floor(v / F.lit(size)).cast("long")
 
 
-def _box_cells(boxes: DataFrame, size: float) -> DataFrame:
+def box_cells(boxes: DataFrame, size: float) -> DataFrame:
     """Each box once per grid cell it touches."""
     return boxes.withColumn("cx", F.explode(F.sequence(_cell(F.col("min_x"), size), _cell(F.col("max_x"), size)))).withColumn(
         "cy", F.explode(F.sequence(_cell(F.col("min_y"), size), _cell(F.col("max_y"), size))))
 
 
-def _segment_cells(segs: DataFrame, size: float, radius: float) -> DataFrame:
+def segment_cells(segs: DataFrame, size: float, radius: float) -> DataFrame:
     """Each segment once per cell that any point within ``radius`` of it may touch.
 
     The segment is cut into pieces no longer than a cell; each piece's box,
@@ -101,7 +107,7 @@ def _segment_cells(segs: DataFrame, size: float, radius: float) -> DataFrame:
     return segs.withColumn("_c", F.explode(cells)).withColumn("cx", F.col("_c.cx")).withColumn("cy", F.col("_c.cy")).drop("_c")
 
 
-def _measured(pairs: DataFrame, edges: DataFrame, lkey: str, rkey: str, nearest: bool, radius: float = math.inf) -> DataFrame:
+def measured(pairs: DataFrame, edges: DataFrame, lkey: str, rkey: str, nearest: bool, radius: float = math.inf) -> DataFrame:
     """Exact distances of the (polygon box, line segment) pairs that can still matter: ``lkey, rkey, distance_m``.
 
     No point of a polygon is further from its box's centre than half the box's diagonal, so the centre's distance to a
@@ -133,8 +139,8 @@ def _measured(pairs: DataFrame, edges: DataFrame, lkey: str, rkey: str, nearest:
     return out
 
 
-def _segment_columns(segs: DataFrame, rkey: str) -> DataFrame:
-    return segs.select(rkey, "part_no", "edge_no", "cx", "cy", *[F.col(c).alias("s" + c) for c in ("ax", "ay", "bx", "by")])
+def segment_columns(segs: DataFrame, rkey: str, cell: Sequence[str] = ("cx", "cy")) -> DataFrame:
+    return segs.select(rkey, "part_no", "edge_no", *cell, *[F.col(c).alias("s" + c) for c in ("ax", "ay", "bx", "by")])
 
 
 def all_within(
@@ -154,10 +160,9 @@ def all_within(
     the same metric CRS. Output: ``lkey, rkey, distance_m``.
     """
     r = float(max_distance)
-    # Cells much smaller than a polygon would copy its box into many cells.
-    size = float(cell_size or max(r, MIN_CELL_M))
-    pairs = _box_cells(boxes, size).join(_segment_columns(_segment_cells(segs, size, r), rkey), ["cx", "cy"])
-    return _measured(pairs, edges, lkey, rkey, nearest, r)
+    size = float(cell_size or grid_size(r))
+    pairs = box_cells(boxes, size).join(segment_columns(segment_cells(segs, size, r), rkey), ["cx", "cy"])
+    return measured(pairs, edges, lkey, rkey, nearest, r)
 
 
 def nearest_within(
@@ -221,8 +226,8 @@ def nearest_join(
     Output: ``lkey, rkey, distance_m``; polygons with no line at all are absent.
     """
     size = float(cell_size)
-    polygons = _box_cells(boxes, size)
-    lines = _segment_columns(_segment_cells(segs, size, 0.0), rkey)
+    polygons = box_cells(boxes, size)
+    lines = segment_columns(segment_cells(segs, size, 0.0), rkey)
     # A cell that a segment's box touches may lie beside the segment; the one with its first point doesn't.
     first = (_cell(F.col("sax"), size) == F.col("cx")) & (_cell(F.col("say"), size) == F.col("cy"))
     line_cells = stored(lines.groupBy("cx", "cy").agg(F.max(first).alias("holds")), "line-cells")
@@ -233,4 +238,4 @@ def nearest_join(
     reach = stored(_cells_in_reach(polygon_cells, line_cells, levels), "cells-in-reach")
     pairs = polygons.join(reach, ["cx", "cy"]).drop("cx", "cy").join(
         lines.withColumnsRenamed({"cx": "lx", "cy": "ly"}), ["lx", "ly"])
-    return _measured(pairs, edges, lkey, rkey, nearest=True)
+    return measured(pairs, edges, lkey, rkey, nearest=True)

@@ -24,10 +24,9 @@ TILE = 256
 
 
 def mask_nodata(cells: DataFrame, meta: DataFrame, value_col: str = "elevation") -> DataFrame:
-    """Cells of known rasters with ``value`` as double, null where it equals nodata."""
+    """Cells of known rasters with ``value`` as double, null where it equals nodata. A raster may have no nodata value."""
     j = cells.join(meta.select("raster_id", "nodata"), "raster_id")
-    v = F.col(value_col).cast("double")
-    return j.select("raster_id", "row_idx", "col_idx", F.when(v != F.col("nodata"), v).alias("value"))
+    return j.select("raster_id", "row_idx", "col_idx", F.nullif(F.col(value_col).cast("double"), F.col("nodata")).alias("value"))
 
 
 def grid_cells(meta: DataFrame) -> DataFrame:

@@ -19,8 +19,9 @@ def parcel_layer(parcels: DataFrame) -> DataFrame:
 
     ``calc_acreage`` NaN becomes null on entry, so later bounds never see it.
     """
-    # Parsing costs far more per row than reading, so rows are spread first, whatever files they lie in.
-    parcels = parcels.repartition(*parcels.columns)
+    # Parsing costs far more per row than reading, so rows are spread first, whatever files they lie in. Only the columns
+    # that the caller goes on to use are moved.
+    parcels = parcels.repartition("parcel_key")
     return with_geometry(parcels.withColumn("calc_acreage", nan_to_null("calc_acreage")), "geom_as_wkt", 4326, "polygon")
 
 

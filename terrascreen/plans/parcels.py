@@ -169,7 +169,7 @@ def write_quarantine(parcels: DataFrame, quarantine_path: str, layer_path: str)
 
 
 def reproject_parcels_utm(spark: SparkSession, base_dir: str, srid: int = 26917) -> DataFrame:
-    """Projected bounds (UTM metres) of every parsable parcel; projected row by row, no shuffle."""
+    """Projected bounds (UTM metres) of every parsable parcel."""
     layer = parcel_layer(_parcels(spark, base_dir)).where(F.col("geom").isNotNull())
     proj = layer.select("parcel_key", projected_parts("geom", srid).alias("_p"))
     b = bounds(F.struct(F.col("_p").alias("parts")))

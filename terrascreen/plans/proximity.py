@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from terrascreen.functions.text import MILES_PER_METRE, coerce_numeric, nan_to_null, normalize_owner
 from terrascreen.operators.proximity import (
     all_within,
-    line_segments, nearest_join, nearest_within, polygon_boxes, polygon_edges,
+    line_segments, measured, nearest_join, nearest_within, polygon_boxes, polygon_edges, segment_columns,
 )
 from terrascreen.plans.layers import line_layer, parcel_layer
 from terrascreen.session import ensure_checkpoint_dir, stored
+from terrascreen.sources.curve_layers import CurveLayers, save_curve_layers
 from terrascreen.sources.tables import read_table
 
 PROXIMITY_COLUMNS = [
@@ -100,15 +101,39 @@ def transmission_proximity_frames(
     lns, segs = prepared if prepared is not None else prepared_lines(lines, srid)
     edges, boxes = parsed_parcels(parcels, srid)
     near = nearest_within(edges, boxes, segs, _search_radius(miles))
+    return _with_attributes(near, _parcel_attributes(parcels), lns, miles)
+
+
+def _with_attributes(near: DataFrame, parcels: DataFrame, lines: DataFrame, miles: float) -> DataFrame:
     near = near.withColumn("distance_to_transmission_line_miles", F.col("distance_m") * F.lit(MILES_PER_METRE)).where(
         F.col("distance_to_transmission_line_miles") <= F.lit(float(miles))
     )
-    out = near.join(_parcel_attributes(parcels), "parcel_key").join(
-        lns.select("line_key", "voltage_of_closest_line"), "line_key"
-    )
+    out = near.join(parcels, "parcel_key").join(lines.select("line_key", "voltage_of_closest_line"), "line_key")
     return out.select(*PROXIMITY_COLUMNS)
 
 
+def screening_layers(parcels: DataFrame, lines: DataFrame, path: str, max_miles: float = 1.0, srid: int = 26917) -> CurveLayers:
+    """Parse and project both raw tables once and store them in the new folder ``path`` for any number of runs.
+
+    :func:`stored_proximity` screens them at any distance up to ``max_miles``, also in a later session
+    (``curve_layers.open_curve_layers``).
+    """
+    lns, segs = prepared_lines(lines, srid)
+    kept = [c for c in PROXIMITY_COLUMNS if c in parcels.columns]
+    return save_curve_layers(parcel_layer(parcels).select(*kept, "geom"), lns.drop("geom"), segs, path, _search_radius(max_miles), srid)
+
+
+def stored_proximity(layers: CurveLayers, miles: float = 1.0) -> DataFrame:
+    """The rows of :func:`transmission_proximity_frames` from stored layers, whose buckets are joined where they lie."""
+    radius = _search_radius(miles)
+    if radius > layers.reach_m:
+        raise ValueError(f"the layers were stored for runs of up to {layers.reach_m * MILES_PER_METRE:.2f} miles")
+    pairs = layers.boxes.join(segment_columns(layers.segments, "line_key", ["cell"]), "cell")
+    edges = polygon_edges(layers.parcels, "parcel_key", "geom", layers.srid)
+    near = measured(pairs, edges, "parcel_key", "line_key", nearest=True, radius=radius)
+    return _with_attributes(near, layers.parcels.drop("geom"), layers.lines, miles)
+
+
 def transmission_proximity(spark: SparkSession, base_dir: str, miles: float = 1.0) -> DataFrame:
     """Every parcel within a mile of a transmission line, all counties at once."""
     return transmission_proximity_frames(read_table(spark, base_dir, "parcels"), read_table(spark, base_dir, "tx_lines"), miles)

@@ -76,7 +76,7 @@ def dem_tile_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     meta = _meta(spark, base_dir)
     c = _cells(spark, base_dir).join(meta.select("raster_id", "width", "height", "nodata"), "raster_id")
     in_range = (F.col("row_idx") >= 0) & (F.col("row_idx") < F.col("height")) & (F.col("col_idx") >= 0) & (F.col("col_idx") < F.col("width"))
-    is_nodata = F.col("elevation").cast("double") == F.col("nodata")
+    is_nodata = F.coalesce(F.col("elevation").cast("double") == F.col("nodata"), F.lit(False))
     agg = c.groupBy("raster_id").agg(
         F.count("*").alias("cells"),
         F.count_distinct(F.when(in_range, F.struct("row_idx", "col_idx"))).alias("_present"),
@@ -431,7 +431,7 @@ def coverage_of_extents(extents: DataFrame, cells: DataFrame, meta: DataFrame) -
     got = cells_in_windows(placed_cells(cells, meta), windows, "county_id").join(
         meta.select("raster_id", "nodata", "origin_x", "origin_y", "step_x", "step_y"), "raster_id").join(
         extents.select("county_id", "min_x", "max_x", "min_y", "max_y"), "county_id")
-    got = got.where(F.col("elevation").cast("double") != F.col("nodata"))
+    got = got.where(F.nullif(F.col("elevation").cast("double"), F.col("nodata")).isNotNull())
     ax = F.col("origin_x") + F.col("col_idx") * F.col("step_x")
     bx = F.col("origin_x") + (F.col("col_idx") + 1) * F.col("step_x")
     ay = F.col("origin_y") + F.col("row_idx") * F.col("step_y")
