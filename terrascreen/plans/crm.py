@@ -38,9 +38,11 @@ def classify_delivery(responses: DataFrame) -> DataFrame:
     ``bad_json`` (body missing or not JSON) and ``no_item``.
     """
     # Inside brackets, text after the JSON makes the whole unreadable or a second element.
-    parsed = F.expr("try_parse_json(concat('[', body, ']'))")
-    parses = F.size(F.try_variant_get(parsed, "$", "array<variant>")) == 1
-    item = F.try_variant_get(parsed, "$[0].data.create_item", "map<string,variant>")
+    body, strict = F.concat(F.lit("["), "body", F.lit("]")), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    responses = responses.withColumn("_read", F.from_json(body, "array<struct<data:struct<create_item:map<string,string>>>>", strict))
+    # A body that is JSON, but no object, is read as text.
+    parses = F.coalesce(F.size(F.col("_read")), F.size(F.from_json(body, "array<string>", strict))) == 1
+    item = F.col("_read")[0]["data"]["create_item"]
     has_item = F.size(item) > 0
     status = F.col("http_status")
     success = F.coalesce((status == 200) & parses & has_item, F.lit(False))
@@ -51,7 +53,8 @@ def classify_delivery(responses: DataFrame) -> DataFrame:
         .when(~F.coalesce(parses, F.lit(False)), F.lit("bad_json"))
         .otherwise(F.lit("no_item"))
     )
-    item_id = F.when(success, F.try_variant_get(parsed, "$[0].data.create_item.id", "string"))
+    # Where a key repeats, the last one counts.
+    item_id = F.when(success, F.try_element_at(F.map_values(F.map_filter(item, lambda k, _: k == "id")), F.lit(-1)))
     return responses.select(
         "response_id", "row_key", "attempt", "sent_at",
         success.alias("success"), item_id.alias("item_id"), reason.alias("reason"),

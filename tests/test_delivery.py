@@ -70,3 +70,21 @@ def test_failed_board_check_sends_nothing(spark, sf001):
     _, payloads = _payloads(spark, sf001)
     with pytest.raises(DeliveryAborted):
         deliver_crm_items(payloads, NoBoard, tempfile.mkdtemp(prefix="terrascreen-crm-") + "/out")
+
+
+def test_one_rule_for_responses_while_sending_and_afterwards(spark):
+    """Bodies made up for the test, some of them deliberately broken."""
+    from terrascreen.plans.crm import classify_delivery
+    from terrascreen.sources.crm_delivery import _item_id
+
+    bodies = [
+        '{"data":{"create_item":{"id":"1"}}}', '{"data":{"create_item":{"id":"1"}},"data":{"create_item":{"id":"2"}}}',
+        '{"data":{"create_item":{"id":"1","id":"3"}}}', '{"data":{"create_item":{"name":"x"}}}', '{"data":{"create_item":{}}}',
+        '{"data":{"create_item":[1]}}', '{"data":{"create_item":null}}', '{"data":null}', '{"data":{"create_item":{"id":7}}} x', '{"a":1} {"b":2}',
+        '{"data":{"create_item":{"id":"1"}}', "nope", "5", "[1]", "null", None]
+    df = spark.createDataFrame([(i, i, 1, 200, b) for i, b in enumerate(bodies)],
+                               "response_id long, row_key long, attempt int, http_status int, body string")
+    got = classify_delivery(df.selectExpr("*", "timestamp'2024-01-01' as sent_at")).orderBy("response_id").collect()
+    for body, r in zip(bodies, got, strict=True):
+        want = _item_id(200, body) if body is not None else (False, None, "bad_json")
+        assert (r.success, r.item_id, r.reason) == want, body
