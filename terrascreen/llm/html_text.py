@@ -1,8 +1,8 @@
 """Main text of web pages by the distribution of text over line blocks.
 
 Markup is stripped into lines, one for each block of the page. Lines of page
-parts that are never main text (menus, footers, forms, comments and the like)
-are left out. The lengths of the others are summed over a sliding window of
+parts beside the main text (menus, footers, forms, comments and the like) are
+left out, unless nothing else stands out and such a part holds most of the page. The lengths of the others are summed over a sliding window of
 lines. The main text begins where these sums surge and ends where they dive and
 no later text outweighs the gap. Short lines at its ends, such as a headline or
 a closing word, are told from the page's own by the section they stand in.
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 from typing import NamedTuple
@@ -30,10 +31,13 @@ DEPTH = 512
 #: Link texts over this share of a line's characters make it part of a menu.
 LINKED = 0.7
 
+#: Attributes up to the end of a tag. A quote that is never closed counts as any other character. No part is read twice,
+#: so a page of unclosed tags takes no longer than others.
+_REST = r"""(?:(?:[^<>"']++|"[^"]*+"|'[^']*+')*+(?=>)|[^<>]*+)"""
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|object|select|math|audio|video|canvas)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
+    rf"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|object|select|math|audio|video|canvas)\b{_REST}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*+)(?P<rest>{_REST})(?:>|(?=<)|\Z)|<[!?/][^<>]*+>?", re.S | re.I)
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th "
@@ -43,11 +47,17 @@ _NEVER = frozenset("nav footer aside form head button dialog menu fieldset".spli
 _PIECES = frozenset("p h1 h2 h3 h4 h5 h6 hgroup header ul ol li dl dt dd pre blockquote address figure figcaption center".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_NOISE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|adsbygoogle|banner|breadcrumbs?|comments?|commentlist|complementary|consent|contentinfo|cookies?|"
-    r"disclaimer|disqus|dropdown|footer|gdpr|legal|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|"
-    r"pager|popup|promo|promoted|promotion|related|replies|responses|search|share|sharing|sidebar|signup|skip|social|sponsor|sponsored|"
-    r"subscribe|subscription|toolbar|widget)(?:$|[\s_-]|\d)", re.I)
+#: Classes, ids and roles of page parts beside the main text. They count as whole names only.
+_NOISE = frozenset(
+    "ad ads advert adverts advertisement advertisements adsbygoogle banner breadcrumb breadcrumbs complementary consent contentinfo cookie "
+    "cookies cookie-banner cookie-notice dialog disclaimer dropdown footer gdpr login main-menu main-nav masthead menu modal nav navbar "
+    "navigation newsletter notice notices page-footer pager pagination popup promo promoted promotion related related-posts search share "
+    "sharing sidebar signup site-footer site-header skip-link social social-links sponsor sponsored subscribe subscription toolbar widget".split())
+#: Reader comments are left out however long they are.
+_COMMENTS = frozenset("comment comments comments-area comment-list commentlist disqus disqus_thread replies responses".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: So many elements beside the main text are told apart around a line; what lies deeper belongs to the last of them.
+_NESTED = 8
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
 
@@ -57,8 +67,8 @@ class Line(NamedTuple):
     text: str
     #: Characters in links outside articles.
     linked: int
-    #: Whether the block may be main text.
-    allowed: bool
+    #: Numbers of the elements around it that count as beside the main text; negative ones hold reader comments or are hidden.
+    beside: tuple[int, ...]
     headline: bool
     #: Numbers of the elements around the text, from the outermost; an article hides those inside it.
     around: tuple[int, ...]
@@ -71,7 +81,8 @@ def lines(page: str) -> list[Line]:
     """The page's blocks in order."""
     out: list[Line] = []
     text: list[str] = []
-    opened: list[tuple[str, bool, int]] = []  # open blocks, whether what is in them is out of the main text, and their numbers
+    opened: list[tuple[str, tuple[int, ...], int]] = []  # open blocks, those around them beside the main text, and their numbers
+    count: Counter[str] = Counter()  # open blocks by tag
     linked, in_link, article, number = 0, False, 0, 0
 
     def end_line() -> None:
@@ -82,7 +93,7 @@ def lines(page: str) -> list[Line]:
             if article:
                 around = around[: next((i for i, (t, _) in enumerate(around) if t == "article"), len(around)) + 1]
             section = next((n for t, n in reversed(around) if t not in _PIECES), 0)
-            out.append(Line(line, 0 if article else linked, not (opened and opened[-1][1]), any(t == "h1" for t, _, _ in opened[-DEPTH:]),
+            out.append(Line(line, 0 if article else linked, opened[-1][1] if opened else (), any(t == "h1" for t, _, _ in opened[-DEPTH:]),
                             tuple(n for _, n in around), section, article > 0))
         text.clear()
         linked = 0
@@ -105,33 +116,51 @@ def lines(page: str) -> list[Line]:
             text.append(" ")
         elif tag == "a":
             in_link = not closing
-        if tag not in _BLOCKS and tag not in _NEVER and (closing or not (_NOISE.search(_names(rest)) or _HIDDEN.search(rest))):
-            if closing and any(t == tag for t, _, _ in opened) and opened[-1][0] == tag:
+        mark = 0 if closing else _beside(tag, rest, article > 0)
+        if tag not in _BLOCKS and tag not in _NEVER and not mark:
+            if closing and opened and opened[-1][0] == tag:
                 end_line()
-                opened.pop()
+                count[opened.pop()[0]] -= 1
             continue
         end_line()
         if closing:
-            if any(t == tag for t, _, _ in opened):
-                while opened.pop()[0] != tag:
-                    pass
+            if count[tag]:
+                while (last := opened.pop()[0]) != tag:
+                    count[last] -= 1
+                count[tag] -= 1
             article -= tag == "article" and article > 0
         elif tag not in _EMPTY and not rest.endswith("/"):
             if tag in ("p", "li", "dt", "dd", "tr", "td", "th") and opened and opened[-1][0] == tag:
-                opened.pop()  # these end where the next one begins
-            # A header inside an article is its headline; any other is the page's own.
-            out_of_text = tag in _NEVER or tag == "header" and not article or tag not in ("html", "body", "main", "article") and bool(
-                _NOISE.search(_names(rest)) or _HIDDEN.search(rest))
+                count[opened.pop()[0]] -= 1  # these end where the next one begins
             number += 1
-            opened.append((tag, out_of_text or bool(opened) and opened[-1][1], number))
+            around = opened[-1][1] if opened else ()
+            opened.append((tag, (*around, mark * number) if mark and len(around) < _NESTED else around, number))
+            count[tag] += 1
             article += tag == "article"
     add(page[at:])
     end_line()
     return out
 
 
-def _names(attributes: str) -> str:
-    return " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if "=" in attributes else ""
+def _beside(tag: str, attributes: str, in_article: bool) -> int:
+    """1 if an element lies beside the main text by its tag or names, -1 if it is hidden or holds reader comments, else 0."""
+    if tag in ("html", "body", "main", "article") or tag in _HEADINGS:
+        return 0
+    names = {n for a, b, c in _NAMES.findall(attributes) for n in (a or b or c).lower().split()} if "=" in attributes else set()
+    if not names.isdisjoint(_COMMENTS) or _HIDDEN.search(attributes):
+        return -1
+    # A header inside an article is its headline; any other is the page's own.
+    return int(tag in _NEVER or tag == "header" and not in_article or not names.isdisjoint(_NOISE))
+
+
+def _wrappers(every: list[Line]) -> set[int]:
+    """Elements that seem to lie beside the main text, but hold most of the page's."""
+    held: Counter[int] = Counter()
+    for x in every:
+        for n in x.beside:
+            held[n] += len(x.text)
+    total = sum(len(x.text) for x in every)
+    return {n for n, size in held.items() if n > 0 and 2 * size > total}
 
 
 def _stretch(sizes: list[int]) -> tuple[int, int]:
@@ -146,13 +175,22 @@ def _stretch(sizes: list[int]) -> tuple[int, int]:
     return start, end
 
 
+def _sizes(found: list[Line]) -> list[int]:
+    """Text lengths. Links make no text surge, but those inside it are part of it."""
+    return [len(x.text) if x.linked <= LINKED * len(x.text) else 0 for x in found]
+
+
 def main_text(page: str | None) -> str:
     """The lines between the surge and the dive of the text distribution, one per block."""
     every = lines(page or "")
-    found = [x for x in every if x.allowed]
-    # Links make no text surge, but those inside it are part of it.
-    sizes = [len(x.text) if x.linked <= LINKED * len(x.text) else 0 for x in found]
+    found = [x for x in every if not x.beside]
+    sizes = _sizes(found)
     start, end = _stretch(sizes)
+    if start == end and not any(x.article for x in found) and (wrappers := _wrappers(every)):
+        more = [x for x in every if wrappers.issuperset(x.beside)]
+        if any(_stretch(_sizes(more))):  # such as a form around the whole page
+            found, sizes = more, _sizes(more)
+            start, end = _stretch(sizes)
     if start == end:  # nothing stands out from the rest
         own = [x for x in found if x.article] or [x for x, n in zip(found, sizes, strict=True) if n]
         return "\n".join(x.text for x in own)

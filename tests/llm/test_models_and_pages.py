@@ -2,10 +2,13 @@
 
 import json
 import random
+import time
 
 import numpy as np
+import pytest
 
 from terrascreen.llm import html_text, tool_calls, toxicity
+from terrascreen.llm.html_text import main_text, page_texts
 
 
 def test_toxicity_on_held_out_rows(spark):
@@ -96,3 +99,42 @@ def test_calls_numbered_afresh_in_each_conversation(spark):
     tools = spark.createDataFrame([("add", [])], "name string, parameters array<struct<name:string,type:string,required:boolean>>")
     got = {(r["conv_id"], r["call_id"], r["level"], json.loads(r["json"])["result"]) for r in tool_calls.linked_calls(calls, results, tools).collect()}
     assert got == {(c, f"call_{k}", k - 1, f"of {c} call_{k}" if c else f"of call_{k}") for c in (1, 2, None) for k in (1, 2)}
+
+
+PARAGRAPHS = [f"Paragraph {i} of an article that is made up for this test and long enough to stand out from a page." for i in range(4)]
+
+
+@pytest.mark.parametrize("around", [
+    '<div class="content">{}</div>', '<div class="content no-sidebar">{}</div>', '<div class="wrap with-sidebar"><article>{}</article></div>',
+    '<form id="aspnetForm">{}</form>', '<div id="search-page">{}</div>', '<div class="widget">{}</div>', "<table><tr><td>{}</td></tr></table>", "{}"])
+def test_names_of_wrappers_cost_no_text(around):
+    body = around.format("".join(f"<p>{p}</p>" for p in PARAGRAPHS))
+    page = f'<body><nav><a href="/">Home</a></nav>{body}<div class="sidebar">Latest news</div><footer>All rights reserved</footer></body>'
+    assert main_text(page) == "\n".join(PARAGRAPHS)
+
+
+def test_parts_of_an_article_stay_and_comments_go():
+    kept = ['<h2 id="related">Related work</h2>', '<section id="legal-issues"><p>Legal issues.</p></section>', '<p class="share-price">The price.</p>']
+    article = "<article><h1>Title</h1>" + "".join(f"<p>{p}</p>" for p in PARAGRAPHS) + "".join(kept) + "</article>"
+    page = article + '<div id="comments">' + "<p>A reader's comment that goes on and on.</p>" * 200 + "</div>"
+    assert main_text(page).split("\n") == ["Title", *PARAGRAPHS, "Related work", "Legal issues.", "The price."]
+
+
+@pytest.mark.parametrize("part", ["<a b", "<div>", '<a "', "<a '\"", "<script ", "<!-", "</", '<div class="ad">'])
+def test_broken_markup_takes_time_in_proportion_to_its_length(part):
+    def seconds(size):
+        page = part * (size // len(part)) + "</p>" * 1000
+        start = time.process_time()
+        main_text(page)
+        return time.process_time() - start
+
+    assert seconds(800_000) < 40 * max(seconds(80_000), 0.02)
+
+
+def test_pages_with_clashing_columns_and_none(spark):
+    pages = spark.createDataFrame([(1, "u", "<p>One</p>", "x", "y"), (2, None, None, "x", "y"), (2, None, None, "x", "y")],
+                                  "page_id long, url string, html string, text string, page string")
+    got = page_texts(pages)
+    assert got.columns == ["page_id", "url", "text"]
+    assert sorted((r.page_id, r.text) for r in got.collect()) == [(1, "One"), (2, ""), (2, "")]
+    assert page_texts(pages.limit(0)).count() == 0
