@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from terrascreen.functions.text import (
     PLAIN_DECIMAL, county_export_path, county_label, nan_to_null, normalize_owner, split_list, state_label,
@@ -194,11 +195,13 @@ def parcel_area_check(spark: SparkSession, base_dir: str, srid: int = 26917, tol
 
 def county_extents_frame(layer: DataFrame) -> DataFrame:
     b = bounds(F.col("geom"))
-    return layer.where(F.col("geom").isNotNull()).groupBy("county_id").agg(
+    # Parcels without a geometry have no bounds. A filter on them would be pushed below the spread of the rows, and the
+    # parse with it.
+    return layer.groupBy("county_id").agg(
         F.min(b["min_x"]).alias("min_x"), F.min(b["min_y"]).alias("min_y"),
         F.max(b["max_x"]).alias("max_x"), F.max(b["max_y"]).alias("max_y"),
-        F.count("*").alias("parcels"),
-    )
+        F.count("geom").alias("parcels"),
+    ).where(F.col("parcels") > 0)
 
 
 def county_extents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -353,6 +356,10 @@ def acreage_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- export by county --------------------------------------------------------------
 
+#: A county folder gets one file for so many parcels.
+ROWS_PER_FILE = 1_000_000
+
+
 def _folder_value(c: Column) -> Column:
     return F.regexp_replace(c, r"[/\\]", "")
 
@@ -368,8 +375,13 @@ def write_by_county(parcels: DataFrame, path: str) -> None:
         "state_dir": _folder_value(state_label("state_abbr")),
         "county_dir": _folder_value(county_label("county_name")),
     })
-    # Rows of a county are brought together, a large one in several tasks, so that folders get few files.
-    out = out.hint("rebalance", "state_dir", "county_dir")
+    # Rows of a county are brought together, so that folders get few files; a large one is shared out over several tasks.
+    folder = ["state_dir", "county_dir"]
+    tasks = stored(out.groupBy(*folder).agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("_files")), "county-sizes")
+    plain = [f.name for f in parcels.schema if not isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType))]
+    spread = F.pmod(F.xxhash64(*plain), F.col("_files"))
+    out = out.join(tasks, folder).withColumn("_file", spread).repartition(
+        int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions")), *folder, "_file").drop("_files", "_file")
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("state_dir", "county_dir").parquet(path)
 
 

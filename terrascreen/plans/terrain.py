@@ -23,6 +23,7 @@ from terrascreen.operators.raster import (
 from terrascreen.plans.layers import parcel_layer
 from terrascreen.plans.parcels import county_extents_frame
 from terrascreen.session import stored
+from terrascreen.sources.elevation_tiles import cells_of_windows, open_tiles, save_tiles
 from terrascreen.sources.tables import read_table
 
 # Coarse degree grid used to pair boxes (extents, parcels) with rasters.
@@ -236,12 +237,24 @@ def cells_in_windows(cells: DataFrame, windows: DataFrame, key: str) -> DataFram
         (F.col("col_idx") >= F.col("c0")) & (F.col("col_idx") <= F.col("c1"))).drop("c0", "c1")
 
 
+def clip_elevation(spark: SparkSession, tiles_path: str, meta: DataFrame, box: tuple[float, float, float, float]) -> DataFrame:
+    """``raster_id, row_idx, col_idx, elevation`` of the stored cells that meet one box; only tiles at the box are read.
+
+    ``box`` is the smallest and largest longitude, then latitude; ``tiles_path`` is a folder of ``elevation_tiles.save_tiles``.
+    """
+    one = spark.range(1).select(F.lit("box").alias("box"), *[F.lit(v).alias(n) for v, n in zip(box, ("min_x", "max_x", "min_y", "max_y"), strict=True)])
+    return cells_of_windows(open_tiles(spark, tiles_path, box), clip_windows(one, "box", meta), "box").drop("box")
+
+
 def dem_for_extent(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Elevation cells overlapping each county's parcel extent (nodata kept)."""
-    meta = _meta(spark, base_dir)
+    """Elevation cells overlapping each county's parcel extent (nodata kept), cut from stored tiles."""
+    from terrascreen.plans.crm import scratch_path
+
+    meta, cells, path = _meta(spark, base_dir), _cells(spark, base_dir), scratch_path(spark, "elevation-tiles")
+    save_tiles(cells, meta, path)
     windows = clip_windows(_extents(spark, base_dir), "county_id", meta)
-    got = cells_in_windows(placed_cells(_cells(spark, base_dir), meta), windows, "county_id")
-    return got.select("county_id", "raster_id", "row_idx", "col_idx", "elevation")
+    got = cells_of_windows(open_tiles(spark, path), windows, "county_id")
+    return got.withColumn("elevation", F.col("elevation").cast(cells.schema["elevation"].dataType))
 
 
 def clip_rasters(cells: DataFrame, meta: DataFrame, windows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
