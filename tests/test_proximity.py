@@ -101,7 +101,7 @@ def _rings(text):
     return out
 
 
-def _utm(lon, lat):
+def _utm(lon, lat, middle=-81.0):
     a, f = 6378137.0, 1 / 298.257222101
     n = f / (2 - f)
     e = math.sqrt(f * (2 - f))
@@ -109,7 +109,7 @@ def _utm(lon, lat):
     alpha = [n / 2 - 2 * n**2 / 3 + 5 * n**3 / 16 + 41 * n**4 / 180,
              13 * n**2 / 48 - 3 * n**3 / 5 + 557 * n**4 / 1440,
              61 * n**3 / 240 - 103 * n**4 / 140, 49561 * n**4 / 161280]
-    lam = np.radians(lon + 81.0)
+    lam = np.radians(lon - middle)
     phi = np.radians(lat)
     t = np.sinh(np.arctanh(np.sin(phi)) - e * np.arctanh(e * np.sin(phi)))
     xp = np.arctan2(t, np.cos(lam))
@@ -128,7 +128,7 @@ def _seg_dist(p, a, b):
     return np.hypot(*(p - (a + t[..., None] * d)).T)
 
 
-def _brute(data_dir):
+def _brute(data_dir, middle=-81.0):
     parcels = pd.read_parquet(f"{data_dir}/parcels.parquet")
     lines = pd.read_parquet(f"{data_dir}/tx_lines.parquet")
     lines = lines[lines.srid == 4326]
@@ -138,7 +138,7 @@ def _brute(data_dir):
             continue
         for path in re.findall(r"\(([^()]*)\)", text):
             pts = np.array([[float(v) for v in p.split()] for p in path.split(",")])
-            x, y = _utm(pts[:, 0], pts[:, 1])
+            x, y = _utm(pts[:, 0], pts[:, 1], middle)
             for i in range(len(x) - 1):
                 segs.append((lk, x[i], y[i], x[i + 1], y[i + 1]))
     sg = np.array([s[1:] for s in segs])
@@ -157,7 +157,7 @@ def _brute(data_dir):
         best = np.full(len(keys), np.inf)
         proj = []
         for r in rings:
-            x, y = _utm(r[:, 0], r[:, 1])
+            x, y = _utm(r[:, 0], r[:, 1], middle)
             proj.append(np.stack([x, y], 1))
         # Line vertices inside the polygon (even-odd over all rings) are at distance 0.
         inside = np.zeros(len(keys), dtype=int)
@@ -180,7 +180,7 @@ def _brute(data_dir):
                 best = np.where(crosses, 0.0, best)
         best = np.where(inside % 2 == 1, 0.0, best)
         for r in rings:
-            x, y = _utm(r[:, 0], r[:, 1])
+            x, y = _utm(r[:, 0], r[:, 1], middle)
             pts = np.stack([x, y], 1)
             for i in range(len(pts) - 1):
                 # Edge endpoints against every line segment and the reverse.
@@ -238,3 +238,28 @@ def test_screen_and_export_writes_layer_and_csv(spark, sf001):
     csv = read_results_csv(spark, f"{out}/csv")
     assert csv.count() == want.count() and "geom_as_wkt" in csv.columns
     assert csv.where("county_id like '0%'").count() == want.where("county_id like '0%'").count()
+
+
+def test_gains_from_proposed_lines_in_every_zone(spark, sf001):
+    from terrascreen.plans.parcels import parcel_upsert
+    from terrascreen.plans.zones import proposed_line_gains
+
+    current = {r.parcel_key: r.geom_as_wkt for r in parcel_upsert(spark, sf001).collect()}
+    lines = {r.line_key: r for r in spark.read.parquet(f"{sf001}/tx_lines.parquet").collect()}
+    proposed = {k for k, r in lines.items() if (r.status or "").strip().upper() == "PROPOSED"}
+    want, zones = {}, set()
+    for zone in (16, 17, 18):
+        for key, per_line in _brute(sf001, 6 * zone - 183).items():
+            lon = [p[0] for ring in _rings(current[key]) for p in ring] if key in current else []
+            if not lon or int(((min(lon) + max(lon)) / 2 + 180) // 6) + 1 != zone:
+                continue
+            miles = per_line * 0.000621371
+            new, old = miles[miles.index.isin(proposed)].min(), miles[~miles.index.isin(proposed)].min()
+            if new <= 15 and not new >= old:
+                want[key] = (new, old, old > 15)
+                zones.add(zone)
+    got = {r.parcel_key: r for r in proposed_line_gains(spark, sf001, 15.0).collect()}
+    assert set(got) == set(want) and len(zones) > 1
+    for key, (new, old, newly) in want.items():
+        assert (got[key].proposed_miles, got[key].existing_miles) == (pytest.approx(new, abs=1e-6), pytest.approx(old, abs=1e-6))
+        assert got[key].newly_near == newly

@@ -217,3 +217,35 @@ def test_rasters_on_one_plane_give_that_plane(spark, tile):
     assert {(r["row_idx"], r["col_idx"]): r["rasters"] for r in got} == want
     for r in got:
         assert r["elevation"] == pytest.approx(plane((r["col_idx"] + 0.5) * 0.5, (r["row_idx"] + 0.5) * 0.5))
+
+
+def test_proximity_file_run(spark, landing, tmp_path):
+    from terrascreen.sources.tables import read_table
+
+    parcels = read_table(spark, landing, "parcels").replace({"f": "a.b.gpkg"}, subset="source_file")
+    other = parcels.where("parcel_key = 4").selectExpr("*").replace({"a.b.gpkg": "plain"}, subset="source_file")
+    files = parcels.where("parcel_key < 4").unionByName(other)
+    for _ in range(2):  # running again replaces the files
+        got = screening.screen_files(files, read_table(spark, landing, "tx_lines"), f"{tmp_path}/out")
+        # Parcels 1 and 2 lie near two lines on one path.
+        assert sorted(map(tuple, got.collect())) == [
+            ("a.b.gpkg", 3, 4, "a.b_1m.gpkg", "a.b_transmission_analysis.csv"), ("plain", 1, 0, None, None)]
+        rows = crm.read_results_csv(spark, f"{tmp_path}/out/csv/csv_file=a.b_transmission_analysis.csv").collect()
+        assert len(rows) == 4 and all(r.geom_as_wkt.startswith("POLYGON ((-8") for r in rows)
+    from terrascreen.sources.geopackage import read_geopackages
+
+    layer = read_geopackages(spark, f"{tmp_path}/out/layers")
+    assert {(r.srid, r.layer) for r in layer.collect()} == {(26917, "near_lines")} and layer.count() == 4
+
+
+def test_owner_leads_leave_out_owners_in_the_crm(spark, landing):
+    from terrascreen.sources.tables import read_table
+
+    parcels, lines = read_table(spark, landing, "parcels"), read_table(spark, landing, "tx_lines")
+    rows = spark.createDataFrame([(1, "b", "ANN"), (2, "b", "Bo")], "row_key long, batch_id string, owner string")
+    answers = lambda status: spark.createDataFrame(
+        [(1, 1, 1, status, '{"data":{"create_item":{"id":"1"}}}', DAY)],
+        "response_id long, row_key long, attempt int, http_status int, body string, sent_at timestamp")
+    lead = screening.new_owner_leads(parcels, lines, rows, answers(500)).collect()
+    assert [tuple(r)[:3] + (r.largest_parcel_key,) for r in lead] == [("ANN", 2, 30.0, 2)] and lead[0].min_miles == 0
+    assert screening.new_owner_leads(parcels, lines, rows, answers(200)).count() == 0
