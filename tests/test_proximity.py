@@ -242,11 +242,14 @@ def test_screen_and_export_writes_layer_and_csv(spark, sf001):
 
 def test_gains_from_proposed_lines_in_every_zone(spark, sf001):
     from terrascreen.plans.parcels import parcel_upsert
-    from terrascreen.plans.zones import proposed_line_gains
-
-    current = {r.parcel_key: r.geom_as_wkt for r in parcel_upsert(spark, sf001).collect()}
-    lines = {r.line_key: r for r in spark.read.parquet(f"{sf001}/tx_lines.parquet").collect()}
-    proposed = {k for k, r in lines.items() if (r.status or "").strip().upper() == "PROPOSED"}
+    from terrascreen.plans.zones import line_gains
+
+    parcels = parcel_upsert(spark, sf001)
+    current = {r.parcel_key: r.geom_as_wkt for r in parcels.collect()}
+    # Every third line is proposed in this test, so that there are some in all zones.
+    lines = spark.read.parquet(f"{sf001}/tx_lines.parquet").withColumn(
+        "status", F.when(F.col("line_key") % 3 == 0, " proposed ").when(F.col("line_key") % 3 == 1, "IN SERVICE"))
+    proposed = {r.line_key for r in lines.collect() if r.line_key % 3 == 0}
     want, zones = {}, set()
     for zone in (16, 17, 18):
         for key, per_line in _brute(sf001, 6 * zone - 183).items():
@@ -255,10 +258,10 @@ def test_gains_from_proposed_lines_in_every_zone(spark, sf001):
                 continue
             miles = per_line * 0.000621371
             new, old = miles[miles.index.isin(proposed)].min(), miles[~miles.index.isin(proposed)].min()
-            if new <= 15 and not new >= old:
-                want[key] = (new, old, old > 15)
+            if new <= 400 and not new >= old:
+                want[key] = (new, old, old > 400)
                 zones.add(zone)
-    got = {r.parcel_key: r for r in proposed_line_gains(spark, sf001, 15.0).collect()}
+    got = {r.parcel_key: r for r in line_gains(spark, parcels, lines, 400.0).collect()}
     assert set(got) == set(want) and len(zones) > 1
     for key, (new, old, newly) in want.items():
         assert (got[key].proposed_miles, got[key].existing_miles) == (pytest.approx(new, abs=1e-6), pytest.approx(old, abs=1e-6))
