@@ -20,8 +20,8 @@ def parcel_layer(parcels: DataFrame) -> DataFrame:
     ``calc_acreage`` NaN becomes null on entry, so later bounds never see it.
     """
     # Parsing costs far more per row than reading, so rows are spread first, whatever files they lie in. Only the columns
-    # that the caller goes on to use are moved.
-    parcels = parcels.repartition("parcel_key")
+    # that the caller goes on to use are moved. Rows without a key go by all they have, so that missing text is no hot key.
+    parcels = parcels.repartition(*["parcel_key"] if "parcel_key" in parcels.columns else parcels.columns)
     return with_geometry(parcels.withColumn("calc_acreage", nan_to_null("calc_acreage")), "geom_as_wkt", 4326, "polygon")
 
 
