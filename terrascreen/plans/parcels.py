@@ -7,6 +7,9 @@ that table for all counties at once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,27 +52,56 @@ def parcels_in_counties(spark: SparkSession, base_dir: str, county_ids=DEFAULT_C
     return df.select("parcel_key", "parcel_id", "county_id", "owner", nan_to_null("calc_acreage").alias("calc_acreage"))
 
 
+#: Longer owner lists are looked up instead of tested one by one.
+LITERAL_OWNERS = 20
+
+
 def filter_owners(df: DataFrame, owners: str, match: str = "exact", col: str = "owner") -> DataFrame:
     """Rows whose owner matches a ``;``-separated list, ignoring case and outer spaces.
 
     ``match`` is ``exact`` or ``contains``. ``matched_owner`` is the first
     listed owner that matches (null when the list is empty, which keeps all rows).
-    The list is tiny and becomes literal conditions, evaluated inside code generation.
+    A short list becomes literal conditions, evaluated inside code generation. A long one is joined by the whole name, or
+    built into one automaton that finds all names contained in an owner in a single pass over it.
     """
+    if match not in ("exact", "contains"):
+        raise ValueError(f"unknown match {match!r}")
     wanted = [o.strip() for o in (owners or "").split(";") if o.strip()]
     if not wanted:
         return df.withColumn("matched_owner", F.lit(None).cast("string"))
     own = F.upper(F.trim(F.col(col)))
+    if len(wanted) > LITERAL_OWNERS:
+        listed = df.sparkSession.createDataFrame(list(enumerate(wanted)), "_no int, matched_owner string").withColumn("_name", F.upper("matched_owner"))
+        if match == "exact":
+            first = listed.groupBy("_name").agg(F.min_by("matched_owner", "_no").alias("matched_owner"))
+            return df.join(first, own == F.col("_name")).drop("_name")
+        names = [r["_name"] for r in listed.orderBy("_no").collect()]  # the caller's own list, in capitals as Spark writes them
+        return df.withColumn("matched_owner", _first_contained(names, wanted)(own)).where(F.col("matched_owner").isNotNull())
     matched = None
     for o in wanted:
         target = F.upper(F.lit(o))
         cond = (own == target) if match == "exact" else own.contains(target)
         matched = F.when(cond, F.lit(o)) if matched is None else matched.when(cond, F.lit(o))
-    if match not in ("exact", "contains"):
-        raise ValueError(f"unknown match {match!r}")
     return df.withColumn("matched_owner", matched).where(F.col("matched_owner").isNotNull())
 
 
+def _first_contained(names: list[str], results: list[str]):
+    """A function that gives the result of the first of ``names`` that a text contains, if any (Aho and Corasick)."""
+    @F.pandas_udf("string")
+    def find(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        import ahocorasick
+
+        automaton = ahocorasick.Automaton()
+        for i, name in reversed(list(enumerate(names))):  # of equal names the first one stays
+            automaton.add_word(name, i)
+        automaton.make_automaton()
+        for texts in parts:
+            found = [min((i for _, i in automaton.iter(t)), default=None) if t else None for t in texts]
+            yield pd.Series([None if i is None else results[i] for i in found], dtype=object)
+
+    return find
+
+
 def owner_parcel_lookup(spark: SparkSession, base_dir: str, owners: str = DEFAULT_OWNERS, match: str = "exact") -> DataFrame:
     return filter_owners(_parcels(spark, base_dir), owners, match).select(
         "parcel_key", "parcel_id", "county_id", "owner", "matched_owner")

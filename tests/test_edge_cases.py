@@ -5,6 +5,7 @@ import json
 import os
 
 import pandas as pd
+import pytest
 
 from terrascreen.operators.adjacency import near_pairs
 from terrascreen.plans import crm, parcels, proximity, search, terrain
@@ -118,3 +119,18 @@ def test_long_text_survives_a_shapefile(spark, tmp_path):
 def test_a_plain_filter_moves_no_rows(spark, sf001):
     plan = parcels.parcels_min_acreage(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+@pytest.mark.parametrize("match", ["exact", "contains"])
+def test_long_owner_lists_match_as_short_ones_do(spark, sf001, match):
+    from terrascreen.plans.parcels import LITERAL_OWNERS, filter_owners
+    from terrascreen.sources.tables import read_table
+
+    parcels = read_table(spark, sf001, "parcels").select("parcel_key", "owner")
+    known = sorted({r.owner.strip() for r in parcels.collect() if r.owner and r.owner.strip() and ";" not in r.owner})[::7][:12]
+    short = [*known, "oak", "Oak Oak Inc", "HOLDINGS", "oak oak inc"]
+    assert len(short) <= LITERAL_OWNERS
+    want = sorted(map(tuple, filter_owners(parcels, ";".join(short), match).collect()))
+    rest = [f"Nobody of that name {i}" for i in range(10_000)]
+    got = filter_owners(parcels, ";".join(short + rest), match).select("parcel_key", "owner", "matched_owner")
+    assert want and sorted(map(tuple, got.collect())) == want
