@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from terrascreen.operators import proximity as operators
 from terrascreen.operators.proximity import nearest_join, nearest_within
 from terrascreen.plans.proximity import nearest_line_all, transmission_proximity
 
@@ -86,6 +87,22 @@ def test_nearest_within_mile_any_cell(spark, cell):
     assert {k: set(v) for k, v in got.items()} == {k: set(v) for k, v in want.items()}
 
 
+@pytest.mark.parametrize("search", [lambda _, *polygons_and_lines: nearest_within(*polygons_and_lines, MILE_M)])
+def test_dense_lines_add_few_pairs(spark, monkeypatch, search):
+    # A line every 20 m for over a mile on both sides of one parcel.
+    lines = [(i, 0, 0, 20.0 * i, -1000.0, 20.0 * i, 1000.0) for i in range(-80, 120)]
+    segs = spark.createDataFrame(lines, "line_key long, part_no int, edge_no int, ax double, ay double, bx double, by double")
+    ring = _box(410.0, 410.0, 510.0, 510.0)
+    edges = spark.createDataFrame([(1, 0, 0, i, *a, *b) for i, (a, b) in enumerate(zip(ring[:-1], ring[1:]))],
+                                  "parcel_key long, part_no int, ring_no int, edge_no int, ax double, ay double, bx double, by double")
+    boxes = spark.createDataFrame([(1, 410.0, 410.0, 510.0, 510.0)], "parcel_key long, min_x double, min_y double, max_x double, max_y double")
+    pairs, measure = [], operators.measured
+    monkeypatch.setattr(operators, "measured", lambda met, *args, **kwargs: pairs.append(met.count()) or measure(met, *args, **kwargs))
+    got = _as_dict(search(spark, edges, boxes, segs).collect())
+    assert got == {1: {i: 0.0 for i in range(21, 26)}}
+    assert sum(pairs) < 50
+
+
 # ---- brute force over the landed tables -------------------------------------------
 
 _NUM = r"[-+]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][-+]?\d+)?"
