@@ -87,7 +87,7 @@ def test_nearest_within_mile_any_cell(spark, cell):
     assert {k: set(v) for k, v in got.items()} == {k: set(v) for k, v in want.items()}
 
 
-@pytest.mark.parametrize("search", [lambda _, *polygons_and_lines: nearest_within(*polygons_and_lines, MILE_M)])
+@pytest.mark.parametrize("search", [lambda _, *polygons_and_lines: nearest_within(*polygons_and_lines, MILE_M), nearest_join])
 def test_dense_lines_add_few_pairs(spark, monkeypatch, search):
     # A line every 20 m for over a mile on both sides of one parcel.
     lines = [(i, 0, 0, 20.0 * i, -1000.0, 20.0 * i, 1000.0) for i in range(-80, 120)]
