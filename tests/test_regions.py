@@ -99,3 +99,24 @@ def test_resampling_keeps_a_plane_and_scales_weights_around_nodata(spark):
     assert abs(values("bilinear", 2)[0, 0] - (3 + 10 + 13) / 3) < 1e-9
     assert values("nearest", 3)[1, 1] == 10 * 4 + 3 * 4
     assert values("nearest", 2)[1, 1] == 10 * 3 + 3 * 3
+
+
+def test_counties_share_the_clip_of_a_whole_raster(spark, tmp_path, monkeypatch):
+    from terrascreen.plans import terrain
+
+    box = "POLYGON (({0} 35, {1} 35, {1} 36, {0} 36, {0} 35))"
+    parcels = [(1, "00001", 1.0, box.format(-82, -81)), (2, "00002", 1.0, box.format(-82.5, -81)), (3, "00003", 1.0, box.format(-81.4985, -81))]
+    spark.createDataFrame(parcels, "parcel_key long, county_id string, calc_acreage double, geom_as_wkt string").write.parquet(f"{tmp_path}/parcels.parquet")
+    cells = [("r", r, c, r * c) for r in range(4) for c in range(4)]
+    spark.createDataFrame(cells, "raster_id string, row_idx int, col_idx int, elevation int").write.parquet(f"{tmp_path}/dem_cells.parquet")
+    spark.createDataFrame([("r", 4, 4, 4326, -1.0, -81.5, 35.5, 0.001, -0.001)], "raster_id string, width int, height int, srid int, nodata double, "
+                          "origin_x double, origin_y double, step_x double, step_y double").write.parquet(f"{tmp_path}/dem_meta.parquet")
+    clips, clip = [], terrain.clip_rasters
+    monkeypatch.setattr(terrain, "clip_rasters", lambda c, m, windows, key: clips.append(windows.count()) or clip(c, m, windows, key))
+    got = {}
+    for row in terrain.terrain_slope(spark, str(tmp_path)).collect():
+        assert row.raster_id == f"{row.county_id}|r" and row.source_raster == "r"
+        got.setdefault(row.county_id, []).append((row.region_id, row.slope_value, row.n_cells, row.min_x, row.max_y))
+    assert clips == [2]
+    assert sorted(got["00001"]) == sorted(got["00002"]) and sum(n for _, _, n, *_ in got["00001"]) == 16
+    assert sum(n for _, _, n, *_ in got["00003"]) == 12
