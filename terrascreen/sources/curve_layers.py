@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrascreen.operators.proximity import box_cells, grid_size, polygon_boxes, segment_cells
+from terrascreen.operators.proximity import BOX, box_cells, grid_size, polygon_boxes, segment_cells
 
 #: Moves cell indices into the range above zero.
 _MIDDLE = 1 << 20
@@ -69,7 +69,7 @@ def save_curve_layers(parcels: DataFrame, lines: DataFrame, segments: DataFrame,
     spark, size = parcels.sparkSession, grid_size(reach_m)
     _save(parcels, f"{path}/parcels", buckets, _KEYS["parcels"])
     shapes = spark.read.parquet(f"{path}/parcels").where(F.col("geom").isNotNull())
-    _save(_on_curve(box_cells(polygon_boxes(shapes, "parcel_key", "geom", srid), size)), f"{path}/boxes", buckets, _KEYS["boxes"])
+    _save(_on_curve(box_cells(polygon_boxes(shapes, "parcel_key", "geom", srid).select("parcel_key", *BOX), size)), f"{path}/boxes", buckets, _KEYS["boxes"])
     _save(_on_curve(segment_cells(segments, size, reach_m)), f"{path}/segments", buckets, _KEYS["segments"])
     _save(lines, f"{path}/lines", buckets, _KEYS["lines"])
     spark.createDataFrame([(float(reach_m), srid, buckets)], "reach_m double, srid int, buckets int").coalesce(1).write.parquet(f"{path}/about")

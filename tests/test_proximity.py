@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from terrascreen.functions.wkt import with_geometry
 from terrascreen.operators import proximity as operators
 from terrascreen.operators.proximity import nearest_join, nearest_within
 from terrascreen.plans.proximity import nearest_line_all, transmission_proximity
@@ -103,6 +104,33 @@ def test_dense_lines_add_few_pairs(spark, monkeypatch, search):
     assert sum(pairs) < 50
 
 
+def test_distance_bounds_follow_the_shape_of_a_long_parcel(spark):
+    # A parcel 10 m wide and 1000 m long, with lines beside it, across its corner and through it.
+    box = {"min_x": 0.0, "min_y": 0.0, "max_x": 10.0, "max_y": 1000.0}
+    lines = {"beside": (110.0, 0.0, 110.0, 900.0, 100.0), "beyond": (13.0, 1004.0, 50.0, 1004.0, 5.0),
+             "slanted": (10.0, 1100.0, 1010.0, 100.0, 100 / math.sqrt(2)), "through": (-50.0, 500.0, 50.0, 500.0, 0.0), "a point": (40.0, 500.0, 40.0, 500.0, 30.0)}
+    rows = spark.createDataFrame([(n, *box.values(), *v) for n, v in lines.items()],
+                                 "name string, min_x double, min_y double, max_x double, max_y double, sax double, say double, sbx double, sby double, exact double")
+    least, most = operators._distance_bounds()
+    for r in rows.select("name", "exact", least.alias("least"), most.alias("most")).collect():
+        assert r["exact"] <= r["most"], r["name"]
+        assert r["least"] <= r["exact"] + 1e-9, r["name"]
+        assert r["least"] == pytest.approx(r["exact"]), r["name"]
+
+
+def test_outermost_vertices_shorten_the_search(spark):
+    wkt = "POLYGON ((-81.00 36.000, -81.00 36.010, -80.999 36.010, -80.999 36.000, -81.00 36.000))"
+    shape = with_geometry(spark.createDataFrame([(1, wkt)], "parcel_key long, wkt string"), "wkt", 4326, "polygon")
+    boxes = operators.polygon_boxes(shape, "parcel_key", "geom")
+    box = boxes.first()
+    # A line that starts 5 m from the upper right corner of a parcel over a kilometre long.
+    x, y = box["max_x"] + 5.0, box["max_y"]
+    lines = spark.createDataFrame([(1, 0, 0, x, y, x + 500.0, y)], "line_key long, part_no int, edge_no int, ax double, ay double, bx double, by double")
+    cells = operators.segment_columns(operators.segment_cells(lines, 2000.0, 0.0), "line_key")
+    (reach,) = [r["reach"] for r in operators._with_reach(boxes, cells, 2000.0, "parcel_key", MILE_M).collect()]
+    assert 5.0 <= reach < 40.0
+
+
 # ---- brute force over the landed tables -------------------------------------------
 
 _NUM = r"[-+]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][-+]?\d+)?"
