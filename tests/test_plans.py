@@ -54,3 +54,35 @@ def test_only_needed_columns_move_before_parsing(spark, sf001):
     plan = parcel_layer(read_table(spark, sf001, "parcels")).select("parcel_key", "geom")._jdf.queryExecution().executedPlan().toString()
     scan = next(line for line in plan.splitlines() if "FileScan" in line)
     assert scan.split("ReadSchema: ")[1] == "struct<parcel_key:bigint,geom_as_wkt:string>"
+
+
+def test_parcels_move_once_to_meet_their_lines(spark, sf001, monkeypatch):
+    from terrascreen.operators import proximity as operators
+    from terrascreen.sources.tables import read_table
+
+    plans, store = [], operators.stored
+
+    def keep_plan(df, label, settings=None):
+        before = {name: spark.conf.get(name) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        for name, value in before.items():
+            spark.conf.set(name, value)
+        return store(df, label, settings)
+
+    monkeypatch.setattr(operators, "stored", keep_plan)
+    proximity.transmission_proximity_frames(read_table(spark, sf001, "parcels"), read_table(spark, sf001, "tx_lines"))
+    (plan,) = plans
+    moved = [line for line in plan.splitlines() if " Exchange " in f" {line.lstrip(' :+-')}" and "RoundRobin" not in line]
+    # Boxes, segments (for the first and the final search), pairs and edges.
+    assert len(moved) == 5 and "Broadcast" not in plan
+
+
+def test_parcels_are_not_sent_to_every_task(spark, sf001):
+    # A few columns of a large table look small to Spark, which would gather them on the driver.
+    for job in (proximity.transmission_proximity, proximity.nearest_line_all):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        lines = plan.splitlines()
+        sent = [_below("\n".join(lines[i:]), "BroadcastExchange") for i, line in enumerate(lines) if "BroadcastExchange" in line]
+        assert not any("parcel_key" in part for part in sent)
