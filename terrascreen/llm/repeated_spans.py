@@ -61,6 +61,8 @@ def anchors(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def _anchor_rows(length: int):
+    """Runs of stretches with one anchor. ``run`` is ``length`` times the first one's place, plus their number, which is smaller."""
+
     def find(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             ids, texts = part["doc_id"].to_numpy(), part["text"].tolist()
@@ -73,9 +75,10 @@ def _anchor_rows(length: int):
                         docs.append(ids[i])
                         shifts.append(at)
                 each = [len(f[0]) for f in found]
+                begin, count = np.concatenate([f[1] for f in found]) + np.repeat(shifts, each), np.concatenate([f[2] for f in found])
                 yield pd.DataFrame({
                     "anchor": np.concatenate([f[0] for f in found]).view(np.int64), "doc_id": np.repeat(docs, each),
-                    "begin": np.concatenate([f[1] for f in found]) + np.repeat(shifts, each), "count": np.concatenate([f[2] for f in found])})
+                    "run": begin * length + count})
 
     return find
 
@@ -180,10 +183,11 @@ def _strings(length: int):
 
     def spread(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            for doc, begin, stretch in zip(part["doc_id"], part["begin"], part["stretch"], strict=True):
-                n = len(stretch) - length + 1
-                digests = [hashlib.blake2b(stretch[i : i + length], digest_size=16).digest() for i in range(n)]
-                yield pd.DataFrame({"digest": digests, "doc_id": doc, "start": begin + np.arange(n)})
+            sizes = part["stretch"].map(len).to_numpy(np.int64) - length + 1
+            digests = [hashlib.blake2b(s[i : i + length], digest_size=16).digest() for s, n in zip(part["stretch"], sizes, strict=True) for i in range(n)]
+            within = np.arange(len(digests)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            yield pd.DataFrame({"digest": digests, "doc_id": np.repeat(part["doc_id"].to_numpy(), sizes),
+                                "start": np.repeat(part["begin"].to_numpy(), sizes) + within})
 
     return spread
 
@@ -214,9 +218,9 @@ def without_repeats(docs: DataFrame, length: int = 100, most: int = MOST, id_col
     are ignored. ``length`` is over 40.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    runs = texts.mapInPandas(_anchor_rows(length), "anchor long, doc_id long, begin long, count int")
+    runs = texts.mapInPandas(_anchor_rows(length), "anchor long, doc_id long, run long")
     twice = stored(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), "anchors")
-    shared = runs.join(twice, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("begin", "anchor", "count")).alias("runs"))
+    shared = runs.join(twice, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("run", "anchor")).alias("runs"))
     # Only texts with such an anchor are needed again.
     raw = F.coalesce("text", F.lit("")).cast("binary")
     marked = stored(texts.join(shared, "doc_id", "left").select(
@@ -225,7 +229,8 @@ def without_repeats(docs: DataFrame, length: int = 100, most: int = MOST, id_col
     def content(run: str) -> Column:
         return F.substring("raw", F.col(f"{run}.begin").cast("int") + 1, F.col(f"{run}.count") + length - 1)
 
-    stretches = stored(marked.where("runs is not null").select("doc_id", "raw", F.explode("runs").alias("r")).select(
+    unpacked = F.struct("_r.anchor", F.floor(F.col("_r.run") / length).alias("begin"), (F.col("_r.run") % length).cast("int").alias("count"))
+    stretches = stored(marked.where("runs is not null").select("doc_id", "raw", F.explode("runs").alias("_r")).withColumn("r", unpacked).select(
         "r.anchor", F.xxhash64(content("r")).alias("print"), "doc_id", "r.begin", "r.count"), "stretches")
 
     # Equal stretches, by two hashes, are one from here on; all but the first of them are repeats as a whole.

@@ -20,8 +20,10 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage and survives lost executors. A later join on the
     result exchanges it directly, so adaptive execution can split a hot key.
+    Such tables often hold whole texts, which Zstandard packs a third smaller
+    than Spark's default.
     """
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)

@@ -4,13 +4,16 @@ import hashlib
 import os
 import random
 import re
+import tempfile
 import textwrap
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from terrascreen.llm import decontamination, exact_dedup, licenses, line_dedup, packing, repeated_spans, similarity_join
+from terrascreen.llm.tables import stored
 
 WORDS = "alder birch cedar dogwood elm fir ginkgo hazel ivy juniper larch maple oak pine rowan spruce".split()
 
@@ -65,6 +68,28 @@ def test_repeated_lines(docs, texts):
     assert line_dedup.repeated_lines(empty(docs)).count() == 0
 
 
+def test_texts_are_stored_small(spark):
+    def size(df):
+        return sum(os.path.getsize(f.removeprefix("file://")) for f in df.inputFiles())
+
+    r = random.Random(6)
+    rows = spark.createDataFrame([(i, sentence(r, 80)) for i in range(1000)], "doc_id long, text string").coalesce(1)
+    plain = f"{tempfile.mkdtemp(prefix='terrascreen-test-')}/plain"
+    rows.write.parquet(plain)
+    kept = stored(rows, "texts")
+    assert size(kept) < 0.75 * size(spark.read.parquet(plain))
+    assert sorted(kept.collect()) == sorted(rows.collect())
+
+
+def test_runs_of_stretches_move_in_few_columns():
+    r = random.Random(8)
+    text = sentence(r, 300)
+    (rows,) = repeated_spans._anchor_rows(100)(iter([pd.DataFrame({"doc_id": [7], "text": [text]})]))
+    assert list(rows) == ["anchor", "doc_id", "run"]
+    begin, count = rows["run"] // 100, rows["run"] % 100
+    assert begin[0] == 0 and (begin + count).tolist() == [*begin[1:], len(text) - 99]
+
+
 @pytest.mark.parametrize("most", [5000, 2])
 def test_without_repeats(docs, texts, most):
     seen, want = set(), set()
