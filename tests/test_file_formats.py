@@ -6,8 +6,10 @@ import struct
 import tempfile
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from terrascreen.sources import geopackage
 from terrascreen.sources.geopackage import (
     blob_to_wkt, encode_geopackage, gpkg_blob, parts_to_wkb, read_geopackages, wkb_to_wkt,
 )
@@ -169,6 +171,18 @@ def test_geopackage_file_layout():
     assert rows[1] == (None, "B'2", None)
 
 
+def test_geopackage_is_read_a_few_features_at_a_time(monkeypatch):
+    ring = [[[{"x": 0.0, "y": 0.0}, {"x": 1.0, "y": 0.0}, {"x": 1.0, "y": 1.0}, {"x": 0.0, "y": 0.0}]]]
+    pdf = pd.DataFrame({"geom_parts": [ring] * 11 + [None], "parcel_id": [f"p{i}" for i in range(12)]})
+    data = encode_geopackage(pdf, "parcels", "geom_parts", "polygon", 4326, ["parcel_id"])
+    monkeypatch.setattr(geopackage, "READ_FEATURES", 5)
+    frames = list(geopackage.decode_geopackage("a.gpkg", data))
+    assert [len(f) for f in frames] == [5, 5, 2]
+    got = pd.concat(frames)
+    assert [a["parcel_id"] for a in got["attributes"]] == pdf["parcel_id"].tolist()
+    assert got["fid"].tolist() == list(range(1, 13)) and got["geom_wkt"].notna().sum() == 11
+
+
 def test_geopackage_export_round_trip(spark, sf001):
     from pyspark.sql import functions as F
 
