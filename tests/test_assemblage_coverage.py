@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from terrascreen.plans.parcels import parcel_assemblages
@@ -99,3 +100,28 @@ def test_coverage_counts_overlaps_once(spark):
     assert abs(got.extent_area - 5.5 * 4.5) < 1e-12
     assert abs(got.covered_area - want) < 1e-9
     assert abs(got.coverage - got.covered_area / got.extent_area) < 1e-12
+
+
+def test_coverage_measures_a_cell_once_for_all_extents(spark, monkeypatch):
+    from terrascreen.plans import terrain
+
+    kept, keep = {}, terrain.stored
+
+    def counted(df, label):
+        out = keep(df, label)
+        kept[label] = out.count()
+        return out
+
+    monkeypatch.setattr(terrain, "stored", counted)
+    meta = spark.createDataFrame(
+        [(r, 4326, 10, 10, o, o, 1.0, -1.0, -1) for r, o in (("a", 0.0), ("b", 0.5))],
+        "raster_id string, srid int, width int, height int, origin_x double, origin_y double, step_x double, step_y double, nodata int")
+    cells = spark.createDataFrame([(r, i, j, 5) for r in "ab" for i in range(10) for j in range(10)],
+                                  "raster_id string, row_idx int, col_idx int, elevation int")
+    boxes = [(f"c{i:02}", -1.0, 11.0, -11.0, 1.0) for i in range(20)] + [("cut", 2.25, 3.25, -3.0, -2.0)]
+    extents = spark.createDataFrame(boxes, "county_id string, min_x double, max_x double, min_y double, max_y double")
+    got = {r.county_id: r.covered_area for r in terrain.coverage_of_extents(extents, cells, meta).collect()}
+    # Two squares of 100 that share one of 9.5 by 9.5.
+    assert got.pop("cut") == pytest.approx(1.0)
+    assert len(got) == 20 and all(a == pytest.approx(200 - 9.5 * 9.5) for a in got.values())
+    assert kept["own-areas"] == 200 and kept["cut-cells"] < 10
